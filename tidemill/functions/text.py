@@ -62,9 +62,10 @@ def java_int(field: Column) -> Column:
     """
     src, dst = decimal_digit_table()
     ascii_form = F.translate(field, src, dst)
+    # Anchor with \z, not $: a regex $ also matches before a trailing line terminator (\r).
     # Once the shape is checked, Spark's cast has the same semantics: sign, leading zeros,
     # and null (try_cast) outside the 32-bit range.
-    return F.when(ascii_form.rlike(r"^[+-]?[0-9]+$"), ascii_form.try_cast("int"))
+    return F.when(ascii_form.rlike(r"^[+-]?[0-9]+\z"), ascii_form.try_cast("int"))
 
 
 def decode_utf8(raw: Column) -> Column:

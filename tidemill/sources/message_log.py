@@ -67,7 +67,7 @@ def resume(messages: DataFrame, positions: DataFrame) -> DataFrame:
     pos = positions.select("topic", "partition", "position")
     joined = messages.join(pos, ["topic", "partition"], "left")
     keep = F.col("position").isNull() | (F.col("offset") >= F.col("position"))
-    return joined.filter(keep).drop("position")
+    return joined.filter(keep).select(*messages.columns)
 
 
 def next_commits(read: DataFrame, group: str) -> DataFrame:
