@@ -62,7 +62,8 @@ def _window_expr(agg: RunningAgg, w) -> Column:
         return F.min(v).over(w)
     if agg.kind == "first":
         return F.first(v).over(w)
-    return F.array_join(F.collect_list(v).over(w), "")
+    collected = F.collect_list(v).over(w)
+    return F.when(F.size(collected) > 0, F.array_join(collected, ""))
 
 
 def _block_partial(agg: RunningAgg, order: list[str]) -> Column:
