@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemill.functions.render import pair_text
+from tidemill.functions.render import event_line, pair_text
 from tidemill.functions.text import decode_utf8
 from tidemill.operators.events import event_time, parse_lenient
+from tidemill.operators.running import prefix_max_before
 from tidemill.operators.text import running_word_counts, tokenize
 from tidemill.sinks import tables
 from tidemill.sinks.named_files import named_text_stream
@@ -253,3 +254,105 @@ def generated_records(spark: SparkSession, rows_per_second: int,
             .option("rowsPerBatch", str(rows_per_second))
             .option("advanceMillisPerBatch", "1000").load())
     return rate.select(F.col("value").alias("seq"), fn(F.col("value")).alias("value"))
+
+
+def archive_records(records: DataFrame, out: str, checkpoint: str, until_done: bool = True,
+                    processing_time: str = "1 second", **sink_options):
+    """Durable archive of generated records into hourly folders by processing time.
+
+    ``records`` is a stream of ``seq, value`` (e.g. :func:`generated_records`). Each record
+    becomes one text line in a ``bucket=<yyyy-MM-dd HH>`` folder named for the hour it is
+    written, in named, rolling part files. With ``until_done=False`` the job runs on a
+    ``processing_time`` trigger, which is also its checkpoint interval.
+    """
+    rows = records.select(
+        F.concat(F.lit("bucket="), hour_bucket(F.current_timestamp())).alias("bucket"),
+        F.col("value").alias("line"))
+    return run(named_text_stream(rows, out, checkpoint, **sink_options), until_done,
+               processing_time=processing_time)
+
+
+def _close_point(max_ts_s, wstart_s, size_s: int, delay_ms: int):
+    """True once a watermark built from ``max_ts_s`` has passed the window's last millisecond."""
+    return max_ts_s * 1000 - delay_ms - 1 >= (wstart_s + size_s) * 1000 - 1
+
+
+def lenient_window_sums_to_text(spark: SparkSession, source: str, out: str, quarantine: str,
+                                checkpoint: str, size_s: int = 10, delay_s: int = 2,
+                                label: str = "sum result=", glob: str | None = None,
+                                until_done: bool = True,
+                                max_files_per_trigger: int | None = None):
+    """The flagship window job for dirty feeds, run incrementally, printing each result once.
+
+    Late lines are decided per line exactly as in the batch job, whatever the micro-batch
+    cuts: the state (``<out>/_state``, a versioned table) carries the largest event time seen
+    and the partial sums of windows still open. Each micro-batch computes every line's
+    watermark from that carried maximum and the maximum of earlier lines in the batch, adds
+    its kept lines to open windows, writes the windows its lines have closed as
+    ``sum result=> EventBean{…}`` lines to its own folder of ``out``, and keeps the rest open.
+    Windows still open at the end of input are written by :func:`flush_open_windows`.
+    """
+    lines = read_stream(spark, source, LINE_SCHEMA, glob, max_files_per_trigger)
+    state = f"{out}/_state"
+    delay_ms = delay_s * 1000
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        events, rejects = parse_lenient(batch.select("seq", "value"))
+        tables.write_batch(rejects, quarantine, batch_id)
+        events = events.select("seq", "id", "ts", "value").persist()
+        try:
+            base = tables.latest_before(f"{state}/max", batch_id)
+            carried = None
+            open_windows = None
+            if base is not None:
+                carried = tables.read_version(spark, f"{state}/max", base).first()["max_ts"]
+                open_windows = tables.read_version(spark, f"{state}/windows", base)
+            ranked = prefix_max_before(events.withColumn("_t", F.col("ts").cast("long")),
+                                       ["seq"], "_t", "_in_batch")
+            before = (F.greatest(F.col("_in_batch"), F.lit(carried).cast("long"))
+                      if carried is not None else F.col("_in_batch"))
+            wstart = F.col("_t") - F.pmod(F.col("_t"), F.lit(size_s))
+            marked = ranked.withColumn("_wstart", wstart).withColumn(
+                "_late", F.coalesce(_close_point(before, F.col("_wstart"), size_s, delay_ms),
+                                    F.lit(False)))
+            partial = marked.filter(~F.col("_late")).groupBy("id", "_wstart").agg(
+                F.min("seq").alias("first_seq"), F.min_by("ts", "seq").alias("ts"),
+                F.sum(F.col("value").cast("long")).alias("value"))
+            if open_windows is not None:
+                partial = partial.unionByName(open_windows)
+            merged = partial.groupBy("id", "_wstart").agg(
+                F.min("first_seq").alias("first_seq"), F.min_by("ts", "first_seq").alias("ts"),
+                F.sum("value").cast("long").alias("value")).persist()
+            batch_max = events.agg(F.max(F.col("ts").cast("long"))).first()[0]
+            new_max = max(x for x in (carried, batch_max) if x is not None) \
+                if (carried is not None or batch_max is not None) else None
+            if new_max is None:
+                closed_flag = F.lit(False)
+            else:
+                closed_flag = _close_point(F.lit(new_max).cast("long"), F.col("_wstart"),
+                                           size_s, delay_ms)
+            closed = merged.filter(closed_flag)
+            text = closed.select(event_line(F.col("id"), F.col("ts"), F.col("value"), label)
+                                 .alias("value"))
+            tables.write_batch(text, out, batch_id, fmt="text")
+            tables.write_version(merged.filter(~closed_flag), f"{state}/windows", batch_id)
+            tables.write_version(spark.createDataFrame([(new_max,)], "max_ts long"),
+                                 f"{state}/max", batch_id)
+            merged.unpersist()
+        finally:
+            events.unpersist()
+
+    writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(each_batch)
+    return run(writer, until_done)
+
+
+def flush_open_windows(spark: SparkSession, out: str, label: str = "sum result=") -> None:
+    """At end of input, write every window the incremental job still holds open (once)."""
+    state = f"{out}/_state"
+    base = tables.latest_before(f"{state}/max")
+    if base is None:
+        return
+    open_windows = tables.read_version(spark, f"{state}/windows", base)
+    text = open_windows.select(event_line(F.col("id"), F.col("ts"), F.col("value"), label)
+                               .alias("value"))
+    text.write.mode("overwrite").text(f"{out}/batch_id=end")
