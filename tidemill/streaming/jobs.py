@@ -10,6 +10,7 @@ the started query for continuous operation.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -356,3 +357,57 @@ def flush_open_windows(spark: SparkSession, out: str, label: str = "sum result="
     text = open_windows.select(event_line(F.col("id"), F.col("ts"), F.col("value"), label)
                                .alias("value"))
     text.write.mode("overwrite").text(f"{out}/batch_id=end")
+
+
+def run_until_rows(writer, rows: int, processing_time: str = "1 second",
+                   poll_seconds: float = 0.5):
+    """Run a query on a processing-time trigger until it has read at least ``rows`` rows.
+
+    For endless sources (generators): the query stops after the micro-batch that reaches
+    ``rows`` and can later be restarted on its checkpoint to continue from there.
+    """
+    query = writer.trigger(processingTime=processing_time).start()
+    try:
+        while True:
+            if query.exception() is not None:
+                raise query.exception()
+            done = sum(p["numInputRows"] for p in query.recentProgress)
+            if done >= rows:
+                break
+            time.sleep(poll_seconds)
+    finally:
+        query.stop()
+    return query
+
+
+def to_message_records(records: DataFrame, topic: str, partitions: int = 1) -> DataFrame:
+    """Generated ``seq, value`` records in the message-log layout, ready for a message bus.
+
+    Records without a key are spread over ``partitions`` by index; ``offset`` is the position
+    within the partition.
+    """
+    return records.select(
+        F.lit(None).cast("binary").alias("key"),
+        F.col("value").cast("binary").alias("value"),
+        F.lit(topic).alias("topic"),
+        F.pmod(F.col("seq"), F.lit(partitions)).cast("int").alias("partition"),
+        F.floor(F.col("seq") / partitions).cast("long").alias("offset"),
+        F.current_timestamp().alias("timestamp"),
+        F.lit(0).alias("timestampType"))
+
+
+def kafka_sink_stream(messages: DataFrame, bootstrap_servers: str, checkpoint: str):
+    """A ``DataStreamWriter`` publishing message rows to a live broker (needs the connector)."""
+    return (messages.select("key", "value", "topic").writeStream.format("kafka")
+            .option("kafka.bootstrap.servers", bootstrap_servers)
+            .option("checkpointLocation", checkpoint))
+
+
+def generated_to_log(records: DataFrame, topic: str, out: str, checkpoint: str,
+                     partitions: int = 1, until_done: bool = True,
+                     processing_time: str = "1 second"):
+    """Generated records written exactly once, in message-log layout, to a Parquet archive."""
+    messages = to_message_records(records, topic, partitions)
+    writer = (messages.writeStream.format("parquet").outputMode("append")
+              .option("checkpointLocation", checkpoint).option("path", out))
+    return run(writer, until_done, processing_time=processing_time)
