@@ -60,12 +60,24 @@ def java_int(field: Column) -> Column:
     with a value in the signed 32-bit range. No trimming: a space, a decimal point or an
     empty field makes the field invalid. The result is null exactly when the field is invalid.
     """
+    return ascii_int(ascii_digits(field))
+
+
+def ascii_digits(field: Column) -> Column:
+    """Replace every decimal digit of any script with its ASCII digit.
+
+    Pure-ASCII text (the common case) skips the table lookup.
+    """
     src, dst = decimal_digit_table()
-    ascii_form = F.translate(field, src, dst)
+    return F.when(field.rlike(r"^[\x00-\x7F]*\z"), field).otherwise(F.translate(field, src, dst))
+
+
+def ascii_int(field: Column) -> Column:
+    """:func:`java_int` for text whose digits are already ASCII."""
     # Anchor with \z, not $: a regex $ also matches before a trailing line terminator (\r).
     # Once the shape is checked, Spark's cast has the same semantics: sign, leading zeros,
     # and null (try_cast) outside the 32-bit range.
-    return F.when(ascii_form.rlike(r"^[+-]?[0-9]+\z"), ascii_form.try_cast("int"))
+    return F.when(field.rlike(r"^[+-]?[0-9]+\z"), field.try_cast("int"))
 
 
 def decode_utf8(raw: Column) -> Column:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemill.functions.text import java_int, split_dropping_trailing
+from tidemill.functions.text import ascii_digits, ascii_int, split_dropping_trailing
 
 REASON_MISSING = "missing field"
 REASON_BAD_TS = "bad ts"
@@ -21,23 +21,26 @@ REASON_BAD_VALUE = "bad value"
 def with_parsed_fields(lines: DataFrame, text_col: str = "value") -> DataFrame:
     """Add ``id``, ``ts``, ``value`` (typed) and ``reason`` (null when the line is valid).
 
-    The raw text is kept as ``line``.
+    The raw text is kept as ``line``. The split and the digit normalization are separate
+    projections so that each is evaluated once per line, not once per use.
     """
-    fields = split_dropping_trailing(F.col(text_col), ",")
-    ts = java_int(F.get(fields, 1))
-    value = java_int(F.get(fields, 2))
-    reason = (F.when(F.col(text_col).isNull() | (F.size(fields) < 3), F.lit(REASON_MISSING))
-              .when(ts.isNull(), F.lit(REASON_BAD_TS))
-              .when(value.isNull(), F.lit(REASON_BAD_VALUE)))
-    others = [c for c in lines.columns if c not in (text_col, "id", "ts")]
-    return lines.select(
-        *others,
-        F.col(text_col).alias("line"),
-        F.get(fields, 0).alias("id"),
-        ts.alias("ts"),
-        value.alias("value"),
-        reason.alias("reason"),
-    )
+    others = [c for c in lines.columns if c not in (text_col, "id", "ts", "line", "reason")]
+    split = lines.select(*others, F.col(text_col).alias("line"),
+                         split_dropping_trailing(F.col(text_col), ",").alias("_f"))
+    fields = split.select(*others, "line", F.size("_f").alias("_n"),
+                          F.get("_f", 0).alias("id"),
+                          ascii_digits(F.get("_f", 1)).alias("_ts"),
+                          ascii_digits(F.get("_f", 2)).alias("_value"))
+    typed = fields.select(*others, "line", "_n", "id",
+                          ascii_int(F.col("_ts")).alias("ts"),
+                          ascii_int(F.col("_value")).alias("value"))
+    reason = (F.when(F.col("line").isNull() | (F.col("_n") < 3), F.lit(REASON_MISSING))
+              .when(F.col("ts").isNull(), F.lit(REASON_BAD_TS))
+              .when(F.col("value").isNull(), F.lit(REASON_BAD_VALUE)))
+    # ``reason`` comes out of a one-row generator: the optimizer cannot push a filter on it
+    # below the generator, so filtering on validity does not inline (and re-run) the parse.
+    return typed.select(*others, "line", "id", "ts", "value",
+                        F.inline(F.array(F.struct(reason.alias("reason")))))
 
 
 def parse_lenient(lines: DataFrame, text_col: str = "value") -> tuple[DataFrame, DataFrame]:
