@@ -14,6 +14,7 @@ TABLES = ("event_lines", "text_lines", "message_log", "committed_offsets", "even
 def duckdb_rows(sql: str, tables_dir: str) -> pd.DataFrame:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
+    con.execute("SET enable_progress_bar = false")
     for name in TABLES:
         path = os.path.join(tables_dir, f"{name}.parquet")
         if os.path.exists(path):

@@ -18,7 +18,8 @@ _SRC, _DST = (_sql_text(x) for x in decimal_digit_table())
 
 
 def _java_int(field: str) -> str:
-    ascii_form = f"translate({field}, {_SRC}, {_DST})"
+    ascii_form = (f"CASE WHEN regexp_full_match({field}, '[\\x00-\\x7F]*') THEN {field} "
+                  f"ELSE translate({field}, {_SRC}, {_DST}) END")
     return (f"CASE WHEN regexp_full_match({ascii_form}, '[+-]?[0-9]+') "
             f"THEN TRY_CAST({ascii_form} AS INTEGER) END")
 
