@@ -46,7 +46,10 @@ class RunningAgg:
             raise ValueError(f"{self.kind} needs a value column")
 
 
-def _frame(spec, include_current: bool):
+def _frame(spec, include_current: bool, order: list[str] | None = None):
+    if not include_current and order is not None and len(order) == 1:
+        # Strictly earlier positions: rows tied with the current one are excluded too.
+        return spec.rangeBetween(Window.unboundedPreceding, -1)
     return spec.rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
 
 
@@ -114,7 +117,7 @@ def _combine(agg: RunningAgg, before: Column, within: Column) -> Column:
 
 def _plain(df: DataFrame, keys: list[str], order: list[str], aggs: list[RunningAgg],
            include_current: bool) -> DataFrame:
-    w = _frame(Window.partitionBy(*keys).orderBy(*order), include_current)
+    w = _frame(Window.partitionBy(*keys).orderBy(*order), include_current, order)
     return df.select("*", *[_window_expr(a, w).alias(a.out) for a in aggs])
 
 
@@ -147,7 +150,7 @@ def _blocked(df: DataFrame, keys: list[str], order: list[str], aggs: list[Runnin
     cond.append(F.col(_BLK) == F.col("_pblk"))
     joined = cut.join(F.broadcast(prefix), cond, "inner")
 
-    inner = _frame(Window.partitionBy(*keys, _BLK).orderBy(*order), include_current)
+    inner = _frame(Window.partitionBy(*keys, _BLK).orderBy(*order), include_current, order)
     outs = [_combine(a, F.col(f"_before{i}"), _window_expr(a, inner)).alias(a.out)
             for i, a in enumerate(aggs)]
     return joined.select(*df.columns, *outs)
@@ -160,7 +163,8 @@ def running_aggregate(df: DataFrame, keys: list[str], order: list[str],
     """Add running aggregates per key in ``order`` (unique per key), one value per row.
 
     ``include_current=False`` gives the aggregate over strictly earlier rows (null or 0 when
-    there are none). Blocks are formed from the first ``block_cols`` order columns: the
+    there are none); with a single order column, rows tied with the current one count as
+    not earlier. Blocks are formed from the first ``block_cols`` order columns: the
     leading ones as they are and the last of them, which must be integral, cut into ranges.
     """
     keys, order = list(keys), list(order)

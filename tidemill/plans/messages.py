@@ -93,7 +93,7 @@ def events_message_log_resume(spark: SparkSession, tables_dir: str,
         (F.col("user_id") % 4).cast("int").alias("partition"),
         F.col("props").alias("value"))
     log = ml.numbered_log(events.filter(F.col("topic").isin(ml.topic_names(topics))),
-                          "topic", "partition", "event_id")
+                          "topic", "partition", ["event_id", "value"])
     positions = spark.createDataFrame(
         [("click", 0, 100), ("click", 1, 250), ("view", 0, 50)],
         "topic string, partition int, position long")

@@ -56,7 +56,7 @@ SELECT key, value, topic, "partition", "offset", "timestamp", timestampType FROM
 EVENTS_MESSAGE_LOG_RESUME_SQL = """
 WITH log AS (
   SELECT event_type AS topic, CAST(user_id % 4 AS INTEGER) AS "partition",
-         row_number() OVER (PARTITION BY event_type, user_id % 4 ORDER BY event_id) - 1
+         row_number() OVER (PARTITION BY event_type, user_id % 4 ORDER BY event_id, props) - 1
            AS "offset",
          props AS value
   FROM events WHERE event_type IN ('click', 'view')

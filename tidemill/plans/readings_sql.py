@@ -43,7 +43,7 @@ valid AS (
 ),
 win AS (
   SELECT *, CAST(ts AS BIGINT) - (((CAST(ts AS BIGINT) % 10) + 10) % 10) AS wstart,
-         max(CAST(ts AS BIGINT)) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING
+         max(CAST(ts AS BIGINT)) OVER (ORDER BY seq RANGE BETWEEN UNBOUNDED PRECEDING
                                        AND 1 PRECEDING) AS max_before
   FROM valid
 ),
@@ -67,7 +67,7 @@ FROM win"""
 _SUMS = """
 SELECT id, make_timestamp(wstart * 1000000) AS window_start,
        make_timestamp((wstart + 10) * 1000000) AS window_end,
-       arg_min(ts, seq) AS ts, CAST(sum(value) AS BIGINT) AS value
+       arg_min(ts, (seq, ts)) AS ts, CAST(sum(value) AS BIGINT) AS value
 FROM {src} GROUP BY id, wstart"""
 
 TUMBLING_SUM_SQL = f"WITH {VALID_EVENTS_CTE} " + _SUMS.format(src="win")
@@ -85,7 +85,7 @@ ticks AS (
 ),
 per_tick AS (SELECT tick, max(CAST(ts AS BIGINT)) AS tmax FROM ticks GROUP BY tick),
 tick_prefix AS (
-  SELECT tick, max(tmax) OVER (ORDER BY tick ROWS BETWEEN UNBOUNDED PRECEDING
+  SELECT tick, max(tmax) OVER (ORDER BY tick RANGE BETWEEN UNBOUNDED PRECEDING
                                AND 1 PRECEDING) AS before FROM per_tick
 ),
 periodic AS (

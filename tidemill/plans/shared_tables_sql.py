@@ -12,19 +12,19 @@ readings AS (
 ),
 win AS (
   SELECT *, CAST(ts AS BIGINT) - (((CAST(ts AS BIGINT) % 10) + 10) % 10) AS wstart,
-         max(CAST(ts AS BIGINT)) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING
+         max(CAST(ts AS BIGINT)) OVER (ORDER BY seq RANGE BETWEEN UNBOUNDED PRECEDING
                                        AND 1 PRECEDING) AS max_before
   FROM readings
 )
 """
 
 FLAGSHIP_READINGS_WINDOW_SUM_SQL = f"""WITH {READINGS_CTE}
-SELECT id, make_timestamp(wstart * 1000000) AS window_start, arg_min(ts, seq) AS ts,
+SELECT id, make_timestamp(wstart * 1000000) AS window_start, arg_min(ts, (seq, ts)) AS ts,
        CAST(sum(value) AS BIGINT) AS value
 FROM win GROUP BY id, wstart"""
 
 READINGS_DROP_LATE_SQL = f"""WITH {READINGS_CTE}
-SELECT id, make_timestamp(wstart * 1000000) AS window_start, arg_min(ts, seq) AS ts,
+SELECT id, make_timestamp(wstart * 1000000) AS window_start, arg_min(ts, (seq, ts)) AS ts,
        CAST(sum(value) AS BIGINT) AS value
 FROM win
 WHERE NOT coalesce(max_before * 1000 - 2001 >= (wstart + 10) * 1000 - 1, false)

@@ -164,8 +164,11 @@ def kafka_stream(spark: SparkSession, bootstrap_servers: str, topics: str, group
     return reader.load()
 
 
-def numbered_log(rows: DataFrame, topic: str, partition: str, order: str) -> DataFrame:
-    """Give rows 0-based offsets within (topic, partition) by ``order``, hot partitions split."""
-    counted = running_aggregate(rows, [topic, partition], [order], [RunningAgg("_n", "count")])
+def numbered_log(rows: DataFrame, topic: str, partition: str, order: list[str]) -> DataFrame:
+    """Give rows 0-based offsets within (topic, partition) by ``order``, hot partitions split.
+
+    Rows equal in every ``order`` column are numbered in any order among themselves.
+    """
+    counted = running_aggregate(rows, [topic, partition], order, [RunningAgg("_n", "count")])
     return counted.withColumn("offset", (F.col("_n") - 1).cast("long")).drop("_n")
 
