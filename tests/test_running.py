@@ -40,7 +40,7 @@ def _model(rows, include_current: bool):
 def test_matches_sequential_model(spark, seed, include_current, hot):
     rows = _rows(seed)
     df = spark.createDataFrame(rows, "seq long, k string, v int, t string")
-    tuning = dict(min_hot_rows=0, max_hot_keys=4, blocks=7) if hot else {}
+    tuning = dict(min_hot_rows=0, max_hot_keys=4, rows_per_block=60) if hot else {}
     out = running_aggregate(df, ["k"], ["seq"], AGGS, include_current=include_current, **tuning)
     got = {r.seq: (r.s, r.c, r.mx, r.mn, r.f, r.cc) for r in out.collect()}
     assert got == _model(rows, include_current)
@@ -50,7 +50,7 @@ def test_global_prefix_without_key(spark):
     rows = _rows(3)
     df = spark.createDataFrame(rows, "seq long, k string, v int, t string")
     out = running_aggregate(df, [], ["seq"], [RunningAgg("mx", "max", "v")],
-                            include_current=False, blocks=5)
+                            include_current=False, rows_per_block=80)
     best, expected = None, {}
     for seq, _, v, _ in sorted(rows):
         expected[seq] = best
@@ -62,7 +62,7 @@ def test_two_column_order_with_leading_blocks(spark):
     rows = [(p, o, "u" if o % 3 else "w", str(o % 10)) for p in range(3) for o in range(40)]
     df = spark.createDataFrame(rows, "p int, o long, k string, t string")
     out = running_aggregate(df, ["k"], ["p", "o"], [RunningAgg("cc", "concat", "t")],
-                            block_cols=2, min_hot_rows=0, max_hot_keys=2, blocks=4)
+                            block_cols=2, min_hot_rows=0, max_hot_keys=2, rows_per_block=30)
     acc: dict = {}
     expected = {}
     for p, o, k, t in sorted(rows):

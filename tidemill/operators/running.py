@@ -7,16 +7,18 @@ an unpartitioned window moves every row into a single task.
 
 This module splits such groups into contiguous ``seq`` blocks instead:
 
-1. Rows are cut into at most ``blocks`` equal-width ranges of the first order column.
+1. Rows are cut into equal-width ranges of the first order column, sized so that a block
+   holds about ``rows_per_block`` rows (so the count grows with the data).
 2. One partial aggregate per ``(key, block)`` is computed with a normal ``groupBy`` (map-side
    combine, so the hot key costs nothing extra in the shuffle).
 3. The prefix over earlier blocks of the same key is a window over that small table.
-4. Each row combines its block's prefix (broadcast; the table has at most
-   ``max_hot_keys * blocks`` rows by construction) with a window inside its own block.
+4. Each row combines its block's prefix with a window inside its own block. The join on
+   (key, block) and that window share one shuffle, which is balanced because blocks split
+   every hot key; a global prefix table (one row per block) is broadcast when small.
 
-Only keys holding at least ``1 / max_hot_keys`` of the rows (and at least ``min_hot_rows``)
-take the blocked path; every other key uses the plain keyed window, which already spreads
-evenly. The global case (no key) always takes the blocked path.
+Only keys holding at least ``max(min_hot_rows, rows / max_hot_keys)`` rows take the blocked
+path; every other key uses the plain keyed window, which already spreads evenly. The global
+case (no key) always takes the blocked path.
 """
 
 from __future__ import annotations
@@ -25,10 +27,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 KINDS = ("sum", "count", "max", "min", "first", "concat")
 _BLK = "_blk"
 _HOT = "_hot"
+# Largest block-prefix table (one row per block) that is broadcast explicitly.
+BROADCAST_BLOCKS = 200_000
+# Fewest blocks a blocked prefix uses (fewer only when there are fewer rows).
+MIN_BLOCKS = 1024
 
 
 @dataclass(frozen=True)
@@ -121,14 +128,30 @@ def _plain(df: DataFrame, keys: list[str], order: list[str], aggs: list[RunningA
     return df.select("*", *[_window_expr(a, w).alias(a.out) for a in aggs])
 
 
+def _bounds(df: DataFrame, col: str):
+    row = df.agg(F.count(F.lit(1)).alias("n"), F.min(col).alias("lo"),
+                 F.max(col).alias("hi")).first()
+    return int(row["n"]), row["lo"], row["hi"]
+
+
+def _block_count(rows: int, rows_per_block: int, max_blocks: int, min_blocks: int) -> int:
+    wanted = max(min_blocks, -(-rows // max(1, rows_per_block)))
+    return max(1, min(max_blocks, wanted, rows))
+
+
 def _blocked(df: DataFrame, keys: list[str], order: list[str], aggs: list[RunningAgg],
-             include_current: bool, blocks: int, block_cols: int = 1) -> DataFrame:
+             include_current: bool, rows_per_block: int, max_blocks: int, block_cols: int,
+             bounds=None) -> DataFrame:
     cut_col = order[block_cols - 1]
-    bounds = df.agg(F.min(cut_col).alias("lo"), F.max(cut_col).alias("hi")).first()
-    if bounds["lo"] is None:
+    rows, lo, hi = bounds if bounds is not None else _bounds(df, cut_col)
+    if lo is None:
         return df.select("*", *[F.lit(None).alias(a.out) for a in aggs])
-    lo, hi = int(bounds["lo"]), int(bounds["hi"])
-    width = max(1, -(-(hi - lo + 1) // max(1, blocks)))
+    # Many more blocks than cores, so blocks hash evenly over tasks even for modest inputs;
+    # the only cost is a longer (still small) block-prefix table.
+    floor = max(MIN_BLOCKS, 8 * df.sparkSession.sparkContext.defaultParallelism)
+    blocks = _block_count(rows, rows_per_block, max_blocks, floor)
+    lo, hi = int(lo), int(hi)
+    width = max(1, -(-(hi - lo + 1) // blocks))
     bucket = F.floor((F.col(cut_col) - F.lit(lo)) / F.lit(width)).cast("long")
     if block_cols > 1:
         # Leading order columns stay whole; the block is (leading..., bucket of the next).
@@ -145,10 +168,14 @@ def _blocked(df: DataFrame, keys: list[str], order: list[str], aggs: list[Runnin
         F.col(_BLK).alias("_pblk"),
         *[_prefix_over_blocks(a, p, earlier).alias(f"_before{i}")
           for i, (a, p) in enumerate(zip(aggs, parts))])
-    # At most (number of hot keys) x blocks rows, both bounded by the caller: safe to broadcast.
+    if not keys and block_cols == 1 and blocks <= BROADCAST_BLOCKS:
+        # One row per block, at most BROADCAST_BLOCKS of them: a bounded broadcast.
+        prefix = F.broadcast(prefix)
+    # Otherwise the planner joins on (key, block), whose partitioning the window below reuses;
+    # AQE still broadcasts the prefix table when it measures it small.
     cond = [F.col(k).eqNullSafe(F.col(pk)) for k, pk in zip(keys, pkeys)]
     cond.append(F.col(_BLK) == F.col("_pblk"))
-    joined = cut.join(F.broadcast(prefix), cond, "inner")
+    joined = cut.join(prefix, cond, "inner")
 
     inner = _frame(Window.partitionBy(*keys, _BLK).orderBy(*order), include_current, order)
     outs = [_combine(a, F.col(f"_before{i}"), _window_expr(a, inner)).alias(a.out)
@@ -158,43 +185,53 @@ def _blocked(df: DataFrame, keys: list[str], order: list[str], aggs: list[Runnin
 
 def running_aggregate(df: DataFrame, keys: list[str], order: list[str],
                       aggs: list[RunningAgg], include_current: bool = True,
-                      blocks: int = 256, max_hot_keys: int = 1000,
-                      min_hot_rows: int = 50_000, block_cols: int = 1) -> DataFrame:
+                      rows_per_block: int = 1_000_000, max_blocks: int = 1 << 20,
+                      max_hot_keys: int = 100_000, min_hot_rows: int = 1_000_000,
+                      block_cols: int = 1) -> DataFrame:
     """Add running aggregates per key in ``order`` (unique per key), one value per row.
 
     ``include_current=False`` gives the aggregate over strictly earlier rows (null or 0 when
     there are none); with a single order column, rows tied with the current one count as
-    not earlier. Blocks are formed from the first ``block_cols`` order columns: the
-    leading ones as they are and the last of them, which must be integral, cut into ranges.
+    not earlier. Blocks are formed from the first ``block_cols`` order columns: the leading
+    ones as they are and the last of them, which must be integral, cut into equal ranges
+    holding about ``rows_per_block`` rows each.
+
+    A key is hot when it holds at least ``max(min_hot_rows, rows / max_hot_keys)`` rows, so
+    there are at most ``max_hot_keys`` hot keys and no cold key holds more than that share.
     """
     keys, order = list(keys), list(order)
+    cut_col = order[block_cols - 1]
+    bounds = _bounds(df, cut_col)
     if not keys:
-        return _blocked(df, [], order, aggs, include_current, blocks, block_cols)
+        return _blocked(df, [], order, aggs, include_current, rows_per_block, max_blocks,
+                        block_cols, bounds)
 
-    total = df.count()
-    threshold = max(min_hot_rows, -(-total // max_hot_keys), 1)
+    threshold = max(min_hot_rows, -(-bounds[0] // max_hot_keys), 1)
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    hot = counts.filter(F.col("_n") >= threshold).select(*keys).withColumn(_HOT, F.lit(True))
-    if hot.limit(1).count() == 0:
+    # At most max_hot_keys keys can reach the threshold: a bounded list on the driver.
+    hot_keys = counts.filter(F.col("_n") >= threshold).select(*keys).collect()
+    if not hot_keys:
         return _plain(df, keys, order, aggs, include_current)
 
-    # Keys at or above the threshold number at most max_hot_keys: a bounded broadcast.
     hkeys = [f"_hk{i}" for i in range(len(keys))]
-    hot = hot.select(*[F.col(k).alias(h) for k, h in zip(keys, hkeys)], _HOT)
+    hot_schema = T.StructType([T.StructField(h, df.schema[k].dataType)
+                               for k, h in zip(keys, hkeys)])
+    hot = df.sparkSession.createDataFrame([tuple(r) for r in hot_keys], hot_schema)
+    hot = hot.withColumn(_HOT, F.lit(True))
     cond = [F.col(k).eqNullSafe(F.col(h)) for k, h in zip(keys, hkeys)]
     flagged = df.join(F.broadcast(hot), cond, "left").drop(*hkeys)
     hot_rows = flagged.filter(F.col(_HOT).isNotNull()).drop(_HOT)
     cold_rows = flagged.filter(F.col(_HOT).isNull()).drop(_HOT)
     return (_plain(cold_rows, keys, order, aggs, include_current)
-            .unionByName(_blocked(hot_rows, keys, order, aggs, include_current, blocks,
-                                  block_cols)))
+            .unionByName(_blocked(hot_rows, keys, order, aggs, include_current, rows_per_block,
+                                  max_blocks, block_cols, bounds)))
 
 
 def prefix_max_before(df: DataFrame, order: list[str], value: str, out: str,
-                      blocks: int = 1024) -> DataFrame:
+                      rows_per_block: int = 1_000_000) -> DataFrame:
     """Largest ``value`` among rows strictly earlier in ``order`` over the whole table.
 
     Null for the first row. Runs without a single-task window: see the module notes.
     """
     return running_aggregate(df, [], order, [RunningAgg(out, "max", value)],
-                             include_current=False, blocks=blocks)
+                             include_current=False, rows_per_block=rows_per_block)
