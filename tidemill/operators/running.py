@@ -10,7 +10,8 @@ This module splits such groups into contiguous ``seq`` blocks instead:
 1. Rows are cut into equal-width ranges of the first order column, sized so that a block
    holds about ``rows_per_block`` rows (so the count grows with the data).
 2. One partial aggregate per ``(key, block)`` is computed with a normal ``groupBy`` (map-side
-   combine, so the hot key costs nothing extra in the shuffle).
+   combine: the summary pass reads only the columns it needs and shuffles one row per block
+   and task).
 3. The prefix over earlier blocks of the same key is a window over that small table.
 4. Each row combines its block's prefix with a window inside its own block. The join on
    (key, block) and that window share one shuffle, which is balanced because blocks split
@@ -174,7 +175,7 @@ def _blocked(df: DataFrame, keys: list[str], order: list[str], aggs: list[Runnin
     # Otherwise the planner joins on (key, block), whose partitioning the window below reuses;
     # AQE still broadcasts the prefix table when it measures it small.
     cond = [F.col(k).eqNullSafe(F.col(pk)) for k, pk in zip(keys, pkeys)]
-    cond.append(F.col(_BLK) == F.col("_pblk"))
+    cond.append(F.col(_BLK).eqNullSafe(F.col("_pblk")))
     joined = cut.join(prefix, cond, "inner")
 
     inner = _frame(Window.partitionBy(*keys, _BLK).orderBy(*order), include_current, order)

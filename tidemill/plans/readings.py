@@ -152,15 +152,19 @@ def window_fire_points(spark: SparkSession, tables_dir: str, size_s: int = 10,
     running minimum of ``seq`` gives every threshold its answer.
     """
     events = valid_events(spark, tables_dir)
+    # The window list and the merged threshold table are small aggregates that are read more
+    # than once below; checkpointing them (to the shared checkpoint folder) runs the heavy
+    # pipeline that produces them only once.
     windows = _sums_after_drop(events, "bounded", float(delay_s), size_s).select(
         "id", "window_start",
-        (F.unix_seconds("window_start") + size_s + delay_s).alias("_threshold"))
+        (F.unix_seconds("window_start") + size_s + delay_s).alias("_threshold")).checkpoint()
     per_ts = events.groupBy(F.col("ts").cast("long").alias("_t")).agg(F.min("seq").alias("_seq"))
     thresholds = windows.select(F.col("_threshold").alias("_t")).distinct()
     merged = (per_ts.select((-F.col("_t")).alias("_neg"), F.lit(0).alias("_kind"), "_seq")
               .unionByName(thresholds.select((-F.col("_t")).alias("_neg"),
                                              F.lit(1).alias("_kind"),
-                                             F.lit(None).cast("long").alias("_seq"))))
+                                             F.lit(None).cast("long").alias("_seq")))
+              ).checkpoint()
     fired = running_aggregate(merged, [], ["_neg", "_kind"],
                               [RunningAgg("fire_seq", "min", "_seq")])
     answers = fired.filter(F.col("_kind") == 1).select(
