@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -59,13 +59,11 @@ def heavy_hitters(tokens: DataFrame, share: float = 0.01, slack: float = 0.001,
     if k is None:
         k = int(1 / slack)
     summaries = tokens.select("word").mapInPandas(_summarize_partition(k), _SUMMARY_SCHEMA)
-    merged = summaries.groupBy("word", "is_total").agg(F.sum("count").alias("count"))
-    # The merged table has at most (k + 1) rows per task, so one window over it is bounded.
-    everything = Window.partitionBy()
-    with_total = merged.withColumn(
-        "_n", F.sum(F.when(F.col("is_total"), F.col("count"))).over(everything))
-    return (with_total
-            .filter(~F.col("is_total") & (F.col("count") >= (share - slack) * F.col("_n")))
+    # At most k + 1 rows per task; checkpointed so the token scan runs once for both uses.
+    merged = summaries.groupBy("word", "is_total").agg(F.sum("count").alias("count")).checkpoint()
+    total = merged.filter(F.col("is_total")).agg(F.sum("count")).first()[0] or 0
+    return (merged
+            .filter(~F.col("is_total") & (F.col("count") >= F.lit((share - slack) * total)))
             .select("word", F.col("count").alias("est_count")))
 
 

@@ -356,7 +356,7 @@ def flush_open_windows(spark: SparkSession, out: str, label: str = "sum result="
     open_windows = tables.read_version(spark, f"{state}/windows", base)
     text = open_windows.select(event_line(F.col("id"), F.col("ts"), F.col("value"), label)
                                .alias("value"))
-    text.write.mode("overwrite").text(f"{out}/batch_id=end")
+    tables.write_batch(text, out, "end", fmt="text")
 
 
 def run_until_rows(writer, rows: int, processing_time: str = "1 second",
