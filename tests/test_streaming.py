@@ -96,3 +96,37 @@ def test_upsert_equals_batch_sums(spark):
                      .collect()))
     events, _ = parse_lenient(_all_lines(spark, READINGS).select("seq", "value"))
     assert got == sorted(map(tuple, window_sums(events).collect()))
+
+
+def test_keep_first_stream_counts_every_record_once(spark):
+    base = tempfile.mkdtemp(prefix="run-")
+    schema = "seq long, value string"
+    rows = [(i, str(i // 3)) for i in range(20)]
+    spark.createDataFrame(rows[:8], schema).coalesce(1).write.parquet(f"{base}/src", mode="append")
+
+    def run():
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", "1").parquet(f"{base}/src")
+        jobs.counted_keep_first(spark, stream, f"{base}/out", f"{base}/counters", f"{base}/ck")
+
+    run()
+    spark.createDataFrame(rows[8:], schema).coalesce(1).write.parquet(f"{base}/src", mode="append")
+    run()
+    got = sorted(map(tuple, tables.read_batches(spark, f"{base}/out").collect()))
+    assert got == [(i, str(i // 3)) for i in range(20)]
+    assert [tuple(r) for r in jobs.counter_total(spark, f"{base}/counters").collect()] == \
+        [("myCounter", 20)]
+
+
+def test_running_count_state_continues_across_batches(spark):
+    from tidemill.streaming.stateful import running_count_stream
+
+    base = tempfile.mkdtemp(prefix="run-")
+    schema = "seq long, word string"
+    for chunk in ([(0, "a"), (1, "b"), (2, "a")], [(3, "a"), (4, "b")]):
+        spark.createDataFrame(chunk, schema).coalesce(1).write.parquet(f"{base}/src", mode="append")
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", "1").parquet(f"{base}/src")
+    counted = running_count_stream(stream, "word", ["seq"])
+    jobs.run(counted.writeStream.format("parquet").option("path", f"{base}/out")
+             .option("checkpointLocation", f"{base}/ck"))
+    got = sorted((r.seq, r.n) for r in spark.read.parquet(f"{base}/out").collect())
+    assert got == [(0, 1), (1, 1), (2, 2), (3, 3), (4, 2)]

@@ -99,6 +99,15 @@ def late_rows_per_key(spark: SparkSession, tables_dir: str, delay_s: float = 2.0
     return per_id.withColumn("late_share", F.col("late") / F.col("lines"))
 
 
+def late_rows_per_feed(spark: SparkSession, tables_dir: str, delay_s: float = 2.0) -> DataFrame:
+    """Per connection (feed): valid lines, late lines and the late share, to find slow feeds."""
+    marked = late_marked(valid_events(spark, tables_dir), delay_s)
+    per_feed = marked.groupBy("feed").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count(F.when(F.col("late"), 1)).alias("late"))
+    return per_feed.withColumn("late_share", F.col("late") / F.col("lines"))
+
+
 def lateness_histogram(spark: SparkSession, tables_dir: str, max_delay_s: int = 10,
                        size_s: int = 10) -> DataFrame:
     """Late lines for every tolerated delay 0..max_delay_s, from one pass over the data.

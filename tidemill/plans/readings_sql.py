@@ -28,17 +28,17 @@ def _java_int(field: str) -> str:
 # fields two and three 32-bit integers in any script's digits.
 VALID_EVENTS_CTE = f"""
 fields AS (
-  SELECT seq, arrived_at, value AS line,
+  SELECT seq, arrived_at, feed, value AS line,
          CASE WHEN value = '' THEN [''] ELSE string_split(rtrim(value, ','), ',') END AS f
   FROM event_lines
 ),
 typed AS (
-  SELECT seq, arrived_at, line, len(f) AS nf, f[1] AS id,
+  SELECT seq, arrived_at, feed, line, len(f) AS nf, f[1] AS id,
          {_java_int('f[2]')} AS ts, {_java_int('f[3]')} AS value
   FROM fields
 ),
 valid AS (
-  SELECT seq, arrived_at, id, ts, value FROM typed
+  SELECT seq, arrived_at, feed, id, ts, value FROM typed
   WHERE nf >= 3 AND ts IS NOT NULL AND value IS NOT NULL
 ),
 win AS (
@@ -110,6 +110,11 @@ SELECT id, count(*) AS lines, count(*) FILTER (WHERE late) AS late,
        count(*) FILTER (WHERE late) / count(*) AS late_share
 FROM marked GROUP BY id"""
 
+LATE_ROWS_PER_FEED_SQL = f"""WITH {VALID_EVENTS_CTE}
+SELECT feed, count(*) AS lines, count(*) FILTER (WHERE late) AS late,
+       count(*) FILTER (WHERE late) / count(*) AS late_share
+FROM marked GROUP BY feed"""
+
 LATENESS_HISTOGRAM_SQL = f"""WITH {VALID_EVENTS_CTE}
 SELECT CAST(d AS INTEGER) AS delay_s,
        CAST(count(w.seq) FILTER (WHERE w.max_before * 1000 - d * 1000 - 1

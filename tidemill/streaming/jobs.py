@@ -27,6 +27,7 @@ from tidemill.sinks.named_files import named_text_stream
 from tidemill.sinks.text_files import hour_bucket
 from tidemill.sources import message_log as ml
 from tidemill.sources.tables import LINE_SCHEMA, MESSAGE_SCHEMA, SEQ_VALUE_SCHEMA
+from tidemill.streaming.stateful import keyed_fold_stream
 
 
 def read_stream(spark: SparkSession, source: str, schema: T.StructType,
@@ -411,3 +412,36 @@ def generated_to_log(records: DataFrame, topic: str, out: str, checkpoint: str,
     writer = (messages.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint).option("path", out))
     return run(writer, until_done, processing_time=processing_time)
+
+
+def counted_keep_first(spark: SparkSession, records: DataFrame, out: str, counters: str,
+                       checkpoint: str, counter: str = "myCounter", until_done: bool = True,
+                       processing_time: str = "1 second"):
+    """Records counted by a named counter, then keyed by value with a keep-first reduce.
+
+    ``records`` is a stream of ``seq, value``. Each record emits ``seq`` and the value of the
+    first record of its key (state kept per key across micro-batches and restarts). The
+    counter's value for each micro-batch is published once to ``counters`` (``name, value``
+    rows), so summing that table gives the total over all batches and restarts.
+    """
+    keyed = records.withColumn("key", F.col("value"))
+    folded = keyed_fold_stream(keyed.select("key", "seq", "value"), "key", "seq", "value",
+                               lambda first, _: first, T.StringType())
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select("seq", "value").persist()
+        try:
+            tables.write_batch(rows, out, batch_id)
+            count = spark.createDataFrame([(counter, rows.count())], "name string, value long")
+            tables.write_batch(count, counters, batch_id)
+        finally:
+            rows.unpersist()
+
+    writer = folded.writeStream.option("checkpointLocation", checkpoint).foreachBatch(each_batch)
+    return run(writer, until_done, processing_time=processing_time)
+
+
+def counter_total(spark: SparkSession, counters: str) -> DataFrame:
+    """The named counters summed over every published micro-batch."""
+    return tables.read_batches(spark, counters).groupBy("name").agg(
+        F.sum("value").cast("long").alias("value"))
