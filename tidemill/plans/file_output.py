@@ -68,12 +68,10 @@ def events_hourly_file_sink(spark: SparkSession, tables_dir: str,
     base = out or run_dir(spark, "event-hours")
     schema = read_table(spark, tables_dir, "events").schema
     stream = jobs.read_stream(spark, tables_dir, schema, glob="events.parquet")
-    ts = F.col("ts").cast("timestamp_ntz")
-    zone = spark.conf.get("spark.sql.session.timeZone")
+    # ``ts`` is stored without a zone and means UTC: its own wall clock is the bucket.
     rows = stream.select(
         F.col("event_id").cast("string").alias("line"),
-        text_files.hour_bucket(F.convert_timezone(F.lit("UTC"), F.lit(zone), ts)
-                               .cast("timestamp")).alias("bucket"))
+        F.date_format(F.col("ts").cast("timestamp_ntz"), text_files.HOUR_FORMAT).alias("bucket"))
     jobs.run(text_files.lines_stream(rows, f"{base}/out", f"{base}/checkpoint", bucket="bucket"))
     return text_files.read_lines(spark, f"{base}/out", bucketed=True)
 

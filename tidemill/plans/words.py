@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemill.functions.time import utc_hour_start
 from tidemill.operators import text as ops
 from tidemill.operators.sketches import distinct_estimate, heavy_hitters
 from tidemill.sources.tables import text_lines
@@ -19,8 +20,7 @@ def word_count_final(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def hourly_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lines = text_lines(spark, tables_dir).withColumn(
-        "hour", F.date_trunc("hour", F.col("arrived_at")))
+    lines = text_lines(spark, tables_dir).withColumn("hour", utc_hour_start(F.col("arrived_at")))
     return ops.tokenize(lines, keep=("seq", "hour"))
 
 

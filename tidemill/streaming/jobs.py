@@ -263,12 +263,12 @@ def archive_records(records: DataFrame, out: str, checkpoint: str, until_done: b
     """Durable archive of generated records into hourly folders by processing time.
 
     ``records`` is a stream of ``seq, value`` (e.g. :func:`generated_records`). Each record
-    becomes one text line in a ``bucket=<yyyy-MM-dd HH>`` folder named for the hour it is
-    written, in named, rolling part files. With ``until_done=False`` the job runs on a
+    becomes one text line in a ``bucket=<yyyy-MM-dd HH>`` folder named for the hour (session
+    time zone) it is written, in named, rolling part files. With ``until_done=False`` the job runs on a
     ``processing_time`` trigger, which is also its checkpoint interval.
     """
     rows = records.select(
-        F.concat(F.lit("bucket="), hour_bucket(F.current_timestamp())).alias("bucket"),
+        F.concat(F.lit("bucket="), hour_bucket(F.current_timestamp(), utc=False)).alias("bucket"),
         F.col("value").alias("line"))
     return run(named_text_stream(rows, out, checkpoint, **sink_options), until_done,
                processing_time=processing_time)
