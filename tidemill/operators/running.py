@@ -188,7 +188,7 @@ def running_aggregate(df: DataFrame, keys: list[str], order: list[str],
                       aggs: list[RunningAgg], include_current: bool = True,
                       rows_per_block: int = 1_000_000, max_blocks: int = 1 << 20,
                       max_hot_keys: int = 100_000, min_hot_rows: int = 1_000_000,
-                      block_cols: int = 1) -> DataFrame:
+                      block_cols: int = 1, bounds_from: DataFrame | None = None) -> DataFrame:
     """Add running aggregates per key in ``order`` (unique per key), one value per row.
 
     ``include_current=False`` gives the aggregate over strictly earlier rows (null or 0 when
@@ -199,10 +199,13 @@ def running_aggregate(df: DataFrame, keys: list[str], order: list[str],
 
     A key is hot when it holds at least ``max(min_hot_rows, rows / max_hot_keys)`` rows, so
     there are at most ``max_hot_keys`` hot keys and no cold key holds more than that share.
+
+    ``bounds_from`` may name a cheaper table holding a superset of the rows' order values (for
+    example the raw input before parsing and filtering); block sizes are taken from it.
     """
     keys, order = list(keys), list(order)
     cut_col = order[block_cols - 1]
-    bounds = _bounds(df, cut_col)
+    bounds = _bounds(bounds_from if bounds_from is not None else df, cut_col)
     if not keys:
         return _blocked(df, [], order, aggs, include_current, rows_per_block, max_blocks,
                         block_cols, bounds)
@@ -229,10 +232,12 @@ def running_aggregate(df: DataFrame, keys: list[str], order: list[str],
 
 
 def prefix_max_before(df: DataFrame, order: list[str], value: str, out: str,
-                      rows_per_block: int = 1_000_000) -> DataFrame:
+                      rows_per_block: int = 1_000_000,
+                      bounds_from: DataFrame | None = None) -> DataFrame:
     """Largest ``value`` among rows strictly earlier in ``order`` over the whole table.
 
     Null for the first row. Runs without a single-task window: see the module notes.
     """
     return running_aggregate(df, [], order, [RunningAgg(out, "max", value)],
-                             include_current=False, rows_per_block=rows_per_block)
+                             include_current=False, rows_per_block=rows_per_block,
+                             bounds_from=bounds_from)

@@ -29,6 +29,12 @@ def valid_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return events
 
 
+def arrival_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw lines' ``seq`` column: block sizes for arrival-order prefixes come from it
+    without parsing any line."""
+    return event_lines(spark, tables_dir).select("seq")
+
+
 def parse_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All lines as events; the job fails on the first invalid line it meets, naming it."""
     return parse_strict(event_lines(spark, tables_dir)).select(*EVENT_COLS)
@@ -61,13 +67,15 @@ def tumbling_sum(spark: SparkSession, tables_dir: str, size_s: int = 10) -> Data
 
 
 def watermark_bounded(spark: SparkSession, tables_dir: str, delay_s: float = 2.0) -> DataFrame:
-    marked = with_max_ts_before(valid_events(spark, tables_dir))
+    marked = with_max_ts_before(valid_events(spark, tables_dir),
+                                bounds_from=arrival_bounds(spark, tables_dir))
     return marked.select("seq", F.timestamp_millis(bounded_ms(F.col(MAX_BEFORE), delay_s))
                          .alias("watermark"))
 
 
 def watermark_max_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
-    marked = with_max_ts_before(valid_events(spark, tables_dir))
+    marked = with_max_ts_before(valid_events(spark, tables_dir),
+                                bounds_from=arrival_bounds(spark, tables_dir))
     return marked.select("seq", F.timestamp_millis(max_seen_ms(F.col(MAX_BEFORE)))
                          .alias("watermark"))
 
@@ -80,19 +88,22 @@ def watermark_periodic(spark: SparkSession, tables_dir: str, interval_s: float =
 
 
 def drop_late(spark: SparkSession, tables_dir: str, delay_s: float = 2.0) -> DataFrame:
-    marked = late_marked(valid_events(spark, tables_dir), delay_s)
+    marked = late_marked(valid_events(spark, tables_dir), delay_s,
+                         bounds_from=arrival_bounds(spark, tables_dir))
     return marked.filter(~F.col("late")).select(*EVENT_COLS)
 
 
 def late_rows_side_output(spark: SparkSession, tables_dir: str, delay_s: float = 2.0) -> DataFrame:
     """The lines a window job drops as late, with the watermark that rejected each."""
-    marked = late_marked(valid_events(spark, tables_dir), delay_s)
+    marked = late_marked(valid_events(spark, tables_dir), delay_s,
+                         bounds_from=arrival_bounds(spark, tables_dir))
     return marked.filter(F.col("late")).select(
         *EVENT_COLS, "window_start", F.timestamp_millis("watermark_ms").alias("watermark"))
 
 
 def late_rows_per_key(spark: SparkSession, tables_dir: str, delay_s: float = 2.0) -> DataFrame:
-    marked = late_marked(valid_events(spark, tables_dir), delay_s)
+    marked = late_marked(valid_events(spark, tables_dir), delay_s,
+                         bounds_from=arrival_bounds(spark, tables_dir))
     per_id = marked.groupBy("id").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count(F.when(F.col("late"), 1)).alias("late"))
@@ -101,7 +112,8 @@ def late_rows_per_key(spark: SparkSession, tables_dir: str, delay_s: float = 2.0
 
 def late_rows_per_feed(spark: SparkSession, tables_dir: str, delay_s: float = 2.0) -> DataFrame:
     """Per connection (feed): valid lines, late lines and the late share, to find slow feeds."""
-    marked = late_marked(valid_events(spark, tables_dir), delay_s)
+    marked = late_marked(valid_events(spark, tables_dir), delay_s,
+                         bounds_from=arrival_bounds(spark, tables_dir))
     per_feed = marked.groupBy("feed").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count(F.when(F.col("late"), 1)).alias("late"))
@@ -115,7 +127,9 @@ def lateness_histogram(spark: SparkSession, tables_dir: str, max_delay_s: int =
     With delay ``d`` a line is late when ``max_before - window_end >= d`` (seconds), so each
     delay's count is one conditional sum in a single global aggregate.
     """
-    marked = with_tumbling_window(with_max_ts_before(valid_events(spark, tables_dir)), size_s)
+    marked = with_tumbling_window(
+        with_max_ts_before(valid_events(spark, tables_dir),
+                           bounds_from=arrival_bounds(spark, tables_dir)), size_s)
     slack = F.col(MAX_BEFORE) - (F.col("_wstart") + size_s)
     sums = marked.agg(*[F.count(F.when(slack >= d, 1)).alias(f"d{d}")
                         for d in range(max_delay_s + 1)])
@@ -125,13 +139,14 @@ def lateness_histogram(spark: SparkSession, tables_dir: str, max_delay_s: int =
 
 
 def _sums_after_drop(events: DataFrame, mode: str, delay_s: float = 2.0,
-                     size_s: int = 10) -> DataFrame:
-    marked = late_marked(events, delay_s, size_s, mode=mode)
+                     size_s: int = 10, bounds_from: DataFrame | None = None) -> DataFrame:
+    marked = late_marked(events, delay_s, size_s, mode=mode, bounds_from=bounds_from)
     return window_sums(marked.filter(~F.col("late")), size_s)
 
 
 def tumbling_sum_no_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _sums_after_drop(valid_events(spark, tables_dir), "max_seen")
+    return _sums_after_drop(valid_events(spark, tables_dir), "max_seen",
+                            bounds_from=arrival_bounds(spark, tables_dir))
 
 
 def tumbling_sum_periodic(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -148,7 +163,8 @@ def event_window_sum_job(spark: SparkSession, tables_dir: str, size_s: int = 10,
 def event_window_sum_lenient(spark: SparkSession, tables_dir: str, size_s: int = 10,
                              delay_s: float = 2.0) -> DataFrame:
     """The flagship window job for dirty feeds: invalid lines are quarantined, not fatal."""
-    return _sums_after_drop(valid_events(spark, tables_dir), "bounded", delay_s, size_s)
+    return _sums_after_drop(valid_events(spark, tables_dir), "bounded", delay_s, size_s,
+                            bounds_from=arrival_bounds(spark, tables_dir))
 
 
 def window_fire_points(spark: SparkSession, tables_dir: str, size_s: int = 10,
@@ -164,7 +180,8 @@ def window_fire_points(spark: SparkSession, tables_dir: str, size_s: int = 10,
     # The window list and the merged threshold table are small aggregates that are read more
     # than once below; checkpointing them (to the shared checkpoint folder) runs the heavy
     # pipeline that produces them only once.
-    windows = _sums_after_drop(events, "bounded", float(delay_s), size_s).select(
+    windows = _sums_after_drop(events, "bounded", float(delay_s), size_s,
+                               bounds_from=arrival_bounds(spark, tables_dir)).select(
         "id", "window_start",
         (F.unix_seconds("window_start") + size_s + delay_s).alias("_threshold")).checkpoint()
     per_ts = events.groupBy(F.col("ts").cast("long").alias("_t")).agg(F.min("seq").alias("_seq"))
