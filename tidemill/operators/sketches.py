@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemill.session import shared_dir
+
 _SUMMARY_SCHEMA = T.StructType([
     T.StructField("word", T.StringType()),
     T.StructField("count", T.LongType()),
@@ -58,6 +60,7 @@ def heavy_hitters(tokens: DataFrame, share: float = 0.01, slack: float = 0.001,
     """
     if k is None:
         k = int(1 / slack)
+    shared_dir(tokens.sparkSession)  # the merged summary is checkpointed there
     summaries = tokens.select("word").mapInPandas(_summarize_partition(k), _SUMMARY_SCHEMA)
     # At most k + 1 rows per task; checkpointed so the token scan runs once for both uses.
     merged = summaries.groupBy("word", "is_total").agg(F.sum("count").alias("count")).checkpoint()

@@ -18,6 +18,7 @@ from tidemill.operators.watermarks import (MAX_BEFORE, bounded_ms, late_marked,
                                            max_seen_ms, with_max_ts_before,
                                            with_periodic_max_before)
 from tidemill.operators.windows import window_sums
+from tidemill.session import shared_dir
 from tidemill.sources.tables import event_lines
 
 EVENT_COLS = ["seq", "id", "ts", "value"]
@@ -176,6 +177,7 @@ def window_fire_points(spark: SparkSession, tables_dir: str, size_s: int = 10,
     distinct ``ts`` values are merged into one table ordered by descending ``ts``, where a
     running minimum of ``seq`` gives every threshold its answer.
     """
+    shared_dir(spark)  # checkpoints below go to the shared checkpoint folder
     events = valid_events(spark, tables_dir)
     # The window list and the merged threshold table are small aggregates that are read more
     # than once below; checkpointing them (to the shared checkpoint folder) runs the heavy

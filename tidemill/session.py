@@ -7,6 +7,7 @@ carries settings that make results deterministic (UTC session time zone) and pla
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -38,14 +39,19 @@ def shared_dir(spark: SparkSession) -> str:
     Jobs that must write intermediate tables, sink output or streaming checkpoints and were
     not given an explicit location put them below this folder. It must be storage that every
     executor and the driver can reach; a machine-local folder would lose data when an
-    executor is lost.
+    executor is lost. Only a local-mode session (one machine is the whole cluster) without
+    the setting gets a fresh temporary folder; anywhere else the setting is required.
     """
-    found = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    found = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not found:
-        found = spark.conf.get("spark.checkpoint.dir", None)
-    if not found:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; configure a shared folder for job output")
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; configure a shared folder for job output")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        found = sc.getCheckpointDir()
+    elif not sc.getCheckpointDir():
+        sc.setCheckpointDir(found)
     return found.rstrip("/")
 
 

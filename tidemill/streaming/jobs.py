@@ -23,11 +23,10 @@ from tidemill.operators.events import event_time, parse_lenient
 from tidemill.operators.running import prefix_max_before
 from tidemill.operators.text import running_word_counts, tokenize
 from tidemill.sinks import tables
-from tidemill.sinks.named_files import named_text_stream
+from tidemill.sinks.named_files import named_text_stream, write_named_text
 from tidemill.sinks.text_files import hour_bucket
 from tidemill.sources import message_log as ml
 from tidemill.sources.tables import LINE_SCHEMA, MESSAGE_SCHEMA, SEQ_VALUE_SCHEMA
-from tidemill.streaming.stateful import keyed_fold_stream
 
 
 def read_stream(spark: SparkSession, source: str, schema: T.StructType,
@@ -197,22 +196,37 @@ def resume_log(spark: SparkSession, source: str, positions: DataFrame, topics: s
                until_done: bool = True, max_files_per_trigger: int | None = None):
     """Consume archived log files from the group's positions, decode values, commit positions.
 
-    ``positions`` (``topic, partition, position``) applies on the first run only in effect:
-    afterwards the checkpoint remembers which files were read. Messages archived twice are
-    read once (streaming deduplication on the message position). After each micro-batch the
-    group's new position for every partition it read is appended to ``commits``.
+    Like a consumer group, the job keeps one position per (topic, partition): the next
+    offset to read. ``positions`` (``topic, partition, position``) seeds them; afterwards
+    they live in a versioned table beside the output (``<out>/_positions``), tied to the
+    micro-batches of the checkpoint, so a restart resumes from the job's own positions.
+    Messages below a position, including a later copy of one already read, are skipped;
+    copies within a micro-batch are read once. After each micro-batch the new positions of
+    the partitions it read are appended to the ``commits`` history with the commit time.
     """
     log = read_stream(spark, source, MESSAGE_SCHEMA, glob, max_files_per_trigger)
     subscribed = log.filter(F.col("topic").isin(ml.topic_names(topics)))
-    resumed = ml.resume(subscribed, positions).dropDuplicates(ml.MESSAGE_KEY)
-    decoded = ml.decode_values(resumed)
+    state = f"{out}/_positions"
+    seed = positions.select("topic", "partition", F.col("position").cast("long"))
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        tables.write_batch(batch, out, batch_id)
-        stamped = ml.next_commits(batch, group).withColumn("committed_at", F.current_timestamp())
-        tables.write_batch(stamped, commits, batch_id)
+        base = tables.latest_before(state, batch_id)
+        current = tables.read_version(spark, state, base) if base is not None else seed
+        fresh = ml.resume(batch, current).dropDuplicates(ml.MESSAGE_KEY).persist()
+        try:
+            tables.write_batch(ml.decode_values(fresh), out, batch_id)
+            advanced = ml.next_commits(fresh, group)
+            tables.write_batch(advanced.withColumn("committed_at", F.current_timestamp()),
+                               commits, batch_id)
+            moved = current.unionByName(advanced.select(
+                "topic", "partition", F.col("next_offset").alias("position")))
+            tables.write_version(moved.groupBy("topic", "partition").agg(
+                F.max("position").alias("position")), state, batch_id)
+        finally:
+            fresh.unpersist()
 
-    writer = decoded.writeStream.option("checkpointLocation", checkpoint).foreachBatch(each_batch)
+    writer = subscribed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
+        each_batch)
     return run(writer, until_done)
 
 
@@ -230,17 +244,39 @@ def archive_messages(spark: SparkSession, source: str, out: str, checkpoint: str
                      topics: str | None = None, glob: str | None = None,
                      until_done: bool = True, max_files_per_trigger: int | None = None,
                      **sink_options):
-    """Archive decoded message values into ``topic=<t>/hour=<yyyy-MM-dd HH>`` text folders."""
+    """Archive decoded message values into ``topic=<t>/hour=<yyyy-MM-dd HH>`` text folders.
+
+    Every partition is read from its earliest archived offset. As in :func:`resume_log`, the
+    job keeps one read position per (topic, partition) (``<out>/_positions``) instead of a set
+    of every message seen, so a later copy of a message already archived is skipped. Each
+    micro-batch's files are published once (see :mod:`tidemill.sinks.named_files`).
+    """
     log = read_stream(spark, source, MESSAGE_SCHEMA, glob, max_files_per_trigger)
     if topics:
         log = log.filter(F.col("topic").isin(ml.topic_names(topics)))
-    distinct = log.dropDuplicates(ml.MESSAGE_KEY)
-    rows = distinct.select(
-        F.concat(F.lit("topic="), F.col("topic"), F.lit("/hour="),
-                 hour_bucket(F.col("timestamp"))).alias("bucket"),
-        decode_utf8(F.col("value")).alias("line"))
-    rows = rows.filter(F.col("line").isNotNull())
-    return run(named_text_stream(rows, out, checkpoint, **sink_options), until_done)
+    state = f"{out}/_positions"
+    empty = spark.createDataFrame([], "topic string, partition int, position long")
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        base = tables.latest_before(state, batch_id)
+        current = tables.read_version(spark, state, base) if base is not None else empty
+        fresh = ml.resume(batch, current).dropDuplicates(ml.MESSAGE_KEY).persist()
+        try:
+            rows = fresh.select(
+                F.concat(F.lit("topic="), F.col("topic"), F.lit("/hour="),
+                         hour_bucket(F.col("timestamp"))).alias("bucket"),
+                decode_utf8(F.col("value")).alias("line")).filter(F.col("line").isNotNull())
+            write_named_text(rows, out, batch_id=batch_id, **sink_options)
+            advanced = fresh.groupBy("topic", "partition").agg(
+                (F.max("offset") + 1).alias("position"))
+            moved = current.unionByName(advanced).groupBy("topic", "partition").agg(
+                F.max("position").alias("position"))
+            tables.write_version(moved, state, batch_id)
+        finally:
+            fresh.unpersist()
+
+    writer = log.writeStream.option("checkpointLocation", checkpoint).foreachBatch(each_batch)
+    return run(writer, until_done)
 
 
 def generated_records(spark: SparkSession, rows_per_second: int,
@@ -420,24 +456,35 @@ def counted_keep_first(spark: SparkSession, records: DataFrame, out: str, counte
     """Records counted by a named counter, then keyed by value with a keep-first reduce.
 
     ``records`` is a stream of ``seq, value``. Each record emits ``seq`` and the value of the
-    first record of its key (state kept per key across micro-batches and restarts). The
-    counter's value for each micro-batch is published once to ``counters`` (``name, value``
-    rows), so summing that table gives the total over all batches and restarts.
+    first record of its key. The first value per key lives in a versioned table beside the
+    output (``<out>/_state``); each micro-batch joins its records to it and adds the keys it
+    sees for the first time. The counter's value for each micro-batch is published once to
+    ``counters`` (``name, value`` rows), so summing that table gives the total over all
+    batches and restarts.
     """
-    keyed = records.withColumn("key", F.col("value"))
-    folded = keyed_fold_stream(keyed.select("key", "seq", "value"), "key", "seq", "value",
-                               lambda first, _: first, T.StringType())
+    state = f"{out}/_state"
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("seq", "value").persist()
+        rows = batch.select("seq", F.col("value").alias("key"), "value").persist()
         try:
-            tables.write_batch(rows, out, batch_id)
+            in_batch = rows.groupBy("key").agg(F.min_by("value", "seq").alias("_batch_first"))
+            base = tables.latest_before(state, batch_id)
+            firsts = in_batch.select("key", F.col("_batch_first").alias("first"))
+            if base is not None:
+                known = tables.read_version(spark, state, base)
+                firsts = (in_batch.join(known, "key", "full")
+                          .select("key", F.coalesce("first", "_batch_first").alias("first")))
+            firsts = firsts.persist()
+            emitted = rows.join(firsts, "key").select("seq", F.col("first").alias("value"))
+            tables.write_batch(emitted, out, batch_id)
+            tables.write_version(firsts, state, batch_id)
             count = spark.createDataFrame([(counter, rows.count())], "name string, value long")
             tables.write_batch(count, counters, batch_id)
+            firsts.unpersist()
         finally:
             rows.unpersist()
 
-    writer = folded.writeStream.option("checkpointLocation", checkpoint).foreachBatch(each_batch)
+    writer = records.writeStream.option("checkpointLocation", checkpoint).foreachBatch(each_batch)
     return run(writer, until_done, processing_time=processing_time)
 
 
