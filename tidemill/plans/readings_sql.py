@@ -165,3 +165,10 @@ PRINT_SINK_SQL = f"""WITH {VALID_EVENTS_CTE}
 SELECT seq, 'sum result=> EventBean{{id=''' || id || ''', ts=' || ts || ', value=' || value || '}}'
        AS line
 FROM valid"""
+
+WINDOW_SUMS_TO_FILES_SQL = f"""WITH {VALID_EVENTS_CTE},
+kept AS (SELECT * FROM marked WHERE NOT late),
+sums AS ({_SUMS.format(src="kept")})
+SELECT 'sum result=> EventBean{{id=''' || id || ''', ts=' || ts || ', value=' || value || '}}'
+       AS line
+FROM sums"""
