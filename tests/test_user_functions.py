@@ -62,7 +62,8 @@ def test_process_window_sees_whole_windows(spark):
         "window_start", F.timestamp_seconds(F.col("ts") - F.pmod("ts", F.lit(10)))).withColumn(
         "window_end", F.col("window_start") + F.expr("INTERVAL 10 SECONDS"))
 
-    def summary(key, window, records: pd.DataFrame) -> pd.DataFrame:
+    def summary(key, window, chunks) -> pd.DataFrame:
+        records = pd.concat(list(chunks))
         return pd.DataFrame({"id": [key], "n": [len(records)], "s": [int(records["value"].sum())]})
 
     out = udf.process_window(df.repartition(5), "id", "window_start", "window_end", summary,
@@ -73,6 +74,26 @@ def test_process_window_sees_whole_windows(spark):
         sorted((r.id, r.n, r.s) for r in expected.collect())
 
 
+def test_process_window_streams_large_windows(spark):
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        rows = [(i, "hot", 1_700_000_000 + (i % 10), 1) for i in range(300)]
+        df = spark.createDataFrame(rows, "seq long, id string, ts long, value int").withColumn(
+            "window_start", F.timestamp_seconds(F.col("ts") - F.pmod("ts", F.lit(10)))).withColumn(
+            "window_end", F.col("window_start") + F.expr("INTERVAL 10 SECONDS"))
+
+        def count_chunks(key, window, chunks) -> pd.DataFrame:
+            sizes = [len(c) for c in chunks]
+            return pd.DataFrame({"id": [key], "n": [sum(sizes)], "pieces": [len(sizes)]})
+
+        out = udf.process_window(df, "id", "window_start", "window_end", count_chunks,
+                                 "id string, n long, pieces long", partitions=1).collect()
+        seen = [(r.n, r.pieces) for r in out]
+        assert seen[0][0] == 300 and seen[0][1] > 1
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
 def test_counted_observes_rows(spark):
     df, observation = udf.counted(spark.range(123), "myCounter")
     df.write.format("noop").mode("overwrite").save()

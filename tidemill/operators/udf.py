@@ -7,6 +7,7 @@ fallback for logic that only exists as Python. All of them hand Python whole Arr
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -101,35 +102,35 @@ def keyed_reduce(df: DataFrame, key: str, order: str, value: str,
 
 
 def process_window(df: DataFrame, key: str, window_start: str, window_end: str,
-                   fn: Callable[[object, tuple, pd.DataFrame], pd.DataFrame],
+                   fn: Callable[[object, tuple, Iterator[pd.DataFrame]], pd.DataFrame],
                    schema: T.StructType | str, partitions: int | None = None) -> DataFrame:
-    """Call ``fn(key, (start, end), records)`` once per key and window; it may emit any rows.
+    """Call ``fn(key, (start, end), chunks)`` once per key and window; it may emit any rows.
 
-    Rows are hash-partitioned by (key, window) and sorted, then each task walks its Arrow
-    batches, cutting them into groups with pandas and carrying the group still open at a
-    batch boundary into the next batch. Only one group is held whole at a time, and a group
-    is bounded by the window's time span, not by the table size.
+    ``chunks`` iterates over the window's records in pandas pieces, so a window of any size is
+    streamed through the function rather than held in memory (``pd.concat(list(chunks))``
+    gives the whole window when it is known to be small). Rows are hash-partitioned by
+    (key, window) and sorted; each task cuts its Arrow batches into runs of one window and
+    hands consecutive runs of the same window to one call.
     """
     group_cols = [key, window_start, window_end]
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        carry = None
+    def pieces(batches: Iterator[pd.DataFrame]):
         for batch in batches:
-            if carry is not None:
-                batch = pd.concat([carry, batch], ignore_index=True)
             if batch.empty:
                 continue
-            last = batch.iloc[-1]
-            tail = ((batch[key] == last[key]) & (batch[window_start] == last[window_start]))
-            carry = batch[tail]
-            done = batch[~tail]
-            outs = [fn(k, (ws, we), g) for (k, ws, we), g in
-                    done.groupby(group_cols, sort=False, dropna=False)]
-            if outs:
-                yield pd.concat(outs, ignore_index=True)
-        if carry is not None and not carry.empty:
-            first = carry.iloc[0]
-            yield fn(first[key], (first[window_start], first[window_end]), carry)
+            cut = (batch[key].ne(batch[key].shift()) |
+                   batch[window_start].ne(batch[window_start].shift())).cumsum()
+            for _, piece in batch.groupby(cut, sort=False):
+                yield piece
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for (k, ws, we), group in itertools.groupby(
+                pieces(batches), key=lambda p: tuple(p.iloc[0][c] for c in group_cols)):
+            out = fn(k, (ws, we), group)
+            for _ in group:  # a function that stopped early still moves past its window
+                pass
+            if out is not None and len(out):
+                yield out
 
     parts = int(partitions or df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     arranged = (df.repartition(parts, key, window_start)

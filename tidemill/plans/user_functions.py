@@ -79,13 +79,20 @@ def keyed_reduce(spark: SparkSession, tables_dir: str) -> DataFrame:
     return udf.keyed_reduce(events, "id", "seq", "value", lambda a, b: a + b, T.LongType())
 
 
-def _window_summary(key, window, records: pd.DataFrame) -> pd.DataFrame:
-    ordered = records.sort_values("seq")
+def _window_summary(key, window, chunks) -> pd.DataFrame:
+    """A user function over a whole window, folding over its records piece by piece."""
+    records, first_seq, total, largest = 0, None, 0, None
+    for chunk in chunks:
+        records += len(chunk)
+        low = int(chunk["seq"].min())
+        first_seq = low if first_seq is None else min(first_seq, low)
+        total += int(chunk["value"].astype("int64").sum())
+        high = int(chunk["value"].max())
+        largest = high if largest is None else max(largest, high)
     return pd.DataFrame({
         "id": [key], "window_start": [window[0]], "window_end": [window[1]],
-        "records": [len(ordered)], "first_seq": [int(ordered["seq"].iloc[0])],
-        "value": [int(ordered["value"].astype("int64").sum())],
-        "max_value": [int(ordered["value"].max())]})
+        "records": [records], "first_seq": [first_seq], "value": [total],
+        "max_value": [largest]})
 
 
 def process_window(spark: SparkSession, tables_dir: str) -> DataFrame:
