@@ -10,12 +10,15 @@ from __future__ import annotations
 import itertools
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 PandasMap = Callable[[pd.DataFrame], pd.DataFrame]
+# Results of per-group calls are handed back to Spark in batches of about this many rows.
+OUTPUT_BATCH_ROWS = 10_000
 
 
 def map_records(df: DataFrame, fn: PandasMap, schema: T.StructType | str) -> DataFrame:
@@ -115,22 +118,35 @@ def process_window(df: DataFrame, key: str, window_start: str, window_end: str,
     group_cols = [key, window_start, window_end]
 
     def pieces(batches: Iterator[pd.DataFrame]):
+        """(window, rows) runs of consecutive rows of one window, cut with numpy."""
         for batch in batches:
-            if batch.empty:
+            n = len(batch)
+            if n == 0:
                 continue
-            cut = (batch[key].ne(batch[key].shift()) |
-                   batch[window_start].ne(batch[window_start].shift())).cumsum()
-            for _, piece in batch.groupby(cut, sort=False):
-                yield piece
+            keys, starts_at, ends_at = (batch[c].to_numpy() for c in group_cols)
+            change = np.ones(n, dtype=bool)
+            change[1:] = (keys[1:] != keys[:-1]) | (starts_at[1:] != starts_at[:-1])
+            firsts = np.flatnonzero(change)
+            lasts = np.append(firsts[1:], n)
+            for a, b in zip(firsts.tolist(), lasts.tolist()):
+                yield (keys[a], starts_at[a], ends_at[a]), batch.iloc[a:b]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for (k, ws, we), group in itertools.groupby(
-                pieces(batches), key=lambda p: tuple(p.iloc[0][c] for c in group_cols)):
-            out = fn(k, (ws, we), group)
+        ready, rows_ready = [], 0
+        for (k, ws, we), runs in itertools.groupby(pieces(batches), key=lambda p: p[0]):
+            group = (rows for _, rows in runs)
+            out = fn(k, (pd.Timestamp(ws), pd.Timestamp(we)), group)
             for _ in group:  # a function that stopped early still moves past its window
                 pass
             if out is not None and len(out):
-                yield out
+                ready.append(out)
+                rows_ready += len(out)
+            if rows_ready >= OUTPUT_BATCH_ROWS:
+                # Many small results go back to Spark as one Arrow batch.
+                yield pd.concat(ready, ignore_index=True)
+                ready, rows_ready = [], 0
+        if ready:
+            yield pd.concat(ready, ignore_index=True)
 
     parts = int(partitions or df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     arranged = (df.repartition(parts, key, window_start)
