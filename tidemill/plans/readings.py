@@ -203,6 +203,7 @@ def window_fire_points(spark: SparkSession, tables_dir: str, size_s: int = 10,
 def running_sum(spark: SparkSession, tables_dir: str, **kwargs) -> DataFrame:
     """Per device in arrival order: running 64-bit sum, with the device's first ``ts``."""
     events = valid_events(spark, tables_dir).select(*EVENT_COLS)
+    kwargs.setdefault("bounds_from", arrival_bounds(spark, tables_dir))
     out = running_aggregate(events, ["id"], ["seq"],
                             [RunningAgg("_sum", "sum", "value"),
                              RunningAgg("_first_ts", "first", "ts")], **kwargs)
@@ -213,6 +214,7 @@ def running_sum(spark: SparkSession, tables_dir: str, **kwargs) -> DataFrame:
 def running_first(spark: SparkSession, tables_dir: str, **kwargs) -> DataFrame:
     """Keep-first reduce: every line re-emits its device's first line (not deduplication)."""
     events = valid_events(spark, tables_dir).select(*EVENT_COLS)
+    kwargs.setdefault("bounds_from", arrival_bounds(spark, tables_dir))
     out = running_aggregate(events, ["id"], ["seq"],
                             [RunningAgg("_first_ts", "first", "ts"),
                              RunningAgg("_first_value", "first", "value")], **kwargs)
