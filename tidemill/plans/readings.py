@@ -121,6 +121,27 @@ def late_rows_per_feed(spark: SparkSession, tables_dir: str, delay_s: float = 2.
     return per_feed.withColumn("late_share", F.col("late") / F.col("lines"))
 
 
+def window_sum_corrections(spark: SparkSession, tables_dir: str, size_s: int = 10,
+                           delay_s: float = 2.0) -> DataFrame:
+    """Windows whose sum the late-line rule changed: the emitted sum next to the full sum.
+
+    One row per device window with at least one late line: ``kept_value`` is what the window
+    job emits (null when every line was late), ``full_value`` the sum with the late lines,
+    ``late_lines`` / ``late_value`` what was dropped.
+    """
+    marked = late_marked(valid_events(spark, tables_dir), delay_s, size_s,
+                         bounds_from=arrival_bounds(spark, tables_dir))
+    value = F.col("value").cast("long")
+    per_window = marked.groupBy("id", "_wstart").agg(
+        F.sum(F.when(~F.col("late"), value)).alias("kept_value"),
+        F.sum(value).alias("full_value"),
+        F.count(F.when(F.col("late"), 1)).alias("late_lines"),
+        F.sum(F.when(F.col("late"), value)).alias("late_value"))
+    return per_window.filter(F.col("late_lines") > 0).select(
+        "id", F.timestamp_seconds("_wstart").alias("window_start"),
+        "kept_value", "full_value", "late_lines", "late_value")
+
+
 def lateness_histogram(spark: SparkSession, tables_dir: str, max_delay_s: int = 10,
                        size_s: int = 10) -> DataFrame:
     """Late lines for every tolerated delay 0..max_delay_s, from one pass over the data.

@@ -172,3 +172,11 @@ sums AS ({_SUMS.format(src="kept")})
 SELECT 'sum result=> EventBean{{id=''' || id || ''', ts=' || ts || ', value=' || value || '}}'
        AS line
 FROM sums"""
+
+WINDOW_SUM_CORRECTIONS_SQL = f"""WITH {VALID_EVENTS_CTE}
+SELECT id, make_timestamp(wstart * 1000000) AS window_start,
+       CAST(sum(value) FILTER (WHERE NOT late) AS BIGINT) AS kept_value,
+       CAST(sum(value) AS BIGINT) AS full_value,
+       count(*) FILTER (WHERE late) AS late_lines,
+       CAST(sum(value) FILTER (WHERE late) AS BIGINT) AS late_value
+FROM marked GROUP BY id, wstart HAVING count(*) FILTER (WHERE late) > 0"""
