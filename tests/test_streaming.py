@@ -105,7 +105,8 @@ def test_keep_first_stream_counts_every_record_once(spark):
     spark.createDataFrame(rows[:8], schema).coalesce(1).write.parquet(f"{base}/src", mode="append")
 
     def run():
-        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", "1").parquet(f"{base}/src")
+        stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", "1")
+                  .parquet(f"{base}/src"))
         jobs.counted_keep_first(spark, stream, f"{base}/out", f"{base}/counters", f"{base}/ck")
 
     run()
@@ -124,7 +125,8 @@ def test_running_count_state_continues_across_batches(spark):
     schema = "seq long, word string"
     for chunk in ([(0, "a"), (1, "b"), (2, "a")], [(3, "a"), (4, "b")]):
         spark.createDataFrame(chunk, schema).coalesce(1).write.parquet(f"{base}/src", mode="append")
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", "1").parquet(f"{base}/src")
+    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", "1")
+              .parquet(f"{base}/src"))
     counted = running_count_stream(stream, "word", ["seq"])
     jobs.run(counted.writeStream.format("parquet").option("path", f"{base}/out")
              .option("checkpointLocation", f"{base}/ck"))

@@ -20,7 +20,8 @@ READINGS_TOPIC = "plant.readings"
 CHAT_TOPIC = "chat.lines"
 
 
-def kafka_subscribe(spark: SparkSession, tables_dir: str, topics: str = READINGS_TOPIC) -> DataFrame:
+def kafka_subscribe(spark: SparkSession, tables_dir: str,
+                    topics: str = READINGS_TOPIC) -> DataFrame:
     return ml.subscribe(message_log(spark, tables_dir), topics)
 
 

@@ -33,7 +33,9 @@ GROUP BY id, wstart"""
 DOCUMENTS_WORD_COUNT_SQL = """
 WITH lines AS (
   SELECT doc_id, i - 1 AS line_no, parts[i] AS line
-  FROM (SELECT doc_id, CASE WHEN text = '' THEN [''] ELSE string_split(rtrim(text, chr(10)), chr(10)) END AS parts
+  FROM (SELECT doc_id,
+               CASE WHEN text = '' THEN ['']
+                    ELSE string_split(rtrim(text, chr(10)), chr(10)) END AS parts
         FROM documents), range(1, len(parts) + 1) r(i)
 ),
 split_lines AS (

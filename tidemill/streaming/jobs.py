@@ -101,7 +101,8 @@ def running_word_count(spark: SparkSession, source: str, out: str, checkpoint: s
             totals = tokens.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
             if base is not None:
                 before = tables.read_version(spark, state, base)
-                counted = (counted.join(before.withColumnRenamed("count", "_before"), "word", "left")
+                earlier = before.withColumnRenamed("count", "_before")
+                counted = (counted.join(earlier, "word", "left")
                            .withColumn("n", F.col("n") + F.coalesce("_before", F.lit(0))))
                 totals = totals.unionByName(before)
             rows = counted.select("seq", "pos", "word", F.col("n").cast("long").alias("n"))
@@ -235,7 +236,8 @@ def archive_lines(spark: SparkSession, source: str, out: str, checkpoint: str,
                   max_files_per_trigger: int | None = None, **sink_options):
     """Archive received lines into hourly folders (by arrival) of named, rolling text files."""
     lines = read_stream(spark, source, LINE_SCHEMA, glob, max_files_per_trigger)
-    rows = lines.select(F.concat(F.lit("bucket="), hour_bucket(F.col("arrived_at"))).alias("bucket"),
+    bucket = F.concat(F.lit("bucket="), hour_bucket(F.col("arrived_at")))
+    rows = lines.select(bucket.alias("bucket"),
                         F.col("value").alias("line"))
     return run(named_text_stream(rows, out, checkpoint, **sink_options), until_done)
 
@@ -300,8 +302,8 @@ def archive_records(records: DataFrame, out: str, checkpoint: str, until_done: b
 
     ``records`` is a stream of ``seq, value`` (e.g. :func:`generated_records`). Each record
     becomes one text line in a ``bucket=<yyyy-MM-dd HH>`` folder named for the hour (session
-    time zone) it is written, in named, rolling part files. With ``until_done=False`` the job runs on a
-    ``processing_time`` trigger, which is also its checkpoint interval.
+    time zone) it is written, in named, rolling part files. With ``until_done=False`` the job
+    runs on a ``processing_time`` trigger, which is also its checkpoint interval.
     """
     rows = records.select(
         F.concat(F.lit("bucket="), hour_bucket(F.current_timestamp(), utc=False)).alias("bucket"),
