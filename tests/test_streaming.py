@@ -132,3 +132,32 @@ def test_running_count_state_continues_across_batches(spark):
              .option("checkpointLocation", f"{base}/ck"))
     got = sorted((r.seq, r.n) for r in spark.read.parquet(f"{base}/out").collect())
     assert got == [(0, 1), (1, 1), (2, 2), (3, 3), (4, 2)]
+
+
+def test_log_consumer_resumes_from_its_own_positions(spark):
+    import datetime as dt
+
+    from tidemill.sources.tables import MESSAGE_SCHEMA
+
+    base = tempfile.mkdtemp(prefix="run-")
+    t0 = dt.datetime(2026, 3, 2)
+
+    def stage(offsets, copies=()):
+        rows = [(None, f"m{o}".encode(), "t", 0, o, t0, 0) for o in list(offsets) + list(copies)]
+        spark.createDataFrame(rows, MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(
+            f"{base}/src")
+
+    def consume(position):
+        seed = spark.createDataFrame([("t", 0, position)],
+                                     "topic string, partition int, position long")
+        jobs.resume_log(spark, f"{base}/src", seed, "t", "g", f"{base}/out", f"{base}/commits",
+                        f"{base}/ck")
+
+    stage(range(0, 10))
+    consume(5)                    # the group's committed position
+    stage(range(10, 15), copies=(7, 12))  # a late copy of an old message, and a repeated one
+    consume(0)                    # a different seed must not matter after the first batch
+    offsets = sorted(r.offset for r in tables.read_batches(spark, f"{base}/out").collect())
+    assert offsets == list(range(5, 15))
+    commits = tables.read_batches(spark, f"{base}/commits").collect()
+    assert max(r.next_offset for r in commits) == 15
