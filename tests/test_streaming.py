@@ -161,3 +161,27 @@ def test_log_consumer_resumes_from_its_own_positions(spark):
     assert offsets == list(range(5, 15))
     commits = tables.read_batches(spark, f"{base}/commits").collect()
     assert max(r.next_offset for r in commits) == 15
+
+
+def test_process_window_stream_calls_each_closed_window_once(spark):
+    import pandas as pd
+
+    base = tempfile.mkdtemp(prefix="run-")
+    schema = "id string, window_start timestamp, records long, total long"
+
+    def summary(key, window, chunks) -> pd.DataFrame:
+        rows = pd.concat(list(chunks))
+        return pd.DataFrame({"id": [key], "window_start": [window[0]], "records": [len(rows)],
+                             "total": [int(rows["value"].sum())]})
+
+    _stage(spark, f"{base}/src", READINGS)
+    jobs.process_window_stream(spark, f"{base}/src", f"{base}/out", f"{base}/ck", summary,
+                               schema, max_files_per_trigger=1)
+    jobs.flush_pending_windows(spark, f"{base}/out", summary, schema)
+    got = sorted((r.id, r.window_start.replace(tzinfo=None).second + 60 * r.window_start.minute,
+                  r.records, r.total)
+                 for r in tables.read_batches(spark, f"{base}/out", schema).collect())
+    # Files arrive as micro-batches: a 7 (file 2) joins [0,10); "b,12" closes it at the end of
+    # file 2, so "a,9" and "a,8" (files 3 and 4) are late; [10,20) and [20,30) hold the rest.
+    assert got == [("a", 0, 3, 19), ("a", 10, 1, 8), ("a", 20, 1, 256), ("b", 0, 1, 4),
+                   ("b", 10, 1, 32), ("c", 40, 1, 1)]

@@ -54,7 +54,7 @@ def read_batches(spark: SparkSession, root: str, schema: str | None = None) -> D
     """All per-batch folders of ``root`` as one table (without the ``batch_id`` column)."""
     reader = spark.read
     if schema:
-        reader = reader.schema(schema + ", batch_id long")
+        reader = reader.schema(schema + ", batch_id string")
     return reader.parquet(root).drop("batch_id")
 
 

@@ -19,9 +19,10 @@ from pyspark.sql import types as T
 
 from tidemill.functions.render import event_line, pair_text
 from tidemill.functions.text import decode_utf8
-from tidemill.operators.events import event_time, parse_lenient
+from tidemill.operators.events import event_time, parse_lenient, with_tumbling_window
 from tidemill.operators.running import prefix_max_before
 from tidemill.operators.text import running_word_counts, tokenize
+from tidemill.operators.udf import process_window
 from tidemill.sinks import tables
 from tidemill.sinks.named_files import named_text_stream, write_named_text
 from tidemill.sinks.text_files import hour_bucket
@@ -494,3 +495,70 @@ def counter_total(spark: SparkSession, counters: str) -> DataFrame:
     """The named counters summed over every published micro-batch."""
     return tables.read_batches(spark, counters).groupBy("name").agg(
         F.sum("value").cast("long").alias("value"))
+
+
+def process_window_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
+                          fn, schema, size_s: int = 10, delay_s: int = 2,
+                          glob: str | None = None, until_done: bool = True,
+                          max_files_per_trigger: int | None = None):
+    """Call ``fn(key, (start, end), chunks)`` once per device window, when the window closes.
+
+    Valid reading lines wait in a versioned table beside the output (``<out>/_pending``)
+    until the watermark (largest event time seen, minus ``delay_s``, minus 1 ms) passes their
+    window's end; then the window's records go through
+    :func:`tidemill.operators.udf.process_window` and its rows are published in that
+    micro-batch's folder of ``out``. Lines for a window that closed in an earlier micro-batch
+    are late and dropped. :func:`flush_pending_windows` processes what is still open at the
+    end of input.
+    """
+    lines = read_stream(spark, source, LINE_SCHEMA, glob, max_files_per_trigger)
+    pending_root, max_root = f"{out}/_pending", f"{out}/_max"
+    delay_ms = delay_s * 1000
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        events, _ = parse_lenient(batch.select("seq", "value"))
+        events = with_tumbling_window(events.select("seq", "id", "ts", "value"), size_s)
+        events = events.persist()
+        try:
+            base = tables.latest_before(max_root, batch_id)
+            carried = (tables.read_version(spark, max_root, base).first()["max_ts"]
+                       if base is not None else None)
+            if carried is not None:
+                closed_before = _close_point(F.lit(carried).cast("long"), F.col("_wstart"),
+                                             size_s, delay_ms)
+                events = events.filter(~closed_before)
+            waiting = events.select("seq", "id", "ts", "value", "_wstart")
+            if base is not None:
+                waiting = waiting.unionByName(tables.read_version(spark, pending_root, base))
+            batch_max = events.agg(F.max(F.col("ts").cast("long"))).first()[0]
+            known = [x for x in (carried, batch_max) if x is not None]
+            new_max = max(known) if known else None
+            closing = (_close_point(F.lit(new_max).cast("long"), F.col("_wstart"), size_s,
+                                    delay_ms) if new_max is not None else F.lit(False))
+            ready = waiting.filter(closing).select(
+                "seq", "id", "ts", "value",
+                F.timestamp_seconds("_wstart").alias("window_start"),
+                F.timestamp_seconds(F.col("_wstart") + size_s).alias("window_end"))
+            tables.write_batch(process_window(ready, "id", "window_start", "window_end", fn,
+                                              schema), out, batch_id)
+            tables.write_version(waiting.filter(~closing), pending_root, batch_id)
+            tables.write_version(spark.createDataFrame([(new_max,)], "max_ts long"), max_root,
+                                 batch_id)
+        finally:
+            events.unpersist()
+
+    writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(each_batch)
+    return run(writer, until_done)
+
+
+def flush_pending_windows(spark: SparkSession, out: str, fn, schema, size_s: int = 10) -> None:
+    """At end of input, process every window the stream still holds open (once)."""
+    base = tables.latest_before(f"{out}/_max")
+    if base is None:
+        return
+    waiting = tables.read_version(spark, f"{out}/_pending", base).select(
+        "seq", "id", "ts", "value",
+        F.timestamp_seconds("_wstart").alias("window_start"),
+        F.timestamp_seconds(F.col("_wstart") + size_s).alias("window_end"))
+    tables.write_batch(process_window(waiting, "id", "window_start", "window_end", fn, schema),
+                       out, "end")
