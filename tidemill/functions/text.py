@@ -80,6 +80,16 @@ def ascii_int(field: Column) -> Column:
     return F.when(field.rlike(r"^[+-]?[0-9]+\z"), field.try_cast("int"))
 
 
+def int_div(value: Column, divisor: int) -> Column:
+    """Exact integer division truncating toward zero (the SQL ``div`` operator)."""
+    return F.call_function("div", value, F.lit(divisor))
+
+
+def index_text(index: Column) -> Column:
+    """A generated record's value: its index divided by 3 (truncating), in decimal."""
+    return int_div(index, 3).cast("string")
+
+
 def decode_utf8(raw: Column) -> Column:
     """Decode bytes as UTF-8, replacing each maximal ill-formed subsequence with U+FFFD.
 

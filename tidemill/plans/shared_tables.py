@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemill.functions.text import int_div
 from tidemill.operators.text import split_lines, tokenize, word_counts
 from tidemill.operators.watermarks import late_marked
 from tidemill.operators.windows import window_sums
@@ -23,7 +24,8 @@ def readings(events: DataFrame) -> DataFrame:
     """``seq, id, ts, value`` readings built from shared events (``ts`` as a UTC instant)."""
     eid = F.col("event_id")
     jitter = F.when(eid % 7 == 0, eid % 13).otherwise(F.lit(0))
-    ts = (F.expr(f"(unix_seconds(ts) - {READINGS_EPOCH_S}) div 600") + 20 - jitter).cast("int")
+    minutes10 = int_div(F.unix_seconds("ts") - F.lit(READINGS_EPOCH_S), 600)
+    ts = (minutes10 + 20 - jitter).cast("int")
     return events.select(
         eid.alias("seq"),
         F.col("event_type").alias("id"),

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tidemill.functions.text import decode_utf8
 from tidemill.operators.running import RunningAgg, running_aggregate
+from tidemill.sinks.paths import exists, filesystem
 
 MESSAGE_KEY = ["topic", "partition", "offset"]
 # Largest fetch per partition and request, as the consumer is configured (4 MiB).
@@ -110,12 +111,10 @@ def merge_new_messages(spark: SparkSession, source: DataFrame, target_path: str)
     rows inserted. The target is a Parquet table folder created on first use.
     """
     fresh = distinct_messages(source)
-    try:
+    fs, target = filesystem(target_path)
+    if exists(fs, target):
         existing = spark.read.parquet(target_path).select(*MESSAGE_KEY)
         fresh = fresh.join(existing, MESSAGE_KEY, "left_anti")
-    except Exception as err:  # no table yet: everything is new
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
     staged = fresh.persist()
     try:
         inserted = staged.count()

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemill.functions.render import event_line, pair_text
-from tidemill.functions.text import decode_utf8
+from tidemill.functions.text import decode_utf8, index_text
 from tidemill.operators.events import event_time, parse_lenient, with_tumbling_window
 from tidemill.operators.running import prefix_max_before
 from tidemill.operators.text import running_word_counts, tokenize
@@ -290,7 +290,7 @@ def generated_records(spark: SparkSession, rows_per_second: int,
     clock by one second; with a one-second processing-time trigger the rate is capped at
     ``rows_per_second``. A restarted query resumes after the last committed index.
     """
-    fn = fn or (lambda i: F.expr("value div 3").cast("string"))
+    fn = fn or index_text
     rate = (spark.readStream.format("rate-micro-batch")
             .option("rowsPerBatch", str(rows_per_second))
             .option("advanceMillisPerBatch", "1000").load())
@@ -407,12 +407,15 @@ def run_until_rows(writer, rows: int, processing_time: str = "1 second",
     ``rows`` and can later be restarted on its checkpoint to continue from there.
     """
     query = writer.trigger(processingTime=processing_time).start()
+    seen: dict[int, int] = {}
     try:
         while True:
             if query.exception() is not None:
                 raise query.exception()
-            done = sum(p["numInputRows"] for p in query.recentProgress)
-            if done >= rows:
+            # recentProgress keeps only the latest updates, so rows are kept per batch id.
+            for progress in query.recentProgress:
+                seen[progress["batchId"]] = progress["numInputRows"]
+            if sum(seen.values()) >= rows:
                 break
             time.sleep(poll_seconds)
     finally:
