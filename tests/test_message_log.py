@@ -56,3 +56,19 @@ def test_consumer_lag_counts_distinct_offsets(spark):
     lag = {r.partition: (r.committed, r.log_end, r.pending)
            for r in ml.consumer_lag(_log(spark), commits).collect()}
     assert lag == {0: (15, 20, 5), 1: (None, 20, 10)}
+
+
+def test_kafka_options_match_the_consumer_settings():
+    opts = ml.kafka_options("broker:9092", "a,b", "ingest-main")
+    assert opts["subscribe"] == "a,b"
+    assert opts["kafka.group.id"] == "ingest-main"
+    assert opts["kafka.max.partition.fetch.bytes"] == str(4 * 1024 * 1024)
+    assert opts["kafka.metadata.max.age.ms"] == "10000"
+    assert opts["startingOffsets"] == "earliest"
+
+
+def test_offsets_json_from_positions(spark):
+    positions = spark.createDataFrame([("a", 0, 5), ("a", 1, 7), ("b", 0, 0)],
+                                      "topic string, partition int, position long")
+    import json
+    assert json.loads(ml.offsets_json(positions)) == {"a": {"0": 5, "1": 7}, "b": {"0": 0}}
