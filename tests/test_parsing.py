@@ -31,6 +31,7 @@ CASES = [
     ("a,1,2\r", "bad value"),
     ("a;1;2", "missing field"),
     ("a,1,9999999999999", "bad value"),
+    ("a,\U0001D7CF,2", "bad ts"),  # a digit outside the Basic Multilingual Plane
 ]
 
 

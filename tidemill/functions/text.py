@@ -6,7 +6,6 @@ All of these stay JVM-side (inside whole-stage codegen): no Python runs per row.
 from __future__ import annotations
 
 import re
-import sys
 import unicodedata
 from functools import lru_cache
 
@@ -19,10 +18,12 @@ def decimal_digit_table() -> tuple[str, str]:
     """Every Unicode decimal digit (category Nd) and the ASCII digit it stands for.
 
     Built from the Unicode database rather than written out: a number field may use the
-    digits of any script, as the JDK's integer parser accepts them.
+    digits of any script, as the JDK's integer parser accepts them. That parser reads UTF-16
+    code units one at a time, so only digits of the Basic Multilingual Plane count; a digit
+    outside it arrives as two surrogates and makes the field invalid.
     """
     src, dst = [], []
-    for code in range(0x80, sys.maxunicode + 1):
+    for code in range(0x80, 0x10000):
         ch = chr(code)
         if unicodedata.category(ch) == "Nd":
             src.append(ch)
