@@ -79,7 +79,11 @@ def keyed_reduce(spark: SparkSession, tables_dir: str) -> DataFrame:
     return udf.keyed_reduce(events, "id", "seq", "value", lambda a, b: a + b, T.LongType())
 
 
-def _window_summary(key, window, chunks) -> pd.DataFrame:
+WINDOW_SUMMARY_SCHEMA = ("id string, window_start timestamp, window_end timestamp, records long, "
+                         "first_seq long, value long, max_value int")
+
+
+def window_summary(key, window, chunks) -> pd.DataFrame:
     """A user function over a whole window, folding over its records piece by piece."""
     records, first_seq, total, largest = 0, None, 0, None
     for chunk in chunks:
@@ -99,10 +103,8 @@ def process_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A Python function called with each device window and all of its records."""
     windowed = with_tumbling_window(valid_events(spark, tables_dir)).select(
         "id", "window_start", "window_end", "seq", "value")
-    return udf.process_window(
-        windowed, "id", "window_start", "window_end", _window_summary,
-        "id string, window_start timestamp, window_end timestamp, records long, "
-        "first_seq long, value long, max_value int")
+    return udf.process_window(windowed, "id", "window_start", "window_end", window_summary,
+                              WINDOW_SUMMARY_SCHEMA)
 
 
 def count_records(spark: SparkSession, tables_dir: str) -> DataFrame:
