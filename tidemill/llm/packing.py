@@ -156,9 +156,10 @@ def source_shares(docs: DataFrame) -> dict:
     return shares | {OTHER: max(0.0, 1 - sum(shares.values()))}
 
 
-def _pack(rows: DataFrame, read: Callable[[dict], tuple], shares: dict, level: int, length: int,
-          last: bool) -> DataFrame:
-    """Pack each partition of ``rows``; ``read`` makes what a queue takes from a row."""
+def _pack(rows: DataFrame, reader: Callable[[], Callable[[dict], tuple]], shares: dict,
+          level: int, length: int, last: bool) -> DataFrame:
+    """Pack each partition of ``rows``; ``reader``, called once in each task, gives a function
+    that makes what a queue takes from a row."""
     id_type = rows.schema["doc_id"].dataType
     schema = f"doc_id {id_type.simpleString()}, {PIECES}"
     arrow = pa.schema([("doc_id", to_arrow_type(id_type)), *ARROW_PIECES])
@@ -170,7 +171,7 @@ def _pack(rows: DataFrame, read: Callable[[dict], tuple], shares: dict, level: i
 
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = (level << 24) + TaskContext.get().partitionId()
-        packer, out = Packer(shares, task << 32, length, last), []
+        packer, read, out = Packer(shares, task << 32, length, last), reader(), []
         for got in batches:
             for row in got.to_pylist():
                 packer.add(*read(row))
@@ -209,12 +210,17 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, length: int = LENGTH,
     shares = source_shares(texts) if shares is None else shares
     end = end_id.to_bytes(4, "little")
 
-    def tokenized(row: dict) -> tuple:
-        ids = word_ids(definition).encode(row["text"]) + end
-        return row["doc_id"], row["source"], 0, len(ids) // 4, ids
+    def tokenized() -> Callable[[dict], tuple]:
+        encode = word_ids(definition).encode
 
-    def waiting(row: dict) -> tuple:
-        return row["doc_id"], row["source"], row["start"], row["doc_tokens"], row["ids"]
+        def read(row: dict) -> tuple:
+            ids = encode(row["text"]) + end
+            return row["doc_id"], row["source"], 0, len(ids) // 4, ids
+
+        return read
+
+    def waiting() -> Callable[[dict], tuple]:
+        return lambda row: tuple(row[c] for c in ("doc_id", "source", "start", "doc_tokens", "ids"))
 
     # Written once: both what is packed and what is dealt anew come from the same run.
     path = run_dir(spark, "packing")

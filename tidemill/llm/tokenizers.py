@@ -8,15 +8,15 @@ from __future__ import annotations
 
 import json
 import re
+from array import array
 from collections.abc import Callable
 from functools import lru_cache
 
-import numpy as np
 import tiktoken
 from tokenizers import Tokenizer
 
 # White space as tokenizers define it (the Unicode property); str.split() knows four more.
-SPACE = "\t-\r \x85\xa0  -     　"
+SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _MORE_SPACE = "\x1c\x1d\x1e\x1f"
 _WORD = re.compile(f"[^{SPACE}]+")
 # Pieces to remember in one worker: about 150 MB.
@@ -104,17 +104,32 @@ class WordIds:
         self.known = Remembered(self._word)
 
     def _word(self, word: str) -> bytes:
-        plain = _PLAIN.fullmatch(word)
-        if plain:
-            ids = [i for part in plain.groups() if part
-                   for i in self.merge(part.lower().encode() + WORD_END)]
-        else:
-            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        return np.array(ids, "<u4").tobytes()
+        if word.isalpha() and is_latin(word):
+            return array("I", self.merge(word.lower().encode() + WORD_END)).tobytes()
+        parts = _PLAIN.fullmatch(word)
+        if parts and parts[2]:
+            end = array("I", self.merge(parts[2].encode() + WORD_END)).tobytes()
+            return self.known[parts[1]] + end
+        return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
 
     def encode(self, text: str | None) -> bytes:
         """Ids of a text as little-endian unsigned 32-bit integers."""
-        return b"".join(map(self.known.__getitem__, words(text))) if text else b""
+        if not text:
+            return b""
+        if is_latin(text):
+            text = text.lower()  # fewer words to know; elsewhere this may depend on neighbours
+        return b"".join(map(self.known.__getitem__, words(text)))
+
+
+def is_latin(text: str) -> bool:
+    """Whether a text is within Latin-1, where case and composition are one to one."""
+    if text.isascii():
+        return True
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return False
+    return True
 
 
 @lru_cache(maxsize=2)
