@@ -113,7 +113,8 @@ def fit_url_model(labelled: DataFrame) -> PipelineModel:
     grams = labelled.select("label", url_ngrams(*host_and_path(F.col("url"))).alias("grams"))
     return Pipeline(stages=[
         HashingTF(inputCol="grams", outputCol="features", numFeatures=BUCKETS, binary=True),
-        LogisticRegression(maxIter=50, regParam=0.02, standardization=False),
+        LogisticRegression(maxIter=50, regParam=0.02, standardization=False,
+                           fitIntercept=False),
     ]).fit(grams)
 
 
@@ -135,5 +136,5 @@ def judge_urls(pages: DataFrame, model: PipelineModel, rules=None, threshold: fl
     rule = fitting_rule(F.col("host"), F.col("path"), rules)
     return (scored.withColumn("found", rule).select(
         "page_id", "host", "path", F.col("found.rule").alias("rule"),
-        F.coalesce("found.verdict", F.when(score >= threshold, "block").otherwise("allow"))
+        F.coalesce("found.verdict", F.when(score > threshold, "block").otherwise("allow"))
         .alias("verdict"), score.alias("score")))
