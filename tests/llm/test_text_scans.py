@@ -101,10 +101,14 @@ def test_overlapping_notices_leave_the_strongest():
     assert [d.label for d in found] == ["apache-2.0"]
 
 
+def plain_words(text):
+    return re.findall(r"[a-z0-9\x80-\U0010ffff]+", (text or "").lower())
+
+
 def plain_hits(words, items, length=10):
     covered, hit = set(), set()
     for item, text in items:
-        own = re.findall(r"[a-z0-9\x80-\U0010ffff]+", (text or "").lower())
+        own = plain_words(text)
         size = min(length, len(own))
         windows = {tuple(own[i:i + size]) for i in range(len(own) - size + 1)} if size else set()
         for i in range(len(words) - size + 1 if size else 0):
@@ -127,7 +131,7 @@ def test_benchmark_hits_equal_a_plain_search(spark, make_docs, block_bytes):
     rows = with_hits(docs, benchmark, block_bytes=block_bytes).collect()
     assert len(rows) == 43
     for r in rows:
-        words = (r.text or "").lower().replace("!", " ").split()
+        words = plain_words(r.text)
         assert r.hits.n_words == len(words)
         assert (sum(s.end - s.start for s in r.hits.spans), r.hits["items"]) == \
             plain_hits(words, items)
