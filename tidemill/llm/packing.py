@@ -35,6 +35,7 @@ MAX_SOURCES = 1000
 OTHER = "\0other"
 
 BATCH_ROWS = 10_000
+ROWS = 200
 
 NUMBERS = ("start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 PIECES = ", ".join(f"{n} long" for n in NUMBERS) + ", source string, ids binary"
@@ -173,7 +174,8 @@ def _pack(rows: DataFrame, reader: Callable[[], Callable[[dict], tuple]], shares
         task = (level << 24) + TaskContext.get().partitionId()
         packer, read, out = Packer(shares, task << 32, length, last), reader(), []
         for got in batches:
-            for row in got.to_pylist():
+            # A few rows at a time: as Python strings, texts take several times their size.
+            for row in (r for i in range(0, len(got), ROWS) for r in got.slice(i, ROWS).to_pylist()):
                 packer.add(*read(row))
                 if packer.waiting > WAITING:
                     for pieces in packer.drain(WAITING // 2):

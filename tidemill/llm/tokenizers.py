@@ -19,8 +19,8 @@ from tokenizers import Tokenizer
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _MORE_SPACE = "\x1c\x1d\x1e\x1f"
 _WORD = re.compile(f"[^{SPACE}]+")
-# Pieces to remember in one worker: about 150 MB.
-REMEMBERED = 600_000
+# Pieces to remember in one worker: about 50 MB.
+REMEMBERED = 200_000
 WORD_END = b"\xff"
 
 

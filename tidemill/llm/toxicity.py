@@ -65,7 +65,6 @@ def sigmoid(x: float) -> float:
 def train(examples: list[tuple[np.ndarray, int]], rates: Rates = Rates()) -> Weights:
     """FTRL-proximal over (features, label) examples, in the order given."""
     size = 1 << BITS
-    examples = [(x.astype(np.int64), y) for x, y in examples]
     seen = np.zeros(size, np.int32)
     for x, _ in examples:
         seen[x] += 1
