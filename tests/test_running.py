@@ -40,7 +40,7 @@ def _model(rows, include_current: bool):
 def test_matches_sequential_model(spark, seed, include_current, hot):
     rows = _rows(seed)
     df = spark.createDataFrame(rows, "seq long, k string, v int, t string")
-    tuning = dict(min_hot_rows=0, max_hot_keys=4, rows_per_block=60) if hot else {}
+    tuning = dict(min_hot_rows=0, max_hot_keys=1000, rows_per_block=60) if hot else {}
     out = running_aggregate(df, ["k"], ["seq"], AGGS, include_current=include_current, **tuning)
     got = {r.seq: (r.s, r.c, r.mx, r.mn, r.f, r.cc) for r in out.collect()}
     assert got == _model(rows, include_current)

@@ -163,6 +163,41 @@ def test_log_consumer_resumes_from_its_own_positions(spark):
     assert max(r.next_offset for r in commits) == 15
 
 
+def test_log_consumers_read_files_in_any_order_once(spark):
+    import datetime as dt
+
+    from tidemill.sources.tables import MESSAGE_SCHEMA
+
+    base = tempfile.mkdtemp(prefix="run-")
+
+    def stage(*offsets):
+        rows = [(None, f"m{o}".encode(), "t", 0, o, dt.datetime(2026, 3, 2), 0) for o in offsets]
+        spark.createDataFrame(rows, MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(
+            f"{base}/src")
+
+    def consume():
+        seed = spark.createDataFrame([("t", 0, 3)], "topic string, partition int, position long")
+        jobs.resume_log(spark, f"{base}/src", seed, "t", "g", f"{base}/out", f"{base}/commits",
+                        f"{base}/ck", max_files_per_trigger=1)
+        jobs.archive_messages(spark, f"{base}/src", f"{base}/text", f"{base}/ck-text",
+                              max_files_per_trigger=1)
+
+    stage(40_000, *range(10, 20, 2))
+    stage(*range(0, 10), 12, 12)
+    consume()
+    stage(*range(9, 20))
+    stage(40_000, 32_768, 32_767)
+    consume()
+    everything = [*range(0, 20), 32_767, 32_768, 40_000]
+    got = tables.read_batches(spark, f"{base}/out")
+    assert sorted(r.offset for r in got.collect()) == everything[3:]
+    lines = spark.read.option("recursiveFileLookup", "true").option(
+        "pathGlobFilter", "[!_.]*").text(f"{base}/text/topic=t")
+    assert sorted(int(r[0][1:]) for r in lines.collect()) == everything
+    commits = tables.read_batches(spark, f"{base}/commits").collect()
+    assert {r.next_offset for r in commits} == {40_001}
+
+
 def test_process_window_stream_calls_each_closed_window_once(spark):
     import pandas as pd
 

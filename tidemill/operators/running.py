@@ -73,8 +73,12 @@ def _window_expr(agg: RunningAgg, w) -> Column:
         return F.min(v).over(w)
     if agg.kind == "first":
         return F.first(v).over(w)
-    collected = F.collect_list(v).over(w)
-    return F.when(F.size(collected) > 0, F.array_join(collected, ""))
+    return _joined(F.collect_list(v).over(w))
+
+
+def _joined(values: Column) -> Column:
+    """All values as one string; null where there are none."""
+    return F.when(F.size(values) > 0, F.array_join(values, ""))
 
 
 def _block_partial(agg: RunningAgg, order: list[str]) -> Column:
@@ -89,9 +93,10 @@ def _block_partial(agg: RunningAgg, order: list[str]) -> Column:
         return F.min(v)
     ordered = F.struct(*[F.col(c) for c in order])
     if agg.kind == "first":
-        return F.min_by(v, ordered)
-    pairs = F.array_sort(F.collect_list(F.struct(ordered.alias("o"), v.alias("v"))))
-    return F.array_join(F.transform(pairs, lambda p: p["v"]), "")
+        return F.min_by(F.struct(v.alias("v")), ordered)  # the first value may be null
+    pairs = F.array_sort(F.collect_list(F.when(
+        v.isNotNull(), F.struct(ordered.alias("o"), v.alias("v")))))
+    return _joined(F.transform(pairs, lambda p: p["v"]))
 
 
 def _prefix_over_blocks(agg: RunningAgg, part: str, w) -> Column:
@@ -104,7 +109,7 @@ def _prefix_over_blocks(agg: RunningAgg, part: str, w) -> Column:
         return F.min(p).over(w)
     if agg.kind == "first":
         return F.first(p).over(w)
-    return F.array_join(F.collect_list(p).over(w), "")
+    return _joined(F.collect_list(p).over(w))
 
 
 def _combine(agg: RunningAgg, before: Column, within: Column) -> Column:
@@ -118,7 +123,7 @@ def _combine(agg: RunningAgg, before: Column, within: Column) -> Column:
     if agg.kind == "min":
         return F.least(before, within)
     if agg.kind == "first":
-        return F.coalesce(before, within)
+        return F.when(before.isNull(), within).otherwise(before["v"])
     return F.when(before.isNull() & within.isNull(), F.lit(None)).otherwise(
         F.concat(F.coalesce(before, F.lit("")), F.coalesce(within, F.lit(""))))
 

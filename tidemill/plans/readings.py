@@ -64,7 +64,7 @@ def tumbling_window(spark: SparkSession, tables_dir: str, size_s: int = 10) -> D
 
 def tumbling_sum(spark: SparkSession, tables_dir: str, size_s: int = 10) -> DataFrame:
     """Window sums with nothing dropped as late."""
-    return window_sums(valid_events(spark, tables_dir), size_s)
+    return window_sums(valid_events(spark, tables_dir), size_s, unique_order=True)
 
 
 def watermark_bounded(spark: SparkSession, tables_dir: str, delay_s: float = 2.0) -> DataFrame:
@@ -163,7 +163,7 @@ def lateness_histogram(spark: SparkSession, tables_dir: str, max_delay_s: int =
 def _sums_after_drop(events: DataFrame, mode: str, delay_s: float = 2.0,
                      size_s: int = 10, bounds_from: DataFrame | None = None) -> DataFrame:
     marked = late_marked(events, delay_s, size_s, mode=mode, bounds_from=bounds_from)
-    return window_sums(marked.filter(~F.col("late")), size_s)
+    return window_sums(marked.filter(~F.col("late")), size_s, unique_order=True)
 
 
 def tumbling_sum_no_delay(spark: SparkSession, tables_dir: str) -> DataFrame:

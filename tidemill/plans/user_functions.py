@@ -22,7 +22,12 @@ FIELDS_SCHEMA = "seq long, id string, ts_text string, value_text string, fields
 
 def _line_fields(batch: pd.DataFrame) -> pd.DataFrame:
     """A user parser: split ``id,ts,value`` with trailing empty fields dropped."""
-    parts = batch["value"].map(lambda s: s.rstrip(",").split(",") if s else [""])
+    def fields(line):
+        kept = line.rstrip(",") if line else line
+        return [] if line and not kept else (kept or "").split(",")
+
+    parts = batch["value"].map(fields)
+
     def field(i):
         return parts.map(lambda p: p[i] if len(p) > i else None)
     return pd.DataFrame({"seq": batch["seq"], "id": field(0), "ts_text": field(1),

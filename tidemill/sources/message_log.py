@@ -47,6 +47,49 @@ def decode_values(messages: DataFrame) -> DataFrame:
     return messages.select(*MESSAGE_KEY, decode_utf8(F.col("value")).alias("value"))
 
 
+READ_SCHEMA = "topic string, partition int, block long, seen binary, next_offset long"
+
+
+def nothing_read(positions: DataFrame) -> DataFrame:
+    """The read state of a consumer that starts at ``topic, partition, position``.
+
+    A read state has a bitmap of the offsets read for every block of 32,768 offsets, so that
+    messages may arrive in any order. Rows without a block hold the starting positions.
+    """
+    return positions.select("topic", "partition", F.lit(None).cast("long").alias("block"),
+                            F.lit(None).cast("binary").alias("seen"),
+                            F.col("position").cast("long").alias("next_offset"))
+
+
+def unread(messages: DataFrame, read: DataFrame) -> DataFrame:
+    """Messages at or after the starting positions and not yet in the read state, once each."""
+    starts = read.filter("block is null").select("topic", "partition",
+                                                 F.col("next_offset").alias("_start"))
+    seen = read.filter("block is not null").select("topic", "partition",
+                                                   F.col("block").alias("_block"), "seen")
+    byte = F.substring("seen", F.floor(F.col("_bit") / 8).cast("int") + 1, F.lit(1))
+    known = F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), (F.col("_bit") % 8).cast("int")) == 1
+    return (messages.join(starts, ["topic", "partition"], "left")
+            .filter(F.col("_start").isNull() | (F.col("offset") >= F.col("_start")))
+            .withColumns({"_block": F.bitmap_bucket_number("offset"),
+                          "_bit": F.bitmap_bit_position("offset")})
+            .join(seen, ["topic", "partition", "_block"], "left")
+            .filter(F.col("seen").isNull() | ~known)
+            .select(*messages.columns).dropDuplicates(MESSAGE_KEY))
+
+
+def mark_read(read: DataFrame, messages: DataFrame) -> DataFrame:
+    """The read state after ``messages``."""
+    block = F.bitmap_bucket_number("offset").alias("block")
+    new = messages.groupBy("topic", "partition", block).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("offset")).alias("seen"),
+        (F.max("offset") + 1).alias("next_offset"))
+    blocks = read.filter("block is not null").unionByName(new)
+    return read.filter("block is null").unionByName(
+        blocks.groupBy("topic", "partition", "block").agg(
+            F.bitmap_or_agg("seen").alias("seen"), F.max("next_offset").alias("next_offset")))
+
+
 def positions_in_force(commits: DataFrame, group: str | None = None) -> DataFrame:
     """Committed position per (group, topic, partition): the latest commit wins.
 
@@ -150,7 +193,7 @@ def kafka_options(bootstrap_servers: str, topics: str, group: str,
         "kafka.max.partition.fetch.bytes": str(MAX_PARTITION_FETCH_BYTES),
         "kafka.metadata.max.age.ms": str(PARTITION_DISCOVERY_MS),
         "startingOffsets": starting_offsets,
-        "failOnDataLoss": "false",
+        "failOnDataLoss": "true",
     }
 
 

@@ -198,32 +198,32 @@ def resume_log(spark: SparkSession, source: str, positions: DataFrame, topics: s
                until_done: bool = True, max_files_per_trigger: int | None = None):
     """Consume archived log files from the group's positions, decode values, commit positions.
 
-    Like a consumer group, the job keeps one position per (topic, partition): the next
-    offset to read. ``positions`` (``topic, partition, position``) seeds them; afterwards
-    they live in a versioned table beside the output (``<out>/_positions``), tied to the
-    micro-batches of the checkpoint, so a restart resumes from the job's own positions.
-    Messages below a position, including a later copy of one already read, are skipped;
-    copies within a micro-batch are read once. After each micro-batch the new positions of
-    the partitions it read are appended to the ``commits`` history with the commit time.
+    ``positions`` (``topic, partition, position``) says where the group starts. Which offsets
+    the job has read since is kept in a versioned table beside the output (``<out>/_read``),
+    tied to the micro-batches of the checkpoint, so a restart resumes from the job's own state
+    and files may arrive in any order: every message from the start on is read exactly once.
+    After each micro-batch the positions of the partitions it read, which never move back, are
+    appended to the ``commits`` history with the commit time.
     """
     log = read_stream(spark, source, MESSAGE_SCHEMA, glob, max_files_per_trigger)
     subscribed = log.filter(F.col("topic").isin(ml.topic_names(topics)))
-    state = f"{out}/_positions"
-    seed = positions.select("topic", "partition", F.col("position").cast("long"))
+    state = f"{out}/_read"
+    seed = ml.nothing_read(positions)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         base = tables.latest_before(state, batch_id)
         current = tables.read_version(spark, state, base) if base is not None else seed
-        fresh = ml.resume(batch, current).dropDuplicates(ml.MESSAGE_KEY).persist()
+        fresh = ml.unread(batch, current).persist()
         try:
             tables.write_batch(ml.decode_values(fresh), out, batch_id)
-            advanced = ml.next_commits(fresh, group)
+            read = ml.mark_read(current, fresh)
+            reached = read.groupBy("topic", "partition").agg(
+                F.max("next_offset").alias("next_offset"))
+            advanced = ml.next_commits(fresh, group).drop("next_offset").join(
+                reached, ["topic", "partition"])
             tables.write_batch(advanced.withColumn("committed_at", F.current_timestamp()),
                                commits, batch_id)
-            moved = current.unionByName(advanced.select(
-                "topic", "partition", F.col("next_offset").alias("position")))
-            tables.write_version(moved.groupBy("topic", "partition").agg(
-                F.max("position").alias("position")), state, batch_id)
+            tables.write_version(read, state, batch_id)
         finally:
             fresh.unpersist()
 
@@ -250,31 +250,27 @@ def archive_messages(spark: SparkSession, source: str, out: str, checkpoint: str
     """Archive decoded message values into ``topic=<t>/hour=<yyyy-MM-dd HH>`` text folders.
 
     Every partition is read from its earliest archived offset. As in :func:`resume_log`, the
-    job keeps one read position per (topic, partition) (``<out>/_positions``) instead of a set
-    of every message seen, so a later copy of a message already archived is skipped. Each
+    job keeps which offsets it has read (``<out>/_read``), so files may arrive in any order and
+    a later copy of a message already archived is skipped. Each
     micro-batch's files are published once (see :mod:`tidemill.sinks.named_files`).
     """
     log = read_stream(spark, source, MESSAGE_SCHEMA, glob, max_files_per_trigger)
     if topics:
         log = log.filter(F.col("topic").isin(ml.topic_names(topics)))
-    state = f"{out}/_positions"
-    empty = spark.createDataFrame([], "topic string, partition int, position long")
+    state = f"{out}/_read"
+    empty = spark.createDataFrame([], ml.READ_SCHEMA)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         base = tables.latest_before(state, batch_id)
         current = tables.read_version(spark, state, base) if base is not None else empty
-        fresh = ml.resume(batch, current).dropDuplicates(ml.MESSAGE_KEY).persist()
+        fresh = ml.unread(batch, current).persist()
         try:
             rows = fresh.select(
                 F.concat(F.lit("topic="), F.col("topic"), F.lit("/hour="),
                          hour_bucket(F.col("timestamp"))).alias("bucket"),
                 decode_utf8(F.col("value")).alias("line")).filter(F.col("line").isNotNull())
             write_named_text(rows, out, batch_id=batch_id, **sink_options)
-            advanced = fresh.groupBy("topic", "partition").agg(
-                (F.max("offset") + 1).alias("position"))
-            moved = current.unionByName(advanced).groupBy("topic", "partition").agg(
-                F.max("position").alias("position"))
-            tables.write_version(moved, state, batch_id)
+            tables.write_version(ml.mark_read(current, fresh), state, batch_id)
         finally:
             fresh.unpersist()
 
@@ -521,7 +517,7 @@ def process_window_stream(spark: SparkSession, source: str, out: str, checkpoint
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         events, _ = parse_lenient(batch.select("seq", "value"))
         events = with_tumbling_window(events.select("seq", "id", "ts", "value"), size_s)
-        events = events.persist()
+        events = cached = events.persist()
         try:
             base = tables.latest_before(max_root, batch_id)
             carried = (tables.read_version(spark, max_root, base).first()["max_ts"]
@@ -548,7 +544,7 @@ def process_window_stream(spark: SparkSession, source: str, out: str, checkpoint
             tables.write_version(spark.createDataFrame([(new_max,)], "max_ts long"), max_root,
                                  batch_id)
         finally:
-            events.unpersist()
+            cached.unpersist()
 
     writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(each_batch)
     return run(writer, until_done)
