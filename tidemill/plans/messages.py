@@ -46,6 +46,17 @@ def kafka_consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ml.consumer_lag(message_log(spark, tables_dir), committed_offsets(spark, tables_dir))
 
 
+def consumer_lag_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages still pending at every commit of every group, to chart lag over time."""
+    return ml.pending_at_commits(message_log(spark, tables_dir),
+                                 committed_offsets(spark, tables_dir))
+
+
+def message_log_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Offset ranges missing from the archived log, with the times around each."""
+    return ml.missing_offsets(message_log(spark, tables_dir))
+
+
 def kafka_value_print_job(spark: SparkSession, tables_dir: str, topics: str = READINGS_TOPIC,
                           group: str = DEFAULT_GROUP) -> DataFrame:
     """Values of subscribed topics from the group's positions, decoded as text."""

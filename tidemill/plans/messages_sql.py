@@ -68,3 +68,27 @@ pos AS (
 SELECT l.topic, l."partition", l."offset", l.value
 FROM log l LEFT JOIN pos p ON l.topic = p.topic AND l."partition" = p."partition"
 WHERE p.position IS NULL OR l."offset" >= p.position"""
+
+CONSUMER_LAG_HISTORY_SQL = f"""WITH {DISTINCT_CTE}
+SELECT c.group_id, c.topic, c."partition", c.committed_at, c.next_offset,
+       (SELECT count(*) FROM msgs m WHERE m.topic = c.topic AND m."partition" = c."partition"
+          AND m."offset" >= c.next_offset AND m."timestamp" <= c.committed_at) AS pending
+FROM (SELECT DISTINCT * FROM committed_offsets) c"""
+
+MESSAGE_LOG_GAPS_SQL = f"""WITH {DISTINCT_CTE},
+pairs AS (
+  SELECT topic, "partition", "timestamp" AS time_before, "offset",
+         lead("offset") OVER later AS next_offset, lead("timestamp") OVER later AS time_after
+  FROM msgs WINDOW later AS (PARTITION BY topic, "partition" ORDER BY "offset")
+)
+SELECT topic, "partition", "offset" + 1 AS first_missing, next_offset - 1 AS last_missing,
+       next_offset - "offset" - 1 AS missing, time_before, time_after
+FROM pairs WHERE next_offset > "offset" + 1"""
+
+AUDIT_CURRENT_STATE_SQL = f"""WITH {DISTINCT_CTE},
+newest AS (
+  SELECT *, row_number() OVER (PARTITION BY "partition", key ORDER BY "offset" DESC) AS age
+  FROM msgs WHERE topic = 'ops.audit' AND key IS NOT NULL
+)
+SELECT "partition", "offset", decode(key) AS key, "timestamp", decode(value) AS value
+FROM newest WHERE age = 1 AND value IS NOT NULL"""

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.functions.render import event_line
+from tidemill.operators.devices import activity_sessions
 from tidemill.operators.events import (event_time, parse_lenient, parse_strict,
                                        with_tumbling_window)
 from tidemill.operators.running import RunningAgg, running_aggregate
@@ -262,3 +263,8 @@ def approx_window_sum_quantiles(spark: SparkSession, tables_dir: str) -> DataFra
     """Per device: exact window count and approximate median / 95th percentile of sums."""
     sums = tumbling_sum(spark, tables_dir)
     return quantiles(sums, ["id"], "value", [0.5, 0.95], ["p50", "p95"])
+
+
+def device_activity_sessions(spark: SparkSession, tables_dir: str, gap_s: int = 60) -> DataFrame:
+    """When each device was up, and how long it was silent in between."""
+    return activity_sessions(valid_events(spark, tables_dir), gap_s)

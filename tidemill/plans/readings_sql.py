@@ -180,3 +180,30 @@ SELECT id, make_timestamp(wstart * 1000000) AS window_start,
        count(*) FILTER (WHERE late) AS late_lines,
        CAST(sum(value) FILTER (WHERE late) AS BIGINT) AS late_value
 FROM marked GROUP BY id, wstart HAVING count(*) FILTER (WHERE late) > 0"""
+
+DEVICE_ACTIVITY_SESSIONS_SQL = f"""WITH {VALID_EVENTS_CTE},
+steps AS (
+  SELECT id, CAST(ts AS BIGINT) AS t, value,
+         CAST(ts AS BIGINT) - lag(CAST(ts AS BIGINT)) OVER (PARTITION BY id ORDER BY ts, seq) AS silence,
+         seq
+  FROM valid
+),
+numbered AS (
+  SELECT *, sum(CASE WHEN silence <= 60 THEN 0 ELSE 1 END)
+              OVER (PARTITION BY id ORDER BY t, seq ROWS UNBOUNDED PRECEDING) AS session
+  FROM steps
+)
+SELECT id, to_timestamp(min(t)) AS session_start, to_timestamp(max(t)) AS session_end,
+       count(*) AS lines, CAST(sum(value) AS BIGINT) AS value,
+       max(CASE WHEN silence > 60 THEN silence END) AS silence_s
+FROM numbered GROUP BY id, session"""
+
+DEVICE_ALARM_LOG_SQL = f"""WITH {VALID_EVENTS_CTE},
+signals AS (
+  SELECT seq, id, ts, value, value >= 1000 AS alarm FROM valid WHERE value >= 1000 OR value < 500
+),
+steps AS (
+  SELECT *, lag(alarm, 1, false) OVER (PARTITION BY id ORDER BY seq) AS before FROM signals
+)
+SELECT seq, id, ts, value, CASE WHEN alarm THEN 'raised' ELSE 'cleared' END AS state
+FROM steps WHERE alarm <> before"""

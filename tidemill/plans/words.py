@@ -39,3 +39,8 @@ def approx_distinct_words_hourly(spark: SparkSession, tables_dir: str) -> DataFr
 
 def approx_heavy_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     return heavy_hitters(ops.tokenize(text_lines(spark, tables_dir)))
+
+
+def trending_words(spark: SparkSession, tables_dir: str, top: int = 20) -> DataFrame:
+    """Words whose share of all words rose most from one hour of arrival to the next."""
+    return ops.trending_words(hourly_tokens(spark, tables_dir), top)

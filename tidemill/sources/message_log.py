@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemill.functions.text import decode_utf8
@@ -147,6 +147,84 @@ def consumer_lag(log: DataFrame, commits: DataFrame) -> DataFrame:
                     F.coalesce("pending", F.lit(0)).cast("long").alias("pending")))
 
 
+def pending_at_commits(log: DataFrame, commits: DataFrame) -> DataFrame:
+    """For every distinct commit, how many messages were pending when it was made.
+
+    Pending are the offsets from the committed one on with a timestamp up to the commit's. The
+    offsets from a position on are split into ranges whose lengths are powers of two, at most
+    one per binary digit, so that commits share their ranges. Within a range, messages and
+    commits are ordered by time and a running count answers each commit. No message is paired
+    with every commit.
+    """
+    columns = ["group_id", "topic", "partition", "next_offset", "committed_at"]
+    asked = commits.select(*columns).distinct()
+    start = F.greatest("next_offset", F.lit(0).cast("long"))
+    # The range of level k that holds offset o has number o >> k; those after a position are the
+    # right neighbours of the left ones it is in. Level 0 also has the position itself.
+    levels = F.sequence(F.lit(0), F.lit(61))
+
+    def digit(offset, k):
+        return F.call_function("shiftright", offset, k) % 2
+
+    def after(k):
+        return F.struct(k.alias("level"),
+                        (F.call_function("shiftright", start, k) + 1).alias("range"))
+
+    own = F.array(F.struct(F.lit(0).alias("level"), start.alias("range")))
+    wanted = asked.select(*columns, F.inline(F.concat(own, F.transform(
+        F.filter(levels, lambda k: digit(start, k) == 0), after))))
+    reach = log.groupBy("topic", "partition").agg(F.max("offset").alias("_end"))
+    # Ranges past the end of the log hold nothing.
+    wanted = wanted.join(reach, ["topic", "partition"]).where(
+        F.expr("`range` <= shiftright(_end, level)")).drop("_end")
+
+    where = ["topic", "partition", "level", "range"]
+    messages = distinct_messages(log.select(*MESSAGE_KEY, "timestamp"))
+    spread = messages.select("topic", "partition", "timestamp", F.inline(F.transform(
+        levels, lambda k: F.struct(k.alias("level"), F.call_function(
+            "shiftright", F.col("offset"), k).alias("range")))))
+    inside = spread.join(wanted.select(*where).distinct(), where, "left_semi")
+    per_time = inside.groupBy(*where, F.unix_micros("timestamp").alias("_time")).agg(
+        F.count(F.lit(1)).alias("_n"))
+    times = wanted.select(*where, F.unix_micros("committed_at").alias("_time")).distinct()
+    counted = running_aggregate(
+        per_time.unionByName(times.withColumn("_n", F.lit(0).cast("long")))
+        .groupBy(*where, "_time").agg(F.sum("_n").alias("_n")),
+        where, ["_time"], [RunningAgg("_pending", "sum", "_n")])
+    answers = (wanted.withColumn("_time", F.unix_micros("committed_at"))
+               .join(counted.select(*where, "_time", "_pending"), [*where, "_time"])
+               .groupBy(*columns).agg(F.sum("_pending").alias("pending")))
+    return asked.join(answers, columns, "left").select(
+        "group_id", "topic", "partition", "committed_at", "next_offset",
+        F.coalesce("pending", F.lit(0)).cast("long").alias("pending"))
+
+
+def missing_offsets(log: DataFrame, block: int = 1 << 20) -> DataFrame:
+    """Runs of offsets that lie between a partition's first and last message but have none.
+
+    Neighbours are compared within blocks of offsets, then the ends of the blocks, so that a
+    large partition is shared by many tasks.
+    """
+    messages = distinct_messages(log.select(*MESSAGE_KEY, "timestamp")).withColumn(
+        "block", F.floor(F.col("offset") / block))
+
+    def gaps(rows: DataFrame, within: list[str], last: str, last_time: str) -> DataFrame:
+        ordered = Window.partitionBy(*within).orderBy("offset")
+        return (rows.withColumns({"_last": F.lag(last).over(ordered),
+                                  "time_before": F.lag(last_time).over(ordered)})
+                .where(F.col("offset") > F.col("_last") + 1)
+                .select("topic", "partition", (F.col("_last") + 1).alias("first_missing"),
+                        (F.col("offset") - 1).alias("last_missing"),
+                        (F.col("offset") - F.col("_last") - 1).alias("missing"), "time_before",
+                        F.col("timestamp").alias("time_after")))
+
+    ends = messages.groupBy("topic", "partition", "block").agg(
+        F.min("offset").alias("offset"), F.min_by("timestamp", "offset").alias("timestamp"),
+        F.max("offset").alias("end"), F.max_by("timestamp", "offset").alias("end_time"))
+    return (gaps(messages, ["topic", "partition", "block"], "offset", "timestamp")
+            .unionByName(gaps(ends, ["topic", "partition"], "end", "end_time")))
+
+
 def merge_new_messages(spark: SparkSession, source: DataFrame, target_path: str) -> int:
     """Insert messages whose (topic, partition, offset) is not yet in the target table.
 
