@@ -220,3 +220,42 @@ def test_process_window_stream_calls_each_closed_window_once(spark):
     # file 2, so "a,9" and "a,8" (files 3 and 4) are late; [10,20) and [20,30) hold the rest.
     assert got == [("a", 0, 3, 19), ("a", 10, 1, 8), ("a", 20, 1, 256), ("b", 0, 1, 4),
                    ("b", 10, 1, 32), ("c", 40, 1, 1)]
+
+
+def test_flushed_windows_are_not_printed_again(spark):
+    base = tempfile.mkdtemp(prefix="run-")
+
+    def step():
+        # A job takes any streaming DataFrame with the columns it needs.
+        lines = jobs.read_stream(spark, f"{base}/src", LINE_SCHEMA, max_files_per_trigger=1)
+        jobs.lenient_window_sums_to_text(spark, lines, f"{base}/out", f"{base}/q", f"{base}/ck")
+        jobs.flush_open_windows(spark, f"{base}/out")
+
+    at = _stage(spark, f"{base}/src", [["a,3,1", "b,5,2"]])
+    step()
+    step()
+    _stage(spark, f"{base}/src", [["a,4,4", "a,11,8"], ["b,30,16", "a,5,1"], ["a,31,3"]], at)
+    step()
+    got = sorted(r.value for r in spark.read.schema("value string, batch_id string")
+                 .text(f"{base}/out").collect())
+    assert got == [f"sum result=> EventBean{{{x}}}" for x in (
+        "id='a', ts=11, value=8", "id='a', ts=3, value=1", "id='a', ts=31, value=3",
+        "id='b', ts=30, value=16", "id='b', ts=5, value=2")]
+
+
+def test_process_window_stream_flushes_once(spark):
+    import pandas as pd
+
+    base = tempfile.mkdtemp(prefix="run-")
+    schema = "id string, records long"
+
+    def summary(key, window, chunks) -> pd.DataFrame:
+        return pd.DataFrame({"id": [key], "records": [sum(map(len, chunks))]})
+
+    at = 0
+    for lines in [["a,3,1", "b,5,2"]], [["a,4,4", "a,30,8"]]:
+        at = _stage(spark, f"{base}/src", lines, at)
+        jobs.process_window_stream(spark, f"{base}/src", f"{base}/out", f"{base}/ck", summary, schema)
+        jobs.flush_pending_windows(spark, f"{base}/out", summary, schema)
+    got = tables.read_batches(spark, f"{base}/out", schema).collect()
+    assert sorted(map(tuple, got)) == [("a", 1), ("a", 1), ("b", 1)]

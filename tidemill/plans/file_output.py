@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tidemill.session import run_dir
 from tidemill.sinks import named_files, text_files
-from tidemill.sources.tables import event_lines, read_table
+from tidemill.sources.tables import event_lines, read_table, stream_source
 from tidemill.streaming import jobs
 
 
@@ -67,7 +67,7 @@ def events_hourly_file_sink(spark: SparkSession, tables_dir: str,
     """
     base = out or run_dir(spark, "event-hours")
     schema = read_table(spark, tables_dir, "events").schema
-    stream = jobs.read_stream(spark, tables_dir, schema, glob="events.parquet")
+    stream = jobs.read_stream(spark, stream_source(tables_dir, "events"), schema)
     # ``ts`` is stored without a zone and means UTC: its own wall clock is the bucket.
     rows = stream.select(
         F.col("event_id").cast("string").alias("line"),

@@ -11,8 +11,11 @@ from tidemill.operators.running import RunningAgg, running_aggregate
 from tidemill.operators.text import tokenize, word_counts
 from tidemill.operators.windows import window_sums
 from tidemill.session import run_dir
+from tidemill.sinks import tables
 from tidemill.sources import message_log as ml
-from tidemill.sources.tables import committed_offsets, message_log, shared_events
+from tidemill.sources.tables import (committed_offsets, message_log, shared_events,
+                                     stream_source)
+from tidemill.streaming import jobs
 
 DEFAULT_GROUP = "ingest-main"
 DEFAULT_TOPICS = "plant.readings,chat.lines"
@@ -31,15 +34,17 @@ def kafka_decode_value(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def kafka_resume_offsets(spark: SparkSession, tables_dir: str, group: str = DEFAULT_GROUP,
                          topics: str = DEFAULT_TOPICS) -> DataFrame:
-    subscribed = ml.subscribe(message_log(spark, tables_dir), topics)
+    log = message_log(spark, tables_dir).filter(F.col("topic").isin(ml.topic_names(topics)))
     positions = ml.positions_in_force(committed_offsets(spark, tables_dir), group)
-    return ml.resume(subscribed, positions)
+    return ml.distinct_messages(ml.resume(log, positions))
 
 
 def kafka_commit_offsets(spark: SparkSession, tables_dir: str, group: str = DEFAULT_GROUP,
-                         topics: str = DEFAULT_TOPICS) -> DataFrame:
-    """The group's new commits after a resumed read (append them with ``append_commits``)."""
-    return ml.next_commits(kafka_resume_offsets(spark, tables_dir, group, topics), group)
+                         topics: str = DEFAULT_TOPICS, history: str | None = None) -> DataFrame:
+    """The group's new commits after a resumed read, appended to ``history`` with their time."""
+    history = history or f"{run_dir(spark, 'commits')}/history"
+    commits = ml.next_commits(kafka_resume_offsets(spark, tables_dir, group, topics), group)
+    return ml.append_commits(commits, history)
 
 
 def kafka_consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -58,9 +63,18 @@ def message_log_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def kafka_value_print_job(spark: SparkSession, tables_dir: str, topics: str = READINGS_TOPIC,
-                          group: str = DEFAULT_GROUP) -> DataFrame:
-    """Values of subscribed topics from the group's positions, decoded as text."""
-    return ml.decode_values(kafka_resume_offsets(spark, tables_dir, group, topics))
+                          group: str = DEFAULT_GROUP, base: str | None = None) -> DataFrame:
+    """Values of subscribed topics from the group's positions on, decoded as text.
+
+    Runs as a stream until the log is read. Below ``base``, ``printed`` has the values as lines
+    of text and ``commits`` the group's new positions.
+    """
+    base = base or run_dir(spark, "values")
+    positions = ml.positions_in_force(committed_offsets(spark, tables_dir), group)
+    jobs.resume_log(spark, stream_source(tables_dir, "message_log"), positions, topics, group,
+                    f"{base}/out", f"{base}/commits", f"{base}/checkpoint",
+                    printed=f"{base}/printed")
+    return tables.read_batches(spark, f"{base}/out")
 
 
 def _readings_messages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from tidemill.operators.watermarks import (MAX_BEFORE, bounded_ms, late_marked,
                                            max_seen_ms, with_max_ts_before,
                                            with_periodic_max_before)
 from tidemill.operators.windows import window_sums
-from tidemill.session import shared_dir
+from tidemill.session import run_dir, shared_dir
 from tidemill.sources.tables import event_lines
 
 EVENT_COLS = ["seq", "id", "ts", "value"]
@@ -95,12 +95,17 @@ def drop_late(spark: SparkSession, tables_dir: str, delay_s: float = 2.0) -> Dat
     return marked.filter(~F.col("late")).select(*EVENT_COLS)
 
 
-def late_rows_side_output(spark: SparkSession, tables_dir: str, delay_s: float = 2.0) -> DataFrame:
-    """The lines a window job drops as late, with the watermark that rejected each."""
+def late_rows_side_output(spark: SparkSession, tables_dir: str, delay_s: float = 2.0,
+                          side_table: str | None = None) -> DataFrame:
+    """The lines a window job drops as late, with the watermark that rejected each, written to
+    ``side_table``."""
+    side_table = side_table or f"{run_dir(spark, 'late-lines')}/late"
     marked = late_marked(valid_events(spark, tables_dir), delay_s,
                          bounds_from=arrival_bounds(spark, tables_dir))
-    return marked.filter(F.col("late")).select(
-        *EVENT_COLS, "window_start", F.timestamp_millis("watermark_ms").alias("watermark"))
+    marked.filter(F.col("late")).select(
+        *EVENT_COLS, "window_start", F.timestamp_millis("watermark_ms").alias("watermark")
+    ).write.parquet(side_table)
+    return spark.read.parquet(side_table)
 
 
 def late_rows_per_key(spark: SparkSession, tables_dir: str, delay_s: float = 2.0) -> DataFrame:
@@ -177,17 +182,45 @@ def tumbling_sum_periodic(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def event_window_sum_job(spark: SparkSession, tables_dir: str, size_s: int = 10,
-                         delay_s: float = 2.0) -> DataFrame:
-    """The flagship window job on a clean feed: any invalid line fails the whole job."""
+                         delay_s: float = 2.0, base: str | None = None) -> DataFrame:
+    """The flagship window job on a clean feed: any invalid line fails the whole job.
+
+    Below ``base``, ``sums`` has the result and ``printed`` the same as lines of text.
+    """
+    base = base or run_dir(spark, "window-job")
     events = parse_strict(event_lines(spark, tables_dir)).select(*EVENT_COLS)
-    return _sums_after_drop(events, "bounded", delay_s, size_s)
+    _sums_after_drop(events, "bounded", delay_s, size_s).write.parquet(f"{base}/sums")
+    sums = spark.read.parquet(f"{base}/sums")
+    sums.select(event_line(F.col("id"), F.col("ts"), F.col("value"))).write.text(f"{base}/printed")
+    return sums
 
 
 def event_window_sum_lenient(spark: SparkSession, tables_dir: str, size_s: int = 10,
-                             delay_s: float = 2.0) -> DataFrame:
-    """The flagship window job for dirty feeds: invalid lines are quarantined, not fatal."""
-    return _sums_after_drop(valid_events(spark, tables_dir), "bounded", delay_s, size_s,
-                            bounds_from=arrival_bounds(spark, tables_dir))
+                             delay_s: float = 2.0, base: str | None = None) -> DataFrame:
+    """The flagship window job for dirty feeds: invalid lines are quarantined, not fatal.
+
+    Below ``base``, ``windows`` has the sums with the number of late lines dropped from each,
+    ``counters`` the total of late lines (``name, value``), and ``quarantine`` the invalid lines
+    with a reason.
+    """
+    base = base or run_dir(spark, "window-job")
+    events, rejects = parse_lenient(event_lines(spark, tables_dir))
+    rejects.select("seq", "value", "reason").write.parquet(f"{base}/quarantine")
+    marked = late_marked(events, delay_s, size_s, bounds_from=arrival_bounds(spark, tables_dir))
+    kept = ~F.col("late")
+    per_window = marked.groupBy("id", "_wstart").agg(
+        F.min_by("ts", F.when(kept, F.col("seq"))).alias("ts"),
+        F.sum(F.when(kept, F.col("value").cast("long"))).alias("value"),
+        F.count(F.when(F.col("late"), 1)).alias("late_lines"))
+    per_window.select("id", F.timestamp_seconds("_wstart").alias("window_start"),
+                      F.timestamp_seconds(F.col("_wstart") + size_s).alias("window_end"),
+                      "ts", "value", "late_lines").write.parquet(f"{base}/windows")
+    windows = spark.read.parquet(f"{base}/windows")
+    windows.agg(F.lit("late_lines").alias("name"),
+                F.coalesce(F.sum("late_lines"), F.lit(0)).alias("value")
+                ).write.parquet(f"{base}/counters")
+    # A window of late lines only has no sum.
+    return windows.where("value is not null").drop("late_lines")
 
 
 def window_fire_points(spark: SparkSession, tables_dir: str, size_s: int = 10,
@@ -252,11 +285,14 @@ def dedupe_events(spark: SparkSession, tables_dir: str) -> DataFrame:
         "seq", "id", "ts", "value", "copies")
 
 
-def print_sink(spark: SparkSession, tables_dir: str, label: str = "sum result=") -> DataFrame:
-    """Each valid event rendered as the labelled text line a console print shows."""
-    events = valid_events(spark, tables_dir)
-    return events.select("seq", event_line(F.col("id"), F.col("ts"), F.col("value"), label)
-                         .alias("line"))
+def print_sink(spark: SparkSession, tables_dir: str, label: str = "sum result=",
+               printed: str | None = None) -> DataFrame:
+    """Each valid event rendered as a labelled line of text, and the lines written to
+    ``printed``."""
+    lines = valid_events(spark, tables_dir).select(
+        "seq", event_line(F.col("id"), F.col("ts"), F.col("value"), label).alias("line"))
+    lines.select("line").write.text(printed or f"{run_dir(spark, 'printed')}/lines")
+    return lines
 
 
 def approx_window_sum_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:

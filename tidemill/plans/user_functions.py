@@ -8,6 +8,7 @@ functions see pandas batches. Each one has a Column-expression twin elsewhere in
 from __future__ import annotations
 
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,6 +16,7 @@ from pyspark.sql import types as T
 from tidemill.operators import udf
 from tidemill.operators.events import with_tumbling_window
 from tidemill.plans.readings import valid_events
+from tidemill.session import run_dir
 from tidemill.sources.tables import LINE_SCHEMA, event_lines, text_lines
 
 FIELDS_SCHEMA = "seq long, id string, ts_text string, value_text string, fields int"
@@ -41,21 +43,31 @@ def map_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _setup_counter():
-    return {"myCounter": 0}
+    return {"task": TaskContext.get().partitionId(), "myCounter": 0}
 
 
 def _pass_and_count(state, batch: pd.DataFrame) -> pd.DataFrame:
+    before = state["myCounter"]
     state["myCounter"] += len(batch)
-    return batch
-
-
-def map_with_setup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Identity map whose per-task setup registers a counter; the job-wide total of that
-    counter is the observed metric ``myCounter`` (see :func:`tidemill.operators.udf.counted`)."""
-    lines = event_lines(spark, tables_dir)
-    mapped = udf.map_with_setup(lines, _setup_counter, _pass_and_count, LINE_SCHEMA)
-    out, _ = udf.counted(mapped, "myCounter")
-    return out
+    return batch.assign(task=state["task"], myCounter=range(before + 1, state["myCounter"] + 1))
+
+
+def map_with_setup(spark: SparkSession, tables_dir: str, base: str | None = None) -> DataFrame:
+    """Identity map whose setup registers the counter ``myCounter`` once per task.
+
+    Each record is stored with the counter's reading, so that repeated tasks count once. Below
+    ``base``, ``counters`` has the total over all tasks (``name, value``).
+    """
+    base = base or run_dir(spark, "map-with-setup")
+    schema = T.StructType([*LINE_SCHEMA, T.StructField("task", T.IntegerType()),
+                           T.StructField("myCounter", T.LongType())])
+    (udf.map_with_setup(event_lines(spark, tables_dir), _setup_counter, _pass_and_count, schema)
+     .write.parquet(f"{base}/out"))
+    out = spark.read.parquet(f"{base}/out")
+    (out.groupBy("task").agg(F.max("myCounter").alias("n"))
+     .agg(F.lit("myCounter").alias("name"), F.coalesce(F.sum("n"), F.lit(0)).alias("value"))
+     .write.parquet(f"{base}/counters"))
+    return out.drop("task", "myCounter")
 
 
 def _tokens(batch: pd.DataFrame) -> pd.DataFrame:

@@ -15,11 +15,16 @@ SELECT id, seq,
                              AND CURRENT ROW) AS BIGINT) AS value
 FROM valid"""
 
-PROCESS_WINDOW_SQL = f"""WITH {VALID_EVENTS_CTE}
+_WINDOW_CALLS = """
 SELECT id, make_timestamp(wstart * 1000000) AS window_start,
        make_timestamp((wstart + 10) * 1000000) AS window_end,
        count(*) AS records, min(seq) AS first_seq, CAST(sum(value) AS BIGINT) AS value,
        max(value) AS max_value
-FROM win GROUP BY id, wstart"""
+FROM {src} GROUP BY id, wstart"""
+
+PROCESS_WINDOW_SQL = f"WITH {VALID_EVENTS_CTE}" + _WINDOW_CALLS.format(src="win")
+
+PROCESS_WINDOW_STREAM_SQL = (f"WITH {VALID_EVENTS_CTE}, kept AS (SELECT * FROM marked WHERE NOT late)"
+                             + _WINDOW_CALLS.format(src="kept"))
 
 COUNT_RECORDS_SQL = "SELECT 'myCounter' AS name, count(*) AS value FROM event_lines"

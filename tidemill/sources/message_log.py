@@ -121,10 +121,15 @@ def next_commits(read: DataFrame, group: str) -> DataFrame:
         F.lit(group).alias("group_id"), "topic", "partition", "next_offset")
 
 
-def append_commits(commits: DataFrame, history_path: str) -> None:
-    """Append new commits, stamped with the commit time, to a commit-history table."""
-    (commits.withColumn("committed_at", F.current_timestamp())
-     .write.mode("append").parquet(history_path))
+def append_commits(commits: DataFrame, history_path: str) -> DataFrame:
+    """Append new commits, stamped with the commit time, to a commit-history table.
+
+    There is one row per partition. Returns the commits appended.
+    """
+    at = commits.sparkSession.range(1).select(F.current_timestamp()).first()[0]
+    commits.withColumn("committed_at", F.lit(at)).write.mode("append").parquet(history_path)
+    history = commits.sparkSession.read.parquet(history_path)
+    return history.where(F.col("committed_at") == F.lit(at)).select(*commits.columns)
 
 
 def consumer_lag(log: DataFrame, commits: DataFrame) -> DataFrame:
@@ -133,18 +138,23 @@ def consumer_lag(log: DataFrame, commits: DataFrame) -> DataFrame:
     A group covers every archived partition of each topic it has any commit for. ``pending``
     counts distinct archived offsets at or after the position (all of them without one).
     """
-    messages = distinct_messages(log.select(*MESSAGE_KEY))
-    ends = messages.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("log_end"))
-    covered = commits.select("group_id", "topic").distinct().join(ends, "topic")
     pos = positions_in_force(commits).withColumnRenamed("position", "committed")
-    keyed = covered.join(pos, ["group_id", "topic", "partition"], "left")
-    ahead = messages.join(keyed.select("group_id", "topic", "partition", "committed"),
-                          ["topic", "partition"])
-    pending = (ahead.filter(F.col("committed").isNull() | (F.col("offset") >= F.col("committed")))
-               .groupBy("group_id", "topic", "partition").agg(F.count(F.lit(1)).alias("pending")))
-    return (keyed.join(pending, ["group_id", "topic", "partition"], "left")
-            .select("group_id", "topic", "partition", "committed", "log_end",
-                    F.coalesce("pending", F.lit(0)).cast("long").alias("pending")))
+    # Messages are counted once, between the committed positions of all groups; a group's
+    # pending ones are the sum of the counts from its position on.
+    steps = pos.groupBy("topic", "partition").agg(F.collect_set("committed").alias("_steps"))
+    passed = F.array_max(F.filter("_steps", lambda p: p <= F.col("offset")))
+    between = (distinct_messages(log.select(*MESSAGE_KEY))
+               .join(steps, ["topic", "partition"], "left")
+               .groupBy("topic", "partition", passed.alias("from"))
+               .agg(F.count(F.lit(1)).alias("n"), (F.max("offset") + 1).alias("end")))
+    partitions = between.groupBy("topic", "partition").agg(
+        F.max("end").alias("log_end"), F.collect_list(F.struct("from", "n")).alias("_counts"))
+    covered = commits.select("group_id", "topic").distinct().join(partitions, "topic")
+    ahead = F.filter("_counts", lambda c: F.col("committed").isNull()
+                     | (c["from"] >= F.col("committed")))
+    return covered.join(pos, ["group_id", "topic", "partition"], "left").select(
+        "group_id", "topic", "partition", "committed", "log_end",
+        F.aggregate(ahead, F.lit(0).cast("long"), lambda n, c: n + c["n"]).alias("pending"))
 
 
 def pending_at_commits(log: DataFrame, commits: DataFrame) -> DataFrame:

@@ -46,6 +46,11 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_source(tables_dir: str, name: str) -> str:
+    """A table's path for a stream reader, which takes single files only by a pattern."""
+    return f"{tables_dir.rstrip('/')}/{name}.parque[t]"
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one Parquet table from a folder of ``<name>.parquet`` tables."""
     return spark.read.parquet(table_path(tables_dir, name))

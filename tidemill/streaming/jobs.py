@@ -1,6 +1,7 @@
-"""Restartable streaming jobs over folders of Parquet input files.
+"""Restartable streaming jobs over folders of Parquet input files or any other stream.
 
-Every job reads a replayable file source with an explicit schema and keeps its progress in a
+The ``source`` of a job is a folder, read with an explicit schema, or a streaming DataFrame with
+the same columns, such as a subscription to a message bus. Every job keeps its progress in a
 checkpoint folder: stopping a job and starting it again on the same checkpoint continues
 after the last committed micro-batch, and every sink used here is exactly-once (the built-in
 file sink, per-batch folders, versioned tables or the named text sink). Jobs run with
@@ -19,7 +20,7 @@ from pyspark.sql import types as T
 
 from tidemill.functions.render import event_line, pair_text
 from tidemill.functions.text import decode_utf8, index_text
-from tidemill.operators.events import event_time, parse_lenient, with_tumbling_window
+from tidemill.operators.events import event_time, parse_lenient
 from tidemill.operators.running import prefix_max_before
 from tidemill.operators.text import running_word_counts, tokenize
 from tidemill.operators.udf import process_window
@@ -30,12 +31,15 @@ from tidemill.sources import message_log as ml
 from tidemill.sources.tables import LINE_SCHEMA, MESSAGE_SCHEMA, SEQ_VALUE_SCHEMA
 
 
-def read_stream(spark: SparkSession, source: str, schema: T.StructType,
+def read_stream(spark: SparkSession, source: str | DataFrame, schema: T.StructType,
                 glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """A streaming DataFrame over the Parquet files of a folder, schema given, not inferred.
 
-    Files are taken oldest first; new files are picked up while the job runs.
+    Files are taken oldest first; new files are picked up while the job runs. A streaming
+    DataFrame given as ``source`` is used as it is, with the columns of ``schema``.
     """
+    if isinstance(source, DataFrame):
+        return source.select(*schema.names)
     reader = spark.readStream.schema(schema)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
@@ -194,8 +198,9 @@ def upsert_window_sums(spark: SparkSession, source: str, table: str, quarantine:
 
 
 def resume_log(spark: SparkSession, source: str, positions: DataFrame, topics: str, group: str,
-               out: str, commits: str, checkpoint: str, glob: str | None = None,
-               until_done: bool = True, max_files_per_trigger: int | None = None):
+               out: str, commits: str, checkpoint: str, printed: str | None = None,
+               glob: str | None = None, until_done: bool = True,
+               max_files_per_trigger: int | None = None, processing_time: str = "10 minutes"):
     """Consume archived log files from the group's positions, decode values, commit positions.
 
     ``positions`` (``topic, partition, position``) says where the group starts. Which offsets
@@ -203,7 +208,9 @@ def resume_log(spark: SparkSession, source: str, positions: DataFrame, topics: s
     tied to the micro-batches of the checkpoint, so a restart resumes from the job's own state
     and files may arrive in any order: every message from the start on is read exactly once.
     After each micro-batch the positions of the partitions it read, which never move back, are
-    appended to the ``commits`` history with the commit time.
+    appended to the ``commits`` history with the commit time. With ``printed``, values are also
+    written there as lines of text. With ``until_done=False`` the job goes on, takes up new
+    partitions as they come, and records its progress every ``processing_time``.
     """
     log = read_stream(spark, source, MESSAGE_SCHEMA, glob, max_files_per_trigger)
     subscribed = log.filter(F.col("topic").isin(ml.topic_names(topics)))
@@ -215,7 +222,11 @@ def resume_log(spark: SparkSession, source: str, positions: DataFrame, topics: s
         current = tables.read_version(spark, state, base) if base is not None else seed
         fresh = ml.unread(batch, current).persist()
         try:
-            tables.write_batch(ml.decode_values(fresh), out, batch_id)
+            values = ml.decode_values(fresh)
+            tables.write_batch(values, out, batch_id)
+            if printed:
+                text = values.select(F.coalesce("value", F.lit("null")).alias("value"))
+                tables.write_batch(text, printed, batch_id, fmt="text")
             read = ml.mark_read(current, fresh)
             reached = read.groupBy("topic", "partition").agg(
                 F.max("next_offset").alias("next_offset"))
@@ -229,7 +240,7 @@ def resume_log(spark: SparkSession, source: str, positions: DataFrame, topics: s
 
     writer = subscribed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
         each_batch)
-    return run(writer, until_done)
+    return run(writer, until_done, processing_time=processing_time)
 
 
 def archive_lines(spark: SparkSession, source: str, out: str, checkpoint: str,
@@ -314,6 +325,35 @@ def _close_point(max_ts_s, wstart_s, size_s: int, delay_ms: int):
     return max_ts_s * 1000 - delay_ms - 1 >= (wstart_s + size_s) * 1000 - 1
 
 
+def _late_marked(events: DataFrame, carried: int | None, size_s: int, delay_ms: int) -> DataFrame:
+    """``events`` with ``_wstart`` and ``_late``: whether the window closed before the line came.
+
+    Each line is judged by the largest event time before it, ``carried`` from earlier
+    micro-batches or seen in this one, so results don't depend on where batches are cut.
+    """
+    ranked = prefix_max_before(events.withColumn("_t", F.col("ts").cast("long")),
+                               ["seq"], "_t", "_in_batch")
+    before = F.greatest(F.col("_in_batch"), F.lit(carried).cast("long"))
+    wstart = F.col("_t") - F.pmod(F.col("_t"), F.lit(size_s))
+    return ranked.withColumn("_wstart", wstart).withColumn(
+        "_late", F.coalesce(_close_point(before, F.col("_wstart"), size_s, delay_ms),
+                            F.lit(False))).drop("_t", "_in_batch")
+
+
+def _not_flushed(spark: SparkSession, root: str, base: int | None, batch_id: int,
+                 rows: DataFrame, closed) -> DataFrame:
+    """``rows`` without the windows given out by an end-of-input flush after version ``base``.
+
+    The list of those windows, without the ones that have since ``closed``, goes on to the
+    version of this micro-batch.
+    """
+    if base is None or base not in tables.committed_versions(root):
+        return rows
+    flushed = tables.read_version(spark, root, base)
+    tables.write_version(flushed.filter(~closed), root, batch_id)
+    return rows.join(flushed, ["id", "_wstart"], "left_anti")
+
+
 def lenient_window_sums_to_text(spark: SparkSession, source: str, out: str, quarantine: str,
                                 checkpoint: str, size_s: int = 10, delay_s: int = 2,
                                 label: str = "sum result=", glob: str | None = None,
@@ -327,7 +367,8 @@ def lenient_window_sums_to_text(spark: SparkSession, source: str, out: str, quar
     watermark from that carried maximum and the maximum of earlier lines in the batch, adds
     its kept lines to open windows, writes the windows its lines have closed as
     ``sum result=> EventBean{…}`` lines to its own folder of ``out``, and keeps the rest open.
-    Windows still open at the end of input are written by :func:`flush_open_windows`.
+    Windows still open at the end of input are written by :func:`flush_open_windows`; if more
+    input comes after that, lines for these windows are late.
     """
     lines = read_stream(spark, source, LINE_SCHEMA, glob, max_files_per_trigger)
     state = f"{out}/_state"
@@ -344,22 +385,12 @@ def lenient_window_sums_to_text(spark: SparkSession, source: str, out: str, quar
             if base is not None:
                 carried = tables.read_version(spark, f"{state}/max", base).first()["max_ts"]
                 open_windows = tables.read_version(spark, f"{state}/windows", base)
-            ranked = prefix_max_before(events.withColumn("_t", F.col("ts").cast("long")),
-                                       ["seq"], "_t", "_in_batch")
-            before = (F.greatest(F.col("_in_batch"), F.lit(carried).cast("long"))
-                      if carried is not None else F.col("_in_batch"))
-            wstart = F.col("_t") - F.pmod(F.col("_t"), F.lit(size_s))
-            marked = ranked.withColumn("_wstart", wstart).withColumn(
-                "_late", F.coalesce(_close_point(before, F.col("_wstart"), size_s, delay_ms),
-                                    F.lit(False)))
+            marked = _late_marked(events, carried, size_s, delay_ms)
             partial = marked.filter(~F.col("_late")).groupBy("id", "_wstart").agg(
                 F.min("seq").alias("first_seq"), F.min_by("ts", "seq").alias("ts"),
                 F.sum(F.col("value").cast("long")).alias("value"))
             if open_windows is not None:
                 partial = partial.unionByName(open_windows)
-            merged = partial.groupBy("id", "_wstart").agg(
-                F.min("first_seq").alias("first_seq"), F.min_by("ts", "first_seq").alias("ts"),
-                F.sum("value").cast("long").alias("value")).persist()
             batch_max = events.agg(F.max(F.col("ts").cast("long"))).first()[0]
             new_max = max(x for x in (carried, batch_max) if x is not None) \
                 if (carried is not None or batch_max is not None) else None
@@ -368,6 +399,10 @@ def lenient_window_sums_to_text(spark: SparkSession, source: str, out: str, quar
             else:
                 closed_flag = _close_point(F.lit(new_max).cast("long"), F.col("_wstart"),
                                            size_s, delay_ms)
+            partial = _not_flushed(spark, f"{state}/flushed", base, batch_id, partial, closed_flag)
+            merged = partial.groupBy("id", "_wstart").agg(
+                F.min("first_seq").alias("first_seq"), F.min_by("ts", "first_seq").alias("ts"),
+                F.sum("value").cast("long").alias("value")).persist()
             closed = merged.filter(closed_flag)
             text = closed.select(event_line(F.col("id"), F.col("ts"), F.col("value"), label)
                                  .alias("value"))
@@ -392,7 +427,16 @@ def flush_open_windows(spark: SparkSession, out: str, label: str = "sum result="
     open_windows = tables.read_version(spark, f"{state}/windows", base)
     text = open_windows.select(event_line(F.col("id"), F.col("ts"), F.col("value"), label)
                                .alias("value"))
-    tables.write_batch(text, out, "end", fmt="text")
+    tables.write_batch(text, out, f"{base}-end", fmt="text")
+    _mark_flushed(spark, open_windows, f"{state}/flushed", base)
+
+
+def _mark_flushed(spark: SparkSession, windows: DataFrame, root: str, base: int) -> None:
+    """Keep later micro-batches from giving out ``windows`` again."""
+    given = windows.select("id", "_wstart").distinct()
+    if base in tables.committed_versions(root):
+        given = given.unionByName(tables.read_version(spark, root, base)).distinct()
+    tables.write_version(given, root, base)
 
 
 def run_until_rows(writer, rows: int, processing_time: str = "1 second",
@@ -453,7 +497,8 @@ def generated_to_log(records: DataFrame, topic: str, out: str, checkpoint: str,
 
 
 def counted_keep_first(spark: SparkSession, records: DataFrame, out: str, counters: str,
-                       checkpoint: str, counter: str = "myCounter", until_done: bool = True,
+                       checkpoint: str, counter: str = "myCounter",
+                       printed: str | None = None, until_done: bool = True,
                        processing_time: str = "1 second"):
     """Records counted by a named counter, then keyed by value with a keep-first reduce.
 
@@ -462,7 +507,7 @@ def counted_keep_first(spark: SparkSession, records: DataFrame, out: str, counte
     output (``<out>/_state``); each micro-batch joins its records to it and adds the keys it
     sees for the first time. The counter's value for each micro-batch is published once to
     ``counters`` (``name, value`` rows), so summing that table gives the total over all
-    batches and restarts.
+    batches and restarts. With ``printed``, results are also written there as lines of text.
     """
     state = f"{out}/_state"
 
@@ -479,6 +524,8 @@ def counted_keep_first(spark: SparkSession, records: DataFrame, out: str, counte
             firsts = firsts.persist()
             emitted = rows.join(firsts, "key").select("seq", F.col("first").alias("value"))
             tables.write_batch(emitted, out, batch_id)
+            if printed:
+                tables.write_batch(emitted.select("value"), printed, batch_id, fmt="text")
             tables.write_version(firsts, state, batch_id)
             count = spark.createDataFrame([(counter, rows.count())], "name string, value long")
             tables.write_batch(count, counters, batch_id)
@@ -506,9 +553,8 @@ def process_window_stream(spark: SparkSession, source: str, out: str, checkpoint
     until the watermark (largest event time seen, minus ``delay_s``, minus 1 ms) passes their
     window's end; then the window's records go through
     :func:`tidemill.operators.udf.process_window` and its rows are published in that
-    micro-batch's folder of ``out``. Lines for a window that closed in an earlier micro-batch
-    are late and dropped. :func:`flush_pending_windows` processes what is still open at the
-    end of input.
+    micro-batch's folder of ``out``. Lines that come after their window closed are late and
+    dropped. :func:`flush_pending_windows` processes what is still open at the end of input.
     """
     lines = read_stream(spark, source, LINE_SCHEMA, glob, max_files_per_trigger)
     pending_root, max_root = f"{out}/_pending", f"{out}/_max"
@@ -516,17 +562,13 @@ def process_window_stream(spark: SparkSession, source: str, out: str, checkpoint
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         events, _ = parse_lenient(batch.select("seq", "value"))
-        events = with_tumbling_window(events.select("seq", "id", "ts", "value"), size_s)
-        events = cached = events.persist()
+        events = events.select("seq", "id", "ts", "value").persist()
         try:
             base = tables.latest_before(max_root, batch_id)
             carried = (tables.read_version(spark, max_root, base).first()["max_ts"]
                        if base is not None else None)
-            if carried is not None:
-                closed_before = _close_point(F.lit(carried).cast("long"), F.col("_wstart"),
-                                             size_s, delay_ms)
-                events = events.filter(~closed_before)
-            waiting = events.select("seq", "id", "ts", "value", "_wstart")
+            waiting = _late_marked(events, carried, size_s, delay_ms).filter(~F.col("_late")).select(
+                "seq", "id", "ts", "value", "_wstart")
             if base is not None:
                 waiting = waiting.unionByName(tables.read_version(spark, pending_root, base))
             batch_max = events.agg(F.max(F.col("ts").cast("long"))).first()[0]
@@ -534,6 +576,7 @@ def process_window_stream(spark: SparkSession, source: str, out: str, checkpoint
             new_max = max(known) if known else None
             closing = (_close_point(F.lit(new_max).cast("long"), F.col("_wstart"), size_s,
                                     delay_ms) if new_max is not None else F.lit(False))
+            waiting = _not_flushed(spark, f"{out}/_flushed", base, batch_id, waiting, closing)
             ready = waiting.filter(closing).select(
                 "seq", "id", "ts", "value",
                 F.timestamp_seconds("_wstart").alias("window_start"),
@@ -544,7 +587,7 @@ def process_window_stream(spark: SparkSession, source: str, out: str, checkpoint
             tables.write_version(spark.createDataFrame([(new_max,)], "max_ts long"), max_root,
                                  batch_id)
         finally:
-            cached.unpersist()
+            events.unpersist()
 
     writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(each_batch)
     return run(writer, until_done)
@@ -555,9 +598,11 @@ def flush_pending_windows(spark: SparkSession, out: str, fn, schema, size_s: int
     base = tables.latest_before(f"{out}/_max")
     if base is None:
         return
-    waiting = tables.read_version(spark, f"{out}/_pending", base).select(
+    pending = tables.read_version(spark, f"{out}/_pending", base)
+    waiting = pending.select(
         "seq", "id", "ts", "value",
         F.timestamp_seconds("_wstart").alias("window_start"),
         F.timestamp_seconds(F.col("_wstart") + size_s).alias("window_end"))
     tables.write_batch(process_window(waiting, "id", "window_start", "window_end", fn, schema),
-                       out, "end")
+                       out, f"{base}-end")
+    _mark_flushed(spark, pending, f"{out}/_flushed", base)
