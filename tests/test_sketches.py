@@ -22,8 +22,8 @@ def test_heavy_hitters_bounds(spark):
     words, df = _tokens(spark)
     exact = Counter(words)
     n = len(words)
-    got = {r.word: r.est_count for r in heavy_hitters(df, k=200).collect()}
-    slack = n / 201 * 1.0
+    got = {r.word: r.est_count for r in heavy_hitters(df, slack=0.005).collect()}
+    slack = 0.005 * n
     for word, count in exact.items():
         if count >= 0.01 * n:
             assert word in got
@@ -41,6 +41,10 @@ def test_heavy_hitters_default_slack(spark):
     assert all(exact[w] >= 0.009 * n and abs(got[w] - exact[w]) <= 0.001 * n for w in got)
 
 
+def test_heavy_hitters_of_nothing(spark):
+    assert heavy_hitters(spark.createDataFrame([], "word string")).collect() == []
+
+
 def test_distinct_estimate_within_five_percent(spark):
     rng = random.Random(3)
     rows = [(h, f"x{rng.randint(0, 20000)}") for h in range(3) for _ in range(20000)]

@@ -3,71 +3,40 @@
 * Distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``), a mergeable sketch
   with a map-side partial step.
 * Quantiles use Spark's ``percentile_approx`` (Greenwald-Khanna), also mergeable.
-* Heavy hitters use mergeable Misra-Gries summaries: each task keeps at most ``k`` counters,
-  so the shuffle carries ``k`` rows per task instead of every distinct word. The merged
-  estimate undercounts a word by at most ``N / (k + 1)``.
+* Heavy hitters use Spark's frequent-items sketch (``approx_top_k``): a task passes on a sketch
+  of bounded size instead of every distinct word, and sketches are merged in two steps.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from tidemill.session import shared_dir
-
-_SUMMARY_SCHEMA = T.StructType([
-    T.StructField("word", T.StringType()),
-    T.StructField("count", T.LongType()),
-    T.StructField("is_total", T.BooleanType()),
-])
-
-
-def _prune(counts: pd.Series, k: int) -> pd.Series:
-    """Misra-Gries reduction of a summary to at most ``k`` positive counters."""
-    if len(counts) <= k:
-        return counts
-    cut = counts.nlargest(k + 1).iloc[-1]
-    reduced = counts - cut
-    return reduced[reduced > 0]
-
 
-def _summarize_partition(k: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        total = 0
-        for batch in batches:
-            words = batch["word"]
-            total += len(words)
-            batch_counts = words.value_counts(sort=False, dropna=False)
-            summary = _prune(summary.add(batch_counts, fill_value=0).astype("int64"), k)
-        out = pd.DataFrame({"word": summary.index.astype(object), "count": summary.values,
-                            "is_total": False})
-        totals = pd.DataFrame({"word": [None], "count": [total], "is_total": [True]})
-        yield pd.concat([out, totals], ignore_index=True)
-    return run
+# Groups in which the tasks' sketches are merged before the last merge.
+MERGE_GROUPS = 256
 
 
-def heavy_hitters(tokens: DataFrame, share: float = 0.01, slack: float = 0.001,
-                  k: int | None = None) -> DataFrame:
+def heavy_hitters(tokens: DataFrame, share: float = 0.01, slack: float = 0.001) -> DataFrame:
     """Words whose count is at least ``share * N`` with estimated counts.
 
     Every word at or above ``share * N`` is returned, no word below ``(share - slack) * N`` is,
     and each estimate is within ``slack * N`` of the exact count (``N`` = number of tokens).
     """
-    if k is None:
-        k = int(1 / slack)
-    shared_dir(tokens.sparkSession)  # the merged summary is checkpointed there
-    summaries = tokens.select("word").mapInPandas(_summarize_partition(k), _SUMMARY_SCHEMA)
-    # At most k + 1 rows per task; checkpointed so the token scan runs once for both uses.
-    merged = summaries.groupBy("word", "is_total").agg(F.sum("count").alias("count")).checkpoint()
-    total = merged.filter(F.col("is_total")).agg(F.sum("count")).first()[0] or 0
-    return (merged
-            .filter(~F.col("is_total") & (F.col("count") >= F.lit((share - slack) * total)))
-            .select("word", F.col("count").alias("est_count")))
+    # The sketch errs by at most 3.5 * N / tracked; a quarter of the slack leaves a margin.
+    tracked = int(14 / slack)
+    group = F.pmod(F.spark_partition_id(), F.lit(MERGE_GROUPS)).alias("group")
+    sketches = tokens.select("word", group).groupBy("group").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.call_function("approx_top_k_accumulate", "word", F.lit(tracked)).alias("sketch"))
+    # Grouped, so that no tokens give no row: there are no sketches to merge then.
+    whole = sketches.groupBy(F.lit("all")).agg(
+        F.sum("n").alias("n"),
+        F.call_function("approx_top_k_combine", "sketch", F.lit(tracked)).alias("sketch"))
+    most = int(1 / (share - slack)) + 1  # no more words than this can be frequent enough
+    found = whole.select(
+        "n", F.inline(F.call_function("approx_top_k_estimate", "sketch", F.lit(most))))
+    return found.where(F.col("count") >= (share - slack / 2) * F.col("n")).select(
+        F.col("item").alias("word"), F.col("count").alias("est_count"))
 
 
 def distinct_estimate(df: DataFrame, group: list[str], col: str, rsd: float = 0.01) -> DataFrame:

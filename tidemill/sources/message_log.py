@@ -190,17 +190,20 @@ def pending_at_commits(log: DataFrame, commits: DataFrame) -> DataFrame:
 
     where = ["topic", "partition", "level", "range"]
     messages = distinct_messages(log.select(*MESSAGE_KEY, "timestamp"))
+    # Right neighbours have odd numbers: a message is in one at each binary digit that is 1.
+    inside = F.filter(levels, lambda k: (k == 0) | (digit(F.col("offset"), k) == 1))
     spread = messages.select("topic", "partition", "timestamp", F.inline(F.transform(
-        levels, lambda k: F.struct(k.alias("level"), F.call_function(
+        inside, lambda k: F.struct(k.alias("level"), F.call_function(
             "shiftright", F.col("offset"), k).alias("range")))))
-    inside = spread.join(wanted.select(*where).distinct(), where, "left_semi")
-    per_time = inside.groupBy(*where, F.unix_micros("timestamp").alias("_time")).agg(
+    asked_for = spread.join(wanted.select(*where).distinct(), where, "left_semi")
+    per_time = asked_for.groupBy(*where, F.unix_micros("timestamp").alias("_time")).agg(
         F.count(F.lit(1)).alias("_n"))
     times = wanted.select(*where, F.unix_micros("committed_at").alias("_time")).distinct()
     counted = running_aggregate(
         per_time.unionByName(times.withColumn("_n", F.lit(0).cast("long")))
         .groupBy(*where, "_time").agg(F.sum("_n").alias("_n")),
-        where, ["_time"], [RunningAgg("_pending", "sum", "_n")])
+        where, ["_time"], [RunningAgg("_pending", "sum", "_n")],
+        bounds_from=log.select(F.unix_micros("timestamp").alias("_time")))
     answers = (wanted.withColumn("_time", F.unix_micros("committed_at"))
                .join(counted.select(*where, "_time", "_pending"), [*where, "_time"])
                .groupBy(*columns).agg(F.sum("_pending").alias("pending")))
