@@ -12,6 +12,9 @@ Two patterns make ``foreachBatch`` output exactly-once without a transactional t
 A folder is published by writing it under a hidden name (``_attempt-…``, which readers skip)
 and renaming it into place, so readers never see a half-written batch and no earlier output is
 ever deleted.
+
+The storage must be able to rename folders, as HDFS and network mounts are; S3 through Arrow
+is not.
 """
 
 from __future__ import annotations
