@@ -25,6 +25,8 @@ from tidemill.session import run_dir
 from tidemill.sources.tables import read_table
 
 TOXIC = 0.5
+# Documents that share this part of their word shingles are near copies.
+NEAR_COPY_PERCENT = 80
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -40,7 +42,7 @@ def drop_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each component of near-duplicates."""
-    return distinct_documents(docs)
+    return distinct_documents(docs, NEAR_COPY_PERCENT)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

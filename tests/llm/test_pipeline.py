@@ -24,3 +24,12 @@ def test_stages_keep_clean_documents(spark, data_root):
     left = [r.doc_id for r in kept.where("doc_id is null or doc_id > 9000").collect()]
     assert sorted(left, key=str) == [9002, 9005, None]
     assert corpus_pipeline.run(spark, tables).count() > 100
+
+
+def test_near_copies_from_four_fifths_on_are_dropped(spark, make_docs):
+    # Made up: texts of 96 shingles, and longer ones that share them all.
+    words = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    docs = make_docs((1, words("a", 100)), (2, words("a", 121)),  # 96 of 117: 0.82
+                     (3, words("b", 100)), (4, words("b", 126)))  # 96 of 122: 0.79
+    kept = corpus_pipeline.drop_near_copies(spark, docs, "")
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 3, 4]

@@ -26,7 +26,8 @@ SIMILARITY_PERCENT = 85
 
 # 32 positions of 16 bits in 8 chunks of 4. With one error allowed in a chunk, all pairs that
 # differ in 15 positions or fewer meet. At a similarity of 0.85, 4.8 positions differ on
-# average, and more than 15 in 3 of a million pairs.
+# average, and more than 15 in 3 of a million pairs. At 0.8, 1.4 in 10,000 pairs differ in more
+# than 15; most of them meet as well, and about one pair in a million is missed.
 POSITIONS, CHUNK = 32, 4
 # Text compared within one task, per block; a task holds two blocks at most.
 BLOCK_BYTES = 4 << 20
@@ -183,10 +184,10 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT, id_col:
                         F.col("doc_id").eqNullSafe(component).alias("kept"), "text_hash")
 
 
-def distinct_documents(docs: DataFrame) -> DataFrame:
+def distinct_documents(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """``docs`` (``doc_id, text`` and any other columns) with one row of each component of
-    near-duplicates, that of the smallest id."""
+    near-duplicates, that of the smallest id. ``percent`` is as in ``near_duplicates``."""
     text_hash = "__text_hash"
-    kept = near_duplicates(docs).where("kept").withColumnRenamed("text_hash", text_hash)
+    kept = near_duplicates(docs, percent).where("kept").withColumnRenamed("text_hash", text_hash)
     return keep_rows(docs.withColumn(text_hash, F.xxhash64("text")), kept,
                      "doc_id", text_hash).drop(text_hash)
