@@ -17,7 +17,8 @@ from tidemill.llm.tokenizers import WordIds, read_tokenizer
 from tidemill.llm.toxicity import fit_toxicity, score, toxicity
 
 PARTS = ["a", "Foo", " ", "  ", "\n", "'s", "'re", "1", "é", "\x1c", "\x85", "\u2003", "!", ".",
-         "中", "\u0301", "Σ", "<|endoftext|>", "<|", "\x00"]
+         "中", "\u0301", "Σ", "<|endoftext|>", "<|ENDOFTEXT|>", "<|EndOfText|>", "<|",
+         "\x00"]
 
 
 def test_toxicity_on_held_out_documents(spark, data_root):

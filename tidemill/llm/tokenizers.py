@@ -102,6 +102,7 @@ class WordIds:
         self.tokenizer = load_tokenizer(definition)
         self.merge = fast_merges(definition)._core_bpe.encode_single_piece
         self.known = Remembered(self._word)
+        self.special = [t["content"].lower() for t in json.loads(definition)["added_tokens"]]
 
     def _word(self, word: str) -> bytes:
         if word.isalpha() and is_latin(word):
@@ -117,7 +118,11 @@ class WordIds:
         if not text:
             return b""
         if is_latin(text):
-            text = text.lower()  # fewer words to know; elsewhere this may depend on neighbours
+            # Fewer words to know; beyond Latin-1 this may depend on neighbours. Special tokens
+            # are told from plain text by their case.
+            lower = text.lower()
+            if not any(s in lower for s in self.special):
+                text = lower
         return b"".join(map(self.known.__getitem__, words(text)))
 
 
