@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tidemill.llm.lm_score import fit_network, lm_score
+from tidemill.llm.lm_score import fit_language_model, lm_scores
 from tidemill.llm.packing import pack_documents
 from tidemill.llm.token_counts import Transducer, token_count
 from tidemill.llm.tokenizers import WordIds, read_tokenizer
@@ -43,19 +43,33 @@ def test_toxicity_without_labels_or_text(spark, make_docs):
 
 def test_language_model_prefers_ordinary_order(spark, data_root, make_docs):
     docs = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet"))
-    net = fit_network(docs.where("doc_id % 4 != 0"))
+    model = fit_language_model(docs.where("doc_id % 4 != 0"))
     texts = [r.text for r in docs.where("doc_id % 4 = 0 and lang = 'en' and n_chars > 500").collect()]
     rng, rows = random.Random(1), []
     for i, text in enumerate(texts):
         words = text.split()
         rng.shuffle(words)
         rows += [(2 * i, text), (2 * i + 1, " ".join(words))]
-    got = {r.doc_id: r.lm for r in make_docs(*rows, (-1, None)).select(
-        "doc_id", lm_score(F.col("text"), net).alias("lm")).collect()}
-    assert got[-1] == (0, 0.0)
+    got = {r.doc_id: r for r in lm_scores(make_docs(*rows, (-1, None)), model).collect()}
+    assert got[-1] == (-1, 0, 0.0)
     assert np.mean([got[2 * i].log_prob > got[2 * i + 1].log_prob for i in range(len(texts))]) > 0.8
 
 
+def test_every_word_counts_in_its_class(make_docs):
+    # Made up: 200 frequent words, and rare ones of one ending that were met 5 times and once.
+    frequent = " ".join(f"w{i}" for i in range(200)) + " "
+    docs = make_docs((1, frequent * 9 + "often " * 5 + "soften"))
+    for common_in in (1, 1_000_000):  # joined by word, or known to every task
+        model = fit_language_model(docs, common_in=common_in)
+        if common_in > 1:
+            assert len(model.vocabulary.words) == 202
+        tested = make_docs((1, "w1 often w2"), (2, "w1 soften w2"), (2, "w1 soften w2"),
+                           (3, "w1 unsoften w2"))
+        got = sorted((r.doc_id, r.log_prob) for r in lm_scores(tested, model).collect())
+        assert [i for i, _ in got] == [1, 2, 2, 3]
+        assert np.allclose(np.diff([x for _, x in got]), [np.log(2 / 6), 0, np.log(1 / 2)], atol=1e-4)
+
+
 def test_token_counts_equal_the_tokenizer(make_docs, tokenizer):
     path, rng = tokenizer("byte_bpe_50k.json"), random.Random(2)
     whole, count = Tokenizer.from_file(path), Transducer(read_tokenizer(path)).count

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tidemill.llm.decontamination import with_hits
 from tidemill.llm.exact_dedup import exact_groups
 from tidemill.llm.license_scan import PHRASES, license_notices
-from tidemill.llm.lm_score import fit_network, lm_score
+from tidemill.llm.lm_score import fit_language_model, lm_scores
 from tidemill.llm.near_dedup import near_duplicates
 from tidemill.llm.packing import pack_documents
 from tidemill.llm.personal_data import BASE_KINDS, KINDS, personal_data
@@ -128,7 +128,5 @@ def documents_near_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 def documents_lm_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How well the words of every document follow from their neighbours, whole and per word."""
     docs = read_table(spark, tables_dir, "documents")
-    scored = docs.select("doc_id", lm_score(F.col("text"), fit_network(docs)).alias("lm"))
-    return scored.select("doc_id", "lm.n_words", "lm.log_prob",
-                         (F.col("lm.log_prob") / F.greatest("lm.n_words", F.lit(1)))
-                         .alias("log_prob_per_word"))
+    return lm_scores(docs, fit_language_model(docs)).withColumn(
+        "log_prob_per_word", F.col("log_prob") / F.greatest("n_words", F.lit(1)))
