@@ -101,6 +101,21 @@ def test_overlapping_notices_leave_the_strongest():
     assert [d.label for d in found] == ["apache-2.0"]
 
 
+def test_keywords_lose_no_notice():
+    rules, rng = license_scan.build_rules(), random.Random(7)
+    always = [r._replace(keywords=("",)) for r in rules]
+    parts = sorted({w for r in rules for w in re.findall("[a-z0-9]+", r.pattern.pattern)})
+    names = [re.sub(r"\(\?:([^|()]*)[^()]*\)\??", r"\1", name)
+             for _, name, _ in license_scan.FAMILIES]
+    texts = [" released under the gpl ", " distributed under the apache 2 0 terms ",
+             " without warranties of any kind "]
+    texts += [f" available under the {name} {rng.choice(parts)} " for name in names for _ in range(9)]
+    texts += [" " + " ".join(rng.choices(parts, k=12)) + " " for _ in range(300)]
+    for text in texts:
+        assert license_scan.detections(text, rules) == license_scan.detections(text, always), text
+    assert all(license_scan.detections(text, rules) for text in texts[:3])
+
+
 def plain_words(text):
     return re.findall(r"[a-z0-9\x80-\U0010ffff]+", (text or "").lower())
 

@@ -1,7 +1,7 @@
 """License and copyright notices: ordered signature rules over normalised words.
 
-A rule is a regular expression with a label, a priority and keywords. Rules run only on texts
-that hold one of their keywords. Where detections overlap, one of higher priority suppresses
+A rule is a regular expression with a label, a priority and keywords. Every match of a rule holds
+one of its keywords, so rules run only on texts that do. Where detections overlap, one of higher priority suppresses
 others inside its interval, and among equals the longer one wins.
 """
 
@@ -58,6 +58,29 @@ FAMILIES = [
     ("odbl", r"(?:odbl|open database)", ("1 0", "")),
     ("psf", r"(?:psf|python software foundation)", ("2", "2 0", "")),
 ]
+# Every name of a family holds one of these.
+FAMILY_KEYWORDS = {
+    "apache": (" apache ",),
+    "mit": (" mit ", " expat ", " x11 "),
+    "bsd": (" bsd ",),
+    "gpl": (" gpl ", " general public "),
+    "lgpl": (" lgpl ", " general public "),
+    "agpl": (" agpl ", " affero "),
+    "mpl": (" mpl ", " mozilla "),
+    "epl": (" epl ", " eclipse "),
+    "cddl": (" cddl ", " common development "),
+    "eupl": (" eupl ", " european union "),
+    "artistic": (" artistic ",),
+    "boost": (" boost ",),
+    "isc": (" isc ",),
+    "zlib": (" zlib ",),
+    "unlicense": (" unlicense ",),
+    "wtfpl": (" wtfpl ",),
+    "ofl": (" ofl ", " sil open "),
+    "gfdl": (" gfdl ", " free documentation "),
+    "odbl": (" odbl ", " open database "),
+    "psf": (" psf ", " python software "),
+}
 # How notices name a license; {name} and {version} are filled from the families.
 FORMS = [
     (40, r"(?:licensed|released|distributed|available|published) under (?:the )?(?:terms of )?"
@@ -76,7 +99,7 @@ NOTICES = [
                                     r"public domain"),
     (15, "permission", "permission", r"permission is hereby granted(?: free of charge)?"),
     (15, "permission", "permission", r"used? by permission of the (?:author|publisher|owner)s?"),
-    (15, "no-warranty", "warranty", r"without (?:any )?warrant(?:y|ies) of any kind"),
+    (15, "no-warranty", "warrant", r"without (?:any )?warrant(?:y|ies) of any kind"),
     (15, "redistribution", "redistribution", r"redistribution and use in source and binary "
                                              r"forms"),
     (10, "reserved", "reserved", r"(?:some|no) rights reserved"),
@@ -95,7 +118,7 @@ def build_rules() -> list[Rule]:
         for version in versions:
             full = f"{label}-{version.replace(' ', '.', 1).replace(' ', '-')}" if version else label
             for priority, form in FORMS:
-                add(full, priority + 5 * bool(version), ("licen", "spdx"),
+                add(full, priority + 5 * bool(version), FAMILY_KEYWORDS[label],
                     form.format(name=name, version=version))
     for part in CC_PARTS:
         for version in CC_VERSIONS:
