@@ -101,6 +101,47 @@ def test_overlapping_notices_leave_the_strongest():
     assert [d.label for d in found] == ["apache-2.0"]
 
 
+@pytest.mark.parametrize("label, notice", [
+    ("apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\")"),
+    ("apache-2.0", "http://www.apache.org/licenses/LICENSE-2.0"),
+    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
+            "software and associated documentation files (the \"Software\"), to deal"),
+    ("bsd-3-clause", "BSD 3-Clause License"),
+    ("bsd-3-clause", "Neither the name of the copyright holder nor the names of its contributors "
+                     "may be used to endorse or promote products derived from this software"),
+    ("gpl-3", "This program is under GPLv3."),
+    ("gpl-3", "under the terms of the GNU General Public License as published by the Free Software "
+                "Foundation, either version 3 of the License, or (at your option) any later version"),
+    ("lgpl-2.1", "GNU Lesser General Public License, version 2.1"),
+    ("agpl-3.0", "AGPL-3.0-or-later"),
+    ("mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, "
+                "v. 2.0."),
+    ("epl-2.0", "made available under the terms of the Eclipse Public License 2.0"),
+    ("cddl-1.0", "Common Development and Distribution License, Version 1.0"),
+    ("eupl-1.2", "Licensed under the EUPL, Version 1.2"),
+    ("artistic-2.0", "The Artistic License 2.0"),
+    ("boost-1.0", "Distributed under the Boost Software License, Version 1.0."),
+    ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with "
+            "or without fee is hereby granted, provided that the above copyright notice"),
+    ("zlib", "In no event will the authors be held liable for any damages arising from the use of "
+             "this software."),
+    ("unlicense", "This is free and unencumbered software released into the public domain."),
+    ("wtfpl-2", "DO WHAT THE FUCK YOU WANT TO PUBLIC LICENSE Version 2, December 2004"),
+    ("ofl-1.1", "This Font Software is licensed under the SIL Open Font License, Version 1.1."),
+    ("gfdl-1.3", "under the terms of the GNU Free Documentation License, Version 1.3"),
+    ("odbl-1.0", "Open Database License (ODbL) v1.0"),
+    ("psf-2", "Python Software Foundation License Version 2"),
+    ("cc-by-4.0", "Creative Commons Attribution 4.0 International"),
+    ("cc-by-nc-sa-3.0", "Creative Commons Attribution-NonCommercial-ShareAlike 3.0 Unported"),
+    ("cc-by-sa-4.0", "https://creativecommons.org/licenses/by-sa/4.0/"),
+    ("cc-0-1.0", "CC0 1.0 Universal"),
+])
+def test_notices_as_licenses_word_them(label, notice):
+    text = f" {' '.join(plain_words(notice))} "
+    found = license_scan.detections(text, license_scan.build_rules())
+    assert label in {d.label for d in found}, found
+
+
 def test_keywords_lose_no_notice():
     rules, rng = license_scan.build_rules(), random.Random(7)
     always = [r._replace(keywords=("",)) for r in rules]
@@ -109,7 +150,8 @@ def test_keywords_lose_no_notice():
              for _, name, _ in license_scan.FAMILIES]
     texts = [" released under the gpl ", " distributed under the apache 2 0 terms ",
              " without warranties of any kind "]
-    texts += [f" available under the {name} {rng.choice(parts)} " for name in names for _ in range(9)]
+    texts += [f" available under the {name} {rng.choice(parts)} "
+              for name in names for _ in range(9)]
     texts += [" " + " ".join(rng.choices(parts, k=12)) + " " for _ in range(300)]
     for text in texts:
         assert license_scan.detections(text, rules) == license_scan.detections(text, always), text

@@ -1,8 +1,8 @@
 """License and copyright notices: ordered signature rules over normalised words.
 
 A rule is a regular expression with a label, a priority and keywords. Every match of a rule holds
-one of its keywords, so rules run only on texts that do. Where detections overlap, one of higher priority suppresses
-others inside its interval, and among equals the longer one wins.
+one of its keywords, so rules run only on texts that do. Where detections overlap, one of higher
+priority suppresses others inside its interval, and among equals the longer one wins.
 """
 
 from __future__ import annotations
@@ -52,44 +52,98 @@ FAMILIES = [
     ("isc", r"isc", ("",)),
     ("zlib", r"(?:zlib|zlib libpng)", ("",)),
     ("unlicense", r"(?:the )?unlicense", ("",)),
-    ("wtfpl", r"wtfpl", ("1", "2", "")),
+    ("wtfpl", r"(?:wtfpl|do what the fuck you want to public)", ("1", "2", "")),
     ("ofl", r"(?:ofl|sil open font)", ("1 0", "1 1", "")),
     ("gfdl", r"(?:gfdl|gnu free documentation)", ("1 1", "1 2", "1 3", "")),
     ("odbl", r"(?:odbl|open database)", ("1 0", "")),
     ("psf", r"(?:psf|python software foundation)", ("2", "2 0", "")),
 ]
-# Every name of a family holds one of these.
+# Every name of a family holds one of these; abbreviations may be joined with a version.
 FAMILY_KEYWORDS = {
-    "apache": (" apache ",),
+    "apache": (" apache",),
     "mit": (" mit ", " expat ", " x11 "),
-    "bsd": (" bsd ",),
-    "gpl": (" gpl ", " general public "),
-    "lgpl": (" lgpl ", " general public "),
-    "agpl": (" agpl ", " affero "),
-    "mpl": (" mpl ", " mozilla "),
-    "epl": (" epl ", " eclipse "),
-    "cddl": (" cddl ", " common development "),
-    "eupl": (" eupl ", " european union "),
-    "artistic": (" artistic ",),
-    "boost": (" boost ",),
+    "bsd": (" bsd",),
+    "gpl": (" gpl", " general public "),
+    "lgpl": (" lgpl", " general public "),
+    "agpl": (" agpl", " affero "),
+    "mpl": (" mpl", " mozilla "),
+    "epl": (" epl", " eclipse "),
+    "cddl": (" cddl", " common development "),
+    "eupl": (" eupl", " european union "),
+    "artistic": (" artistic",),
+    "boost": (" boost",),
     "isc": (" isc ",),
     "zlib": (" zlib ",),
     "unlicense": (" unlicense ",),
-    "wtfpl": (" wtfpl ",),
-    "ofl": (" ofl ", " sil open "),
-    "gfdl": (" gfdl ", " free documentation "),
-    "odbl": (" odbl ", " open database "),
-    "psf": (" psf ", " python software "),
+    "wtfpl": (" wtfpl", " do what the fuck "),
+    "ofl": (" ofl", " sil open "),
+    "gfdl": (" gfdl", " free documentation "),
+    "odbl": (" odbl", " open database "),
+    "psf": (" psf", " python software "),
 }
-# How notices name a license; {name} and {version} are filled from the families.
+# Abbreviations that name a license with a version alone, as in "GPLv3" or "MPL-2.0".
+ABBREVIATED = ("gpl", "lgpl", "agpl", "mpl", "epl", "cddl", "eupl", "wtfpl", "ofl", "gfdl", "odbl")
+# How notices name a license; {name} and {version} are filled from the families, the latter with
+# what may stand before it.
 FORMS = [
     (40, r"(?:licensed|released|distributed|available|published) under (?:the )?(?:terms of )?"
-         r"(?:the )?{name}(?: public)?(?: licen[cs]e)?(?: version| v)? {version}"),
-    (30, r"{name} licen[cs]e (?:version |v )?{version}"),
-    (20, r"spdx license identifier {name} {version}"),
+         r"(?:the )?{name}(?: public)?(?: licen[cs]e)?{version}"),
+    (30, r"{name} licen[cs]e{version}"),
+    (20, r"spdx license identifier {name}{version}"),
 ]
-# Creative Commons variants, with and without version.
-CC_PARTS = ("by", "by sa", "by nd", "by nc", "by nc sa", "by nc nd", "zero", "0")
+TITLE = r"{name}{version} licen[cs]e"  # the version first, as in "BSD 3-Clause License"
+BEFORE_VERSION = r"(?: version| v)? ?v?"
+# Sentences by which the texts of licenses, or the notices they ask for, are known: label,
+# keyword, pattern.
+SENTENCES = [
+    ("apache-2.0", "apache org licenses", r"(?:www )?apache org licenses license 2 0"),
+    ("apache-1.1", "apache software foundation",
+     r"this product includes software developed by the apache software foundation"),
+    ("mit", "associated documentation files",
+     r"permission is hereby granted free of charge to any person obtaining a copy of this software "
+     r"and associated documentation files"),
+    ("boost-1.0", "accompanying documentation covered",
+     r"permission is hereby granted free of charge to any person or organization obtaining a copy "
+     r"of the software and accompanying documentation covered by this license"),
+    ("isc", "with or without fee",
+     r"permission to use copy modify and(?: or)? distribute this software for any purpose with or "
+     r"without fee is hereby granted provided that"),
+    ("bsd-0-clause", "with or without fee",
+     r"permission to use copy modify and(?: or)? distribute this software for any purpose with or "
+     r"without fee is hereby granted(?! provided)"),
+    ("bsd-0-clause", " 0bsd ", r"0bsd"),
+    ("bsd", "redistribution and use",
+     r"redistribution and use in source and binary forms with or without modification are "
+     r"permitted"),
+    ("bsd-3-clause", "endorse or promote",
+     r"neither the names? of (?:[^ ]+ ){1,20}may be used to endorse or promote products derived "
+     r"from this software"),
+    ("bsd-4-clause", "all advertising materials",
+     r"all advertising materials mentioning features or use of this software must display the "
+     r"following acknowledge?ment"),
+    *((f"{label}-{version}", "published by the free software",
+       rf"gnu {name}general public license as published by the free software foundation "
+       rf"(?:either )?version {version}")
+      for label, name, versions in (("gpl", "", "123"), ("lgpl", "(?:lesser |library )", "23"),
+                                    ("agpl", "affero ", "3")) for version in versions),
+    ("lgpl-2.1", "published by the free software",
+     r"gnu lesser general public license as published by the free software foundation "
+     r"(?:either )?version 2 1"),
+    ("zlib", "held liable for any damages",
+     r"in no event will the authors be held liable for any damages arising from the use of this "
+     r"software"),
+    ("unlicense", "unencumbered software",
+     r"this is free and unencumbered software released into the public domain"),
+    ("artistic", "artistic control",
+     r"the copyright holder maintains some semblance of artistic control"),
+    ("psf", "python software foundation",
+     r"this license agreement is between the python software foundation"),
+]
+# Creative Commons variants, by abbreviation, full name and address, with and without version.
+_BY, _NC = "attribution", " non ?commercial"
+_SA, _ND = " share ?alike", " no ?deriv(?:ative)?s?(?: works)?"
+CC_PARTS = {"by": _BY, "by sa": _BY + _SA, "by nd": _BY + _ND, "by nc": _BY + _NC,
+            "by nc sa": _BY + _NC + _SA, "by nc nd": _BY + _NC + _ND, "zero": "zero", "0": "0"}
 CC_VERSIONS = ("1 0", "2 0", "2 5", "3 0", "4 0", "")
 # Notices that name no license family: priority, label, keyword, pattern.
 NOTICES = [
@@ -116,15 +170,28 @@ def build_rules() -> list[Rule]:
 
     for label, name, versions in FAMILIES:
         for version in versions:
-            full = f"{label}-{version.replace(' ', '.', 1).replace(' ', '-')}" if version else label
+            number = version.replace(" clause", "-clause").replace(" ", ".")
+            full = f"{label}-{number}" if version else label
+            number = BEFORE_VERSION + version if version else ""
             for priority, form in FORMS:
                 add(full, priority + 5 * bool(version), FAMILY_KEYWORDS[label],
-                    form.format(name=name, version=version))
-    for part in CC_PARTS:
+                    form.format(name=name, version=number))
+            if version:
+                add(full, 35, FAMILY_KEYWORDS[label], TITLE.format(name=name, version=number))
+            if version and label in ABBREVIATED:
+                add(full, 35, FAMILY_KEYWORDS[label], label + number)
+    for label, keyword, pattern in SENTENCES:
+        add(label, 40, (keyword,), pattern)
+    for part, name in CC_PARTS.items():
         for version in CC_VERSIONS:
             label = "-".join(["cc", *part.split(), *([version.replace(" ", ".")] * bool(version))])
-            add(label, 30 + 5 * bool(version) + len(part.split()), (" cc ", "creative commons"),
-                rf"(?:cc|creative commons) {part} {version}")
+            add(label, 30 + 5 * bool(version) + len(part.split()),
+                (" cc ", "creative commons", "creativecommons"),
+                rf"(?:(?:cc|creative commons) (?:{part}|{name})(?: licen[cs]e)?"
+                rf"|creativecommons org licenses {part}) ?{version}")
+    add("cc-0-1.0", 36, (" cc0 ", "creativecommons"),
+        r"(?:cc0 1 0(?: universal)?|creativecommons org publicdomain zero 1 0)")
+    add("cc-0", 31, (" cc0 ",), r"cc0")
     for priority, label, keyword, pattern in NOTICES:
         add(label, priority, (keyword,), pattern)
     return sorted(rules, key=lambda r: -r.priority)
