@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tidemill.llm.decontamination import with_hits
 from tidemill.llm.exact_dedup import exact_groups
 from tidemill.llm.license_scan import PHRASES, license_notices
+from tidemill.llm.line_quality import judge_quality
 from tidemill.llm.lm_score import fit_language_model, lm_scores
 from tidemill.llm.near_dedup import near_duplicates
 from tidemill.llm.packing import pack_documents
@@ -130,3 +131,8 @@ def documents_lm_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents")
     return lm_scores(docs, fit_language_model(docs)).withColumn(
         "log_prob_per_word", F.col("log_prob") / F.greatest("n_words", F.lit(1)))
+
+
+def documents_line_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents to keep by the quality of their lines and words."""
+    return judge_quality(read_table(spark, tables_dir, "documents")).select("doc_id", "quality.*")
