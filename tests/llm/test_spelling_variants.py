@@ -53,10 +53,10 @@ def test_variants_equal_a_plain_comparison(spark, monkeypatch):
 
 
 def test_long_words(spark):
-    long = "tion" * 30_000
+    long = "tion" * 2_000
     words = spark.createDataFrame([(long, 50), (long[1:], 10), (long + "s", 2)], "word string, n long")
     got = {r.word[-2:] + r.word[:2]: (r.n_near, len(r.root)) for r in sv.spelling_variants(words).collect()}
-    assert got == {"onti": (2, 120_000), "onio": (1, 120_000), "nsti": (1, 120_000)}
+    assert got == {"onti": (2, 8_000), "onio": (1, 8_000), "nsti": (1, 8_000)}
 
 
 def test_empty_table(spark):

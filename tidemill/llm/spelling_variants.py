@@ -24,6 +24,8 @@ from tidemill.session import run_dir
 LEAST_LETTERS, LEAST_COUNT = 6, 5
 # Letters of a gram. A word of the least length has room for two grams that lie apart.
 SHORTEST, LONGEST = 2, LEAST_LETTERS - 2
+# Both grams of a word are chosen from its first places, so longer words need no more lists.
+PLACES = 64
 # A gram is frequent if it takes more than one in so many places of all words. This bounds the
 # dictionary: no more than so many grams of one length can be frequent.
 FREQUENT_IN = 20_000
@@ -65,9 +67,9 @@ def frequent_grams(words: DataFrame) -> dict[str, int]:
 
 
 def decompose(word: str, frequent: dict[str, int]) -> list[Gram]:
-    """The gram at each place of a word."""
+    """The gram at each place of a word, as far as grams of other words may be chosen there."""
     grams = []
-    for place in range(len(word) - SHORTEST + 1):
+    for place in range(min(len(word) - SHORTEST, PLACES) + 1):
         end = place + SHORTEST
         while end - place < LONGEST and end <= len(word) and word[place:end] in frequent:
             end += 1
@@ -101,7 +103,7 @@ def filed(words: DataFrame, frequent: dict[str, int]) -> DataFrame:
             listed, merge = [], []
             for word in batch["word"]:
                 grams, n = decompose(word, frequent), len(word)
-                a, b = lists_to_merge(grams, frequent)
+                a, b = lists_to_merge(grams[:PLACES], frequent)
                 listed.append([(g.letters, g.place, n) for g in grams])
                 merge.append([(a.letters, a.place, n), (b.letters, b.place, n),
                               (a.letters, a.place, n + 1), (b.letters, b.place + 1, n + 1)])
