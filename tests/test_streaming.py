@@ -259,3 +259,53 @@ def test_process_window_stream_flushes_once(spark):
         jobs.flush_pending_windows(spark, f"{base}/out", summary, schema)
     got = tables.read_batches(spark, f"{base}/out", schema).collect()
     assert sorted(map(tuple, got)) == [("a", 1), ("a", 1), ("b", 1)]
+
+
+def _peak(peak, reading):
+    return reading if reading.value > peak.value else peak
+
+
+def test_fold_stream_equals_one_fold_across_batches_and_restart(spark):
+    base = tempfile.mkdtemp(prefix="run-")
+    last = _stage(spark, f"{base}/src", READINGS[:2])
+    for files in (READINGS[2:], []):
+        jobs.reduce_readings(spark, f"{base}/src", f"{base}/out", f"{base}/ck", _peak,
+                             max_files_per_trigger=1)
+        last = _stage(spark, f"{base}/src", files, start=last)
+    jobs.reduce_readings(spark, f"{base}/src", f"{base}/out", f"{base}/ck", _peak)
+    got = sorted(map(tuple, spark.read.parquet(f"{base}/out").collect()))
+    assert got == [(0, "a", 3, 1), (1, "a", 1, 2), (2, "b", 5, 4), (3, "a", 11, 8), (4, "a", 7, 16),
+                   (5, "b", 12, 32), (7, "a", 9, 64), (8, "a", 8, 128), (9, "a", 22, 256),
+                   (10, "c", 40, 1)]
+
+
+def test_unusual_readings_do_not_depend_on_the_cuts(spark):
+    # Made-up readings near 10 or 11 with a few far off and one repeated device level.
+    values = [10 + i % 2 if i % 9 else 500 + i for i in range(60)]
+    lines = [f"{d},{i},{v}" for i, v in enumerate(values) for d in ("x", "y")]
+
+    def reports(cuts):
+        base = tempfile.mkdtemp(prefix="run-")
+        _stage(spark, f"{base}/src", [lines[a:b] for a, b in zip([0, *cuts], [*cuts, len(lines)])])
+        jobs.unusual_readings(spark, f"{base}/src", f"{base}/out", f"{base}/ck", history=10,
+                              max_files_per_trigger=1)
+        return sorted(map(tuple, spark.read.parquet(f"{base}/out").collect()))
+
+    whole = reports([])
+    assert [r[3] for r in whole if r[1] == "x"] == [500 + i for i in range(18, 60, 9)]
+    assert reports([7, 50, 51]) == whole
+
+
+def test_windows_flushed_twice_are_given_out_once(spark):
+    from tidemill.plans.user_functions import WINDOW_SUMMARY_SCHEMA, window_summary
+
+    base, last = tempfile.mkdtemp(prefix="run-"), 0
+    for files in ([["a,3,1", "b,25,2"]], [["b,26,4", "a,41,8"]], [["a,43,16", "a,95,32"]]):
+        last = _stage(spark, f"{base}/src", files, start=last)
+        jobs.process_window_stream(spark, f"{base}/src", f"{base}/out", f"{base}/ck",
+                                   window_summary, WINDOW_SUMMARY_SCHEMA)
+        jobs.flush_pending_windows(spark, f"{base}/out", window_summary, WINDOW_SUMMARY_SCHEMA)
+    got = tables.read_batches(spark, f"{base}/out", WINDOW_SUMMARY_SCHEMA)
+    # Lines for a window that a flush has given out are late.
+    assert sorted((r.id, r.window_start.timestamp() % 100, r.value) for r in got.collect()) == [
+        ("a", 0, 1), ("a", 40, 8), ("a", 90, 32), ("b", 20, 2)]

@@ -14,7 +14,7 @@ from __future__ import annotations
 import time
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,6 +29,8 @@ from tidemill.sinks.named_files import named_text_stream, write_named_text
 from tidemill.sinks.text_files import hour_bucket
 from tidemill.sources import message_log as ml
 from tidemill.sources.tables import LINE_SCHEMA, MESSAGE_SCHEMA, SEQ_VALUE_SCHEMA
+from tidemill.streaming.stateful import (keyed_reduce_stream, rocksdb_state,
+                                         unusual_values_stream)
 
 
 def read_stream(spark: SparkSession, source: str | DataFrame, schema: T.StructType,
@@ -85,6 +87,40 @@ def parse_with_quarantine(spark: SparkSession, source: str, out: str, quarantine
     return run(writer, until_done)
 
 
+def reduce_readings(spark: SparkSession, source: str | DataFrame, out: str, checkpoint: str,
+                    reducer: Callable[[Row, Row], Row], glob: str | None = None,
+                    until_done: bool = True, max_files_per_trigger: int | None = None):
+    """Fold ``reducer`` over each device's valid readings (``id, ts, value``), emitting every result.
+
+    Results go to a Parquet table (``seq, id, ts, value``), each once across restarts.
+    """
+    lines = read_stream(spark, source, LINE_SCHEMA, glob, max_files_per_trigger)
+    events, _ = parse_lenient(lines.select("seq", "value"))
+    results = keyed_reduce_stream(events.select("seq", "id", "ts", "value"), "id", "seq", reducer)
+    writer = (results.writeStream.format("parquet").outputMode("append")
+              .option("checkpointLocation", checkpoint).option("path", out))
+    with rocksdb_state(spark):
+        return run(writer, until_done)
+
+
+def unusual_readings(spark: SparkSession, source: str | DataFrame, out: str, checkpoint: str,
+                     history: int = 50, factor: float = 6.0, glob: str | None = None,
+                     until_done: bool = True, max_files_per_trigger: int | None = None):
+    """Report valid readings far from what their device sent just before, each once.
+
+    See :func:`tidemill.streaming.stateful.unusual_values_stream`. Reports are a Parquet table
+    (``seq, id, ts, value, usual, spread``).
+    """
+    lines = read_stream(spark, source, LINE_SCHEMA, glob, max_files_per_trigger)
+    events, _ = parse_lenient(lines.select("seq", "value"))
+    reports = unusual_values_stream(events.select("seq", "id", "ts", "value"), "id", "seq", "value",
+                                    history, factor)
+    writer = (reports.writeStream.format("parquet").outputMode("append")
+              .option("checkpointLocation", checkpoint).option("path", out))
+    with rocksdb_state(spark):
+        return run(writer, until_done)
+
+
 def running_word_count(spark: SparkSession, source: str, out: str, checkpoint: str,
                        printed: str | None = None, glob: str | None = None,
                        until_done: bool = True, max_files_per_trigger: int | None = None):
@@ -340,17 +376,11 @@ def _late_marked(events: DataFrame, carried: int | None, size_s: int, delay_ms:
                             F.lit(False))).drop("_t", "_in_batch")
 
 
-def _not_flushed(spark: SparkSession, root: str, base: int | None, batch_id: int,
-                 rows: DataFrame, closed) -> DataFrame:
-    """``rows`` without the windows given out by an end-of-input flush after version ``base``.
-
-    The list of those windows, without the ones that have since ``closed``, goes on to the
-    version of this micro-batch.
-    """
-    if base is None or base not in tables.committed_versions(root):
+def _not_flushed(spark: SparkSession, root: str, rows: DataFrame) -> DataFrame:
+    """``rows`` without the windows that an end-of-input flush has given out."""
+    if not tables.committed_versions(root):
         return rows
-    flushed = tables.read_version(spark, root, base)
-    tables.write_version(flushed.filter(~closed), root, batch_id)
+    flushed = spark.read.parquet(root).select("id", "_wstart")
     return rows.join(flushed, ["id", "_wstart"], "left_anti")
 
 
@@ -399,7 +429,7 @@ def lenient_window_sums_to_text(spark: SparkSession, source: str, out: str, quar
             else:
                 closed_flag = _close_point(F.lit(new_max).cast("long"), F.col("_wstart"),
                                            size_s, delay_ms)
-            partial = _not_flushed(spark, f"{state}/flushed", base, batch_id, partial, closed_flag)
+            partial = _not_flushed(spark, f"{state}/flushed", partial)
             merged = partial.groupBy("id", "_wstart").agg(
                 F.min("first_seq").alias("first_seq"), F.min_by("ts", "first_seq").alias("ts"),
                 F.sum("value").cast("long").alias("value")).persist()
@@ -425,18 +455,13 @@ def flush_open_windows(spark: SparkSession, out: str, label: str = "sum result="
     if base is None:
         return
     open_windows = tables.read_version(spark, f"{state}/windows", base)
+    if base in tables.committed_versions(f"{state}/flushed"):
+        return
+    open_windows = _not_flushed(spark, f"{state}/flushed", open_windows)
     text = open_windows.select(event_line(F.col("id"), F.col("ts"), F.col("value"), label)
                                .alias("value"))
     tables.write_batch(text, out, f"{base}-end", fmt="text")
-    _mark_flushed(spark, open_windows, f"{state}/flushed", base)
-
-
-def _mark_flushed(spark: SparkSession, windows: DataFrame, root: str, base: int) -> None:
-    """Keep later micro-batches from giving out ``windows`` again."""
-    given = windows.select("id", "_wstart").distinct()
-    if base in tables.committed_versions(root):
-        given = given.unionByName(tables.read_version(spark, root, base)).distinct()
-    tables.write_version(given, root, base)
+    tables.write_version(open_windows.select("id", "_wstart"), f"{state}/flushed", base)
 
 
 def run_until_rows(writer, rows: int, processing_time: str = "1 second",
@@ -543,21 +568,35 @@ def counter_total(spark: SparkSession, counters: str) -> DataFrame:
         F.sum("value").cast("long").alias("value"))
 
 
+def _last_closed(max_ts_s: int | None, size_s: int, delay_ms: int) -> int:
+    """The latest window start that a watermark built from ``max_ts_s`` has closed."""
+    return -1 << 62 if max_ts_s is None else (max_ts_s * 1000 - delay_ms) // 1000 - size_s
+
+
+def _with_window(rows: DataFrame, size_s: int) -> DataFrame:
+    return rows.select("seq", "id", "ts", "value",
+                       F.timestamp_seconds("_wstart").alias("window_start"),
+                       F.timestamp_seconds(F.col("_wstart") + size_s).alias("window_end"))
+
+
 def process_window_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
                           fn, schema, size_s: int = 10, delay_s: int = 2,
                           glob: str | None = None, until_done: bool = True,
                           max_files_per_trigger: int | None = None):
     """Call ``fn(key, (start, end), chunks)`` once per device window, when the window closes.
 
-    Valid reading lines wait in a versioned table beside the output (``<out>/_pending``)
-    until the watermark (largest event time seen, minus ``delay_s``, minus 1 ms) passes their
-    window's end; then the window's records go through
-    :func:`tidemill.operators.udf.process_window` and its rows are published in that
-    micro-batch's folder of ``out``. Lines that come after their window closed are late and
-    dropped. :func:`flush_pending_windows` processes what is still open at the end of input.
+    Valid reading lines wait beside the output (``<out>/_pending``) until the watermark (largest
+    event time seen, minus ``delay_s``, minus 1 ms) passes their window's end; then the window's
+    records go through :func:`tidemill.operators.udf.process_window` and its rows are published in
+    that micro-batch's folder of ``out``. Lines that come after their window closed are late and
+    dropped.
+
+    A waiting line is written once, in files sorted by window, and read once: the watermark closes
+    windows in order, so each micro-batch reads the range of windows that it closes and skips all
+    other files. :func:`flush_pending_windows` processes what is still open at the end of input.
     """
     lines = read_stream(spark, source, LINE_SCHEMA, glob, max_files_per_trigger)
-    pending_root, max_root = f"{out}/_pending", f"{out}/_max"
+    pending, max_root = f"{out}/_pending", f"{out}/_max"
     delay_ms = delay_s * 1000
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
@@ -567,23 +606,23 @@ def process_window_stream(spark: SparkSession, source: str, out: str, checkpoint
             base = tables.latest_before(max_root, batch_id)
             carried = (tables.read_version(spark, max_root, base).first()["max_ts"]
                        if base is not None else None)
-            waiting = _late_marked(events, carried, size_s, delay_ms).filter(~F.col("_late")).select(
+            batch_max = events.agg(F.max(F.col("ts").cast("long"))).first()[0]
+            new_max = max((x for x in (carried, batch_max) if x is not None), default=None)
+            closed = _last_closed(new_max, size_s, delay_ms)
+            kept = _late_marked(events, carried, size_s, delay_ms).filter(~F.col("_late")).select(
                 "seq", "id", "ts", "value", "_wstart")
+            ready = kept.filter(F.col("_wstart") <= closed)
             if base is not None:
-                waiting = waiting.unionByName(tables.read_version(spark, pending_root, base))
-            batch_max = events.agg(F.max(F.col("ts").cast("long"))).first()[0]
-            known = [x for x in (carried, batch_max) if x is not None]
-            new_max = max(known) if known else None
-            closing = (_close_point(F.lit(new_max).cast("long"), F.col("_wstart"), size_s,
-                                    delay_ms) if new_max is not None else F.lit(False))
-            waiting = _not_flushed(spark, f"{out}/_flushed", base, batch_id, waiting, closing)
-            ready = waiting.filter(closing).select(
-                "seq", "id", "ts", "value",
-                F.timestamp_seconds("_wstart").alias("window_start"),
-                F.timestamp_seconds(F.col("_wstart") + size_s).alias("window_end"))
+                before = _last_closed(carried, size_s, delay_ms)
+                waited = spark.read.schema(PENDING_SCHEMA).parquet(pending).drop("batch_id")
+                ready = ready.unionByName(waited.filter(
+                    (F.col("_wstart") > before) & (F.col("_wstart") <= closed)))
+            ready = _with_window(_not_flushed(spark, f"{out}/_flushed", ready), size_s)
             tables.write_batch(process_window(ready, "id", "window_start", "window_end", fn,
                                               schema), out, batch_id)
-            tables.write_version(waiting.filter(~closing), pending_root, batch_id)
+            waiting = kept.filter(F.col("_wstart") > closed)
+            tables.write_batch(waiting.repartitionByRange("_wstart").sortWithinPartitions("_wstart"),
+                               pending, batch_id)
             tables.write_version(spark.createDataFrame([(new_max,)], "max_ts long"), max_root,
                                  batch_id)
         finally:
@@ -593,16 +632,20 @@ def process_window_stream(spark: SparkSession, source: str, out: str, checkpoint
     return run(writer, until_done)
 
 
-def flush_pending_windows(spark: SparkSession, out: str, fn, schema, size_s: int = 10) -> None:
+PENDING_SCHEMA = "seq long, id string, ts int, value int, _wstart long, batch_id string"
+
+
+def flush_pending_windows(spark: SparkSession, out: str, fn, schema, size_s: int = 10,
+                          delay_s: int = 2) -> None:
     """At end of input, process every window the stream still holds open (once)."""
     base = tables.latest_before(f"{out}/_max")
-    if base is None:
+    if base is None or base in tables.committed_versions(f"{out}/_flushed"):
         return
-    pending = tables.read_version(spark, f"{out}/_pending", base)
-    waiting = pending.select(
-        "seq", "id", "ts", "value",
-        F.timestamp_seconds("_wstart").alias("window_start"),
-        F.timestamp_seconds(F.col("_wstart") + size_s).alias("window_end"))
-    tables.write_batch(process_window(waiting, "id", "window_start", "window_end", fn, schema),
-                       out, f"{base}-end")
-    _mark_flushed(spark, pending, f"{out}/_flushed", base)
+    closed = _last_closed(tables.read_version(spark, f"{out}/_max", base).first()["max_ts"],
+                          size_s, delay_s * 1000)
+    waiting = spark.read.schema(PENDING_SCHEMA).parquet(f"{out}/_pending").drop("batch_id").filter(
+        F.col("_wstart") > closed)
+    waiting = _not_flushed(spark, f"{out}/_flushed", waiting)
+    tables.write_batch(process_window(_with_window(waiting, size_s), "id", "window_start",
+                                      "window_end", fn, schema), out, f"{base}-end")
+    tables.write_version(waiting.select("id", "_wstart").distinct(), f"{out}/_flushed", base)

@@ -1,23 +1,41 @@
-"""Per-key state carried across micro-batches: one output row per input row.
-
-Spark's streaming aggregations emit one row per key and micro-batch, and window functions
-(``OVER``) are not allowed on streams. A running count or fold that must emit a value for
-every input row therefore keeps its accumulator in ``applyInPandasWithState``: within a
-micro-batch each key's rows arrive together and are sorted by arrival order, and the state
-(kept in the checkpointed state store) continues the count in the next batch and after a
-restart. The source must deliver micro-batches in arrival order.
+"""Per-key state carried across micro-batches, with one output row per input row or event.
+
+Spark's streaming aggregations emit one row per key and micro-batch. A fold that must emit every
+step, or a comparison with earlier rows of the same key, keeps what it needs of the past in
+``transformWithState``. Spark stores it per key in RocksDB and writes the changed keys with each
+checkpoint, so the work of a micro-batch follows its own rows, not all keys ever seen.
+
+Within a micro-batch all rows of a key come together and are put in order; the source must
+deliver micro-batches in that order as well. A key's rows of one micro-batch are held in memory,
+so ``max_files_per_trigger`` bounds what the busiest key needs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StatefulProcessor
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+@contextmanager
+def rocksdb_state(spark: SparkSession) -> Iterator[None]:
+    """Queries started within keep their state in RocksDB; others keep the session's setting."""
+    before = spark.conf.get(PROVIDER, None)
+    spark.conf.set(PROVIDER, ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.unset(PROVIDER) if before is None else spark.conf.set(PROVIDER, before)
+
 
 def running_count_stream(rows: DataFrame, key: str, order: list[str], out: str = "n") -> DataFrame:
     """For every row, the number of rows with the same ``key`` up to it (in ``order``)."""
@@ -36,25 +54,88 @@ def running_count_stream(rows: DataFrame, key: str, order: list[str], out: str =
         step, schema, "seen long", "append", GroupStateTimeout.NoTimeout)
 
 
-def keyed_fold_stream(rows: DataFrame, key: str, order: str, value: str,
-                      reducer: Callable[[object, object], object],
-                      value_type: T.DataType) -> DataFrame:
-    """Fold ``reducer`` over each key's values in arrival order, emitting every step."""
-    schema = T.StructType([rows.schema[key], rows.schema[order],
-                           T.StructField(value, value_type)])
-    state_schema = T.StructType([T.StructField("acc", value_type)])
+class _Fold(StatefulProcessor):
+    """Keeps one record per key: the result so far."""
 
-    def step(group_key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        acc = state.get[0] if state.exists else None
-        started = state.exists
-        pdf = pd.concat(list(batches), ignore_index=True).sort_values(order, kind="stable")
-        out = []
-        for v in pdf[value].tolist():
-            acc = reducer(acc, v) if started else v
-            started = True
-            out.append(acc)
-        state.update((acc,))
-        yield pd.DataFrame({key: pdf[key].values, order: pdf[order].values, value: out})
+    def __init__(self, order: str, fields: T.StructType, reducer: Callable[[Row, Row], Row]):
+        self.order, self.fields, self.reducer = order, fields, reducer
 
-    return rows.groupBy(key).applyInPandasWithState(
-        step, schema, state_schema, "append", GroupStateTimeout.NoTimeout)
+    def init(self, handle) -> None:
+        self.result = handle.getValueState("result", self.fields)
+
+    def handleInputRows(self, key, rows: Iterator[Row], timers) -> Iterator[Row]:
+        names = self.fields.names
+        record = Row(*names)
+        result = record(*self.result.get()) if self.result.exists() else None
+        for row in sorted(rows, key=lambda r: r[self.order]):
+            new = record(*(row[name] for name in names))
+            result = new if result is None else self.reducer(result, new)
+            yield Row(**{self.order: row[self.order]}, **result.asDict())
+        self.result.update(tuple(result))
+
+    def close(self) -> None:
+        pass
+
+
+def keyed_reduce_stream(records: DataFrame, key: str, order: str,
+                        reducer: Callable[[Row, Row], Row]) -> DataFrame:
+    """Fold ``reducer`` over each key's records in ``order`` and emit the result after each.
+
+    A key's first record is itself the first result; every later one gives ``reducer(result so
+    far, record)``, which returns a record with the same fields. Records have all columns but
+    ``order``. The result so far outlives micro-batches and restarts, so results are those of
+    one uninterrupted fold. Start the query within :func:`rocksdb_state`.
+    """
+    fields = T.StructType([f for f in records.schema if f.name != order])
+    schema = T.StructType([records.schema[order], *fields])
+    return records.groupBy(key).transformWithState(
+        _Fold(order, fields, reducer), schema, "append", "None")
+
+
+class _Unusual(StatefulProcessor):
+    """Keeps the latest values of each key, oldest first."""
+
+    def __init__(self, order: str, value: str, history: int, factor: float, columns: list[str]):
+        self.order, self.value, self.columns = order, value, columns
+        self.history, self.factor = history, factor
+
+    def init(self, handle) -> None:
+        self.latest = handle.getValueState("latest", "values array<double>")
+
+    def handleInputRows(self, key, batches: Iterator[pd.DataFrame], timers) -> Iterator[pd.DataFrame]:
+        rows = pd.concat(list(batches), ignore_index=True).sort_values(self.order, kind="stable")
+        before = list(self.latest.get()[0]) if self.latest.exists() else []
+        values = np.concatenate([before, rows[self.value].to_numpy(np.float64)])
+        self.latest.update((values[-self.history:].tolist(),))
+        first = max(self.history - len(before), 0)  # row with enough values before it
+        for start in range(first, len(rows), CHUNK_ROWS):
+            part = rows.iloc[start:start + CHUNK_ROWS]
+            at = start + len(before)
+            windows = np.lib.stride_tricks.sliding_window_view(
+                values[at - self.history:at + len(part) - 1], self.history)
+            usual = np.median(windows, axis=1)
+            spread = np.median(np.abs(windows - usual[:, None]), axis=1)
+            odd = np.abs(part[self.value].to_numpy(np.float64) - usual) > self.factor * spread
+            if odd.any():
+                yield part[self.columns][odd].assign(usual=usual[odd], spread=spread[odd])
+
+    def close(self) -> None:
+        pass
+
+
+# Rows whose windows of earlier values are in memory at once.
+CHUNK_ROWS = 20_000
+
+
+def unusual_values_stream(records: DataFrame, key: str, order: str, value: str,
+                          history: int = 50, factor: float = 6.0) -> DataFrame:
+    """Records whose ``value`` is far from the ``history`` values of their key just before it.
+
+    ``usual`` is the median of these values and ``spread`` the median of their distances from it;
+    a record is unusual if it is more than ``factor`` times the spread away. A key's first
+    ``history`` records are not judged. Start the query within :func:`rocksdb_state`.
+    """
+    schema = T.StructType([*records.schema, T.StructField("usual", T.DoubleType()),
+                           T.StructField("spread", T.DoubleType())])
+    return records.groupBy(key).transformWithStateInPandas(
+        _Unusual(order, value, history, factor, records.columns), schema, "append", "None")
