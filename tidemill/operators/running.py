@@ -5,38 +5,35 @@ that window puts every row of a key into one task: a device or word holding a th
 rows would make one task do a third of the work. A global running aggregate (no key) is worse:
 an unpartitioned window moves every row into a single task.
 
-This module splits such groups into contiguous ``seq`` blocks instead:
+All groups are split into the same contiguous blocks of the order instead:
 
-1. Rows are cut into equal-width ranges of the first order column, sized so that a block
-   holds about ``rows_per_block`` rows (so the count grows with the data).
+1. Block edges are quantiles of the first order column, from one mergeable sketch per task, so
+   every block holds about as many rows as the next, wherever the values lie.
 2. One partial aggregate per ``(key, block)`` is computed with a normal ``groupBy`` (map-side
-   combine: the summary pass reads only the columns it needs and shuffles one row per block
-   and task).
+   combine: one row per key, block and task is shuffled).
 3. The prefix over earlier blocks of the same key is a window over that small table.
-4. Each row combines its block's prefix with a window inside its own block. The join on
-   (key, block) and that window share one shuffle, which is balanced because blocks split
-   every hot key; a global prefix table (one row per block) is broadcast when small.
-
-Only keys holding at least ``max(min_hot_rows, rows / max_hot_keys)`` rows take the blocked
-path; every other key uses the plain keyed window, which already spreads evenly. The global
-case (no key) always takes the blocked path.
+4. Each prefix joins its key's next block as one more row, placed before all others, and the
+   running aggregate is a plain window over ``(key, block)``. A key's rows are spread over as many
+   tasks as it has blocks, and nothing is joined.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 KINDS = ("sum", "count", "max", "min", "first", "concat")
 _BLK = "_blk"
-_HOT = "_hot"
-# Largest block-prefix table (one row per block) that is broadcast explicitly.
-BROADCAST_BLOCKS = 200_000
-# Fewest blocks a blocked prefix uses (fewer only when there are fewer rows).
-MIN_BLOCKS = 1024
+_CARRIED = "_carried"
+# Rows that one task may hold of one key, and of a table that has no key.
+ROWS_PER_BLOCK = 1_000_000
+# Blocks of a table without a key, which are its only tasks (fewer if there are fewer rows).
+MIN_BLOCKS = 256
+# The sketch of the quantiles grows with the number of blocks, not with the rows.
+MAX_BLOCKS = 50_000
 
 
 @dataclass(frozen=True)
@@ -61,183 +58,121 @@ def _frame(spec, include_current: bool, order: list[str] | None = None):
     return spec.rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
 
 
-def _window_expr(agg: RunningAgg, w) -> Column:
-    v = F.col(agg.value) if agg.value else None
-    if agg.kind == "sum":
-        return F.sum(v).over(w)
-    if agg.kind == "count":
-        return F.count(F.lit(1)).over(w)
-    if agg.kind == "max":
-        return F.max(v).over(w)
-    if agg.kind == "min":
-        return F.min(v).over(w)
-    if agg.kind == "first":
-        return F.first(v).over(w)
-    return _joined(F.collect_list(v).over(w))
-
-
 def _joined(values: Column) -> Column:
     """All values as one string; null where there are none."""
     return F.when(F.size(values) > 0, F.array_join(values, ""))
 
 
-def _block_partial(agg: RunningAgg, order: list[str]) -> Column:
-    v = F.col(agg.value) if agg.value else None
-    if agg.kind == "sum":
-        return F.sum(v)
+def _start(agg: RunningAgg) -> Column:
+    """What a single row contributes."""
     if agg.kind == "count":
-        return F.count(F.lit(1))
-    if agg.kind == "max":
-        return F.max(v)
-    if agg.kind == "min":
-        return F.min(v)
-    ordered = F.struct(*[F.col(c) for c in order])
+        return F.lit(1).cast("long")
     if agg.kind == "first":
-        return F.min_by(F.struct(v.alias("v")), ordered)  # the first value may be null
-    pairs = F.array_sort(F.collect_list(F.when(
-        v.isNotNull(), F.struct(ordered.alias("o"), v.alias("v")))))
-    return _joined(F.transform(pairs, lambda p: p["v"]))
+        return F.struct(F.col(agg.value).alias("v"))  # the first value may be null
+    return F.col(agg.value)
 
 
-def _prefix_over_blocks(agg: RunningAgg, part: str, w) -> Column:
-    p = F.col(part)
+def _over(agg: RunningAgg, values: Column, w) -> Column:
+    """The aggregate of contributions, or of aggregates of earlier ones, over a window."""
     if agg.kind in ("sum", "count"):
-        return F.sum(p).over(w)
-    if agg.kind == "max":
-        return F.max(p).over(w)
-    if agg.kind == "min":
-        return F.min(p).over(w)
-    if agg.kind == "first":
-        return F.first(p).over(w)
-    return _joined(F.collect_list(p).over(w))
+        return F.sum(values).over(w)
+    if agg.kind == "concat":
+        return _joined(F.collect_list(values).over(w))
+    return {"max": F.max, "min": F.min, "first": F.first}[agg.kind](values).over(w)
 
 
-def _combine(agg: RunningAgg, before: Column, within: Column) -> Column:
-    if agg.kind == "sum":
-        return F.when(before.isNull() & within.isNull(), F.lit(None)).otherwise(
-            F.coalesce(before, F.lit(0)) + F.coalesce(within, F.lit(0)))
-    if agg.kind == "count":
-        return F.coalesce(before, F.lit(0)) + F.coalesce(within, F.lit(0))
-    if agg.kind == "max":
-        return F.greatest(before, within)
-    if agg.kind == "min":
-        return F.least(before, within)
+def _block_total(agg: RunningAgg, values: Column, order: list[str]) -> Column:
+    """The aggregate of a key's contributions in one block."""
+    if agg.kind in ("sum", "count"):
+        return F.sum(values)
+    if agg.kind in ("max", "min"):
+        return {"max": F.max, "min": F.min}[agg.kind](values)
+    ordered = F.struct(*[F.col(c) for c in order])
     if agg.kind == "first":
-        return F.when(before.isNull(), within).otherwise(before["v"])
-    return F.when(before.isNull() & within.isNull(), F.lit(None)).otherwise(
-        F.concat(F.coalesce(before, F.lit("")), F.coalesce(within, F.lit(""))))
-
-
-def _plain(df: DataFrame, keys: list[str], order: list[str], aggs: list[RunningAgg],
-           include_current: bool) -> DataFrame:
-    w = _frame(Window.partitionBy(*keys).orderBy(*order), include_current, order)
-    return df.select("*", *[_window_expr(a, w).alias(a.out) for a in aggs])
-
-
-def _bounds(df: DataFrame, col: str):
-    row = df.agg(F.count(F.lit(1)).alias("n"), F.min(col).alias("lo"),
-                 F.max(col).alias("hi")).first()
-    return int(row["n"]), row["lo"], row["hi"]
+        return F.min_by(values, ordered)
+    pairs = F.array_sort(F.collect_list(F.when(
+        values.isNotNull(), F.struct(ordered.alias("o"), values.alias("v")))))
+    return _joined(F.transform(pairs, lambda p: p["v"]))
 
 
-def _block_count(rows: int, rows_per_block: int, max_blocks: int, min_blocks: int) -> int:
-    wanted = max(min_blocks, -(-rows // max(1, rows_per_block)))
-    return max(1, min(max_blocks, wanted, rows))
+def _edges(df: DataFrame, column: str, rows_per_block: int, min_blocks: int) -> list[int]:
+    """Values that cut ``column`` into blocks of about as many rows each."""
+    def quantiles(blocks: int):
+        parts = [i / blocks for i in range(1, blocks)]
+        sketch = F.percentile_approx(column, parts, max(10_000, 4 * blocks))
+        return df.agg(F.count(column), sketch).first()
 
+    rows, found = quantiles(MIN_BLOCKS)
+    blocks = min(MAX_BLOCKS, max(min_blocks, -(-rows // rows_per_block)))
+    if not rows or blocks < 2:
+        return []
+    if blocks > MIN_BLOCKS:
+        _, found = quantiles(blocks)
+    steps = min(blocks, len(found) + 1)
+    return sorted({found[i * (len(found) + 1) // steps - 1] for i in range(1, steps)})
 
-def _blocked(df: DataFrame, keys: list[str], order: list[str], aggs: list[RunningAgg],
-             include_current: bool, rows_per_block: int, max_blocks: int, block_cols: int,
-             bounds=None) -> DataFrame:
-    cut_col = order[block_cols - 1]
-    rows, lo, hi = bounds if bounds is not None else _bounds(df, cut_col)
-    if lo is None:
-        return df.select("*", *[F.lit(None).alias(a.out) for a in aggs])
-    # Many more blocks than cores, so blocks hash evenly over tasks even for modest inputs;
-    # the only cost is a longer (still small) block-prefix table.
-    floor = max(MIN_BLOCKS, 8 * df.sparkSession.sparkContext.defaultParallelism)
-    blocks = _block_count(rows, rows_per_block, max_blocks, floor)
-    lo, hi = int(lo), int(hi)
-    width = max(1, -(-(hi - lo + 1) // blocks))
-    bucket = F.floor((F.col(cut_col) - F.lit(lo)) / F.lit(width)).cast("long")
-    if block_cols > 1:
-        # Leading order columns stay whole; the block is (leading..., bucket of the next).
-        bucket = F.struct(*[F.col(c) for c in order[:block_cols - 1]], bucket.alias("_b"))
-    cut = df.withColumn(_BLK, bucket)
-
-    parts = [f"_part{i}" for i in range(len(aggs))]
-    summary = cut.groupBy(*keys, _BLK).agg(
-        *[_block_partial(a, order).alias(p) for a, p in zip(aggs, parts)])
-    earlier = Window.partitionBy(*keys).orderBy(_BLK).rowsBetween(Window.unboundedPreceding, -1)
-    pkeys = [f"_pk{i}" for i in range(len(keys))]
-    prefix = summary.select(
-        *[F.col(k).alias(pk) for k, pk in zip(keys, pkeys)],
-        F.col(_BLK).alias("_pblk"),
-        *[_prefix_over_blocks(a, p, earlier).alias(f"_before{i}")
-          for i, (a, p) in enumerate(zip(aggs, parts))])
-    if not keys and block_cols == 1 and blocks <= BROADCAST_BLOCKS:
-        # One row per block, at most BROADCAST_BLOCKS of them: a bounded broadcast.
-        prefix = F.broadcast(prefix)
-    # Otherwise the planner joins on (key, block), whose partitioning the window below reuses;
-    # AQE still broadcasts the prefix table when it measures it small.
-    cond = [F.col(k).eqNullSafe(F.col(pk)) for k, pk in zip(keys, pkeys)]
-    cond.append(F.col(_BLK).eqNullSafe(F.col("_pblk")))
-    joined = cut.join(prefix, cond, "inner")
 
-    inner = _frame(Window.partitionBy(*keys, _BLK).orderBy(*order), include_current, order)
-    outs = [_combine(a, F.col(f"_before{i}"), _window_expr(a, inner)).alias(a.out)
-            for i, a in enumerate(aggs)]
-    return joined.select(*df.columns, *outs)
+def _with_block(df: DataFrame, column: str, edges: list[int]) -> DataFrame:
+    """``df`` with the number of the block that its value of ``column`` lies in."""
+    if not edges:
+        return df.withColumn(_BLK, F.lit(0))
+    place = "_place"
+    splits = [float("-inf"), *sorted({float(e) for e in edges}), float("inf")]
+    buckets = Bucketizer(splits=splits, inputCol=place, outputCol=_BLK, handleInvalid="keep")
+    return (buckets.transform(df.withColumn(place, F.col(column).cast("double"))).drop(place)
+            .withColumn(_BLK, F.col(_BLK).cast("int")))
 
 
 def running_aggregate(df: DataFrame, keys: list[str], order: list[str],
                       aggs: list[RunningAgg], include_current: bool = True,
-                      rows_per_block: int = 1_000_000, max_blocks: int = 1 << 20,
-                      max_hot_keys: int = 100_000, min_hot_rows: int = 1_000_000,
-                      block_cols: int = 1, bounds_from: DataFrame | None = None) -> DataFrame:
+                      rows_per_block: int = ROWS_PER_BLOCK, block_cols: int = 1,
+                      bounds_from: DataFrame | None = None) -> DataFrame:
     """Add running aggregates per key in ``order`` (unique per key), one value per row.
 
     ``include_current=False`` gives the aggregate over strictly earlier rows (null or 0 when
     there are none); with a single order column, rows tied with the current one count as
-    not earlier. Blocks are formed from the first ``block_cols`` order columns: the leading
-    ones as they are and the last of them, which must be integral, cut into equal ranges
-    holding about ``rows_per_block`` rows each.
-
-    A key is hot when it holds at least ``max(min_hot_rows, rows / max_hot_keys)`` rows, so
-    there are at most ``max_hot_keys`` hot keys and no cold key holds more than that share.
+    not earlier. Blocks are formed from the first ``block_cols`` order columns, which are numbers
+    without nulls: the leading ones as they are and the last of them cut at its quantiles.
 
     ``bounds_from`` may name a cheaper table holding a superset of the rows' order values (for
-    example the raw input before parsing and filtering); block sizes are taken from it.
+    example the raw input before parsing and filtering); block edges are taken from it.
     """
     keys, order = list(keys), list(order)
     cut_col = order[block_cols - 1]
-    bounds = _bounds(bounds_from if bounds_from is not None else df, cut_col)
-    if not keys:
-        return _blocked(df, [], order, aggs, include_current, rows_per_block, max_blocks,
-                        block_cols, bounds)
-
-    threshold = max(min_hot_rows, -(-bounds[0] // max_hot_keys), 1)
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    # At most max_hot_keys keys can reach the threshold: a bounded list on the driver.
-    hot_keys = counts.filter(F.col("_n") >= threshold).select(*keys).collect()
-    if not hot_keys:
-        return _plain(df, keys, order, aggs, include_current)
-
-    hkeys = [f"_hk{i}" for i in range(len(keys))]
-    hot_schema = T.StructType([T.StructField(h, df.schema[k].dataType)
-                               for k, h in zip(keys, hkeys)])
-    hot = df.sparkSession.createDataFrame([tuple(r) for r in hot_keys], hot_schema)
-    hot = hot.withColumn(_HOT, F.lit(True))
-    cond = [F.col(k).eqNullSafe(F.col(h)) for k, h in zip(keys, hkeys)]
-    flagged = df.join(F.broadcast(hot), cond, "left").drop(*hkeys)
-    hot_rows = flagged.filter(F.col(_HOT).isNotNull()).drop(_HOT)
-    cold_rows = flagged.filter(F.col(_HOT).isNull()).drop(_HOT)
-    return (_plain(cold_rows, keys, order, aggs, include_current)
-            .unionByName(_blocked(hot_rows, keys, order, aggs, include_current, rows_per_block,
-                                  max_blocks, block_cols, bounds)))
+    least = 1 if keys else MIN_BLOCKS
+    edges = _edges(bounds_from if bounds_from is not None else df, cut_col, rows_per_block, least)
+    cut = _with_block(df, cut_col, edges)
+    if block_cols > 1:
+        cut = cut.withColumn(_BLK, F.struct(*order[:block_cols - 1], F.col(_BLK).alias("_b")))
+
+    parts = [f"_part{i}" for i in range(len(aggs))]
+    given = cut.select("*", *[_start(a).alias(p) for a, p in zip(aggs, parts)])
+    if edges or block_cols > 1:
+        totals = given.groupBy(*keys, _BLK).agg(
+            *[_block_total(a, F.col(p), order).alias(p) for a, p in zip(aggs, parts)])
+        earlier = Window.partitionBy(*keys).orderBy(_BLK).rowsBetween(Window.unboundedPreceding, -1)
+        carried = totals.select(*keys, _BLK, *[_over(a, F.col(p), earlier).alias(p)
+                                               for a, p in zip(aggs, parts)], F.lit(True).alias(_CARRIED))
+        known = F.lit(False)
+        for p in parts:
+            known = known | F.col(p).isNotNull()
+        same_types = [F.col(p).cast(carried.schema[p].dataType).alias(p) for p in parts]
+        given = given.select(*[c for c in given.columns if c not in parts], *same_types,
+                             F.lit(False).alias(_CARRIED))
+        # A carried row has no order values: nulls come first.
+        given = given.unionByName(carried.filter(known), allowMissingColumns=True)
+    inner = _frame(Window.partitionBy(*keys, _BLK).orderBy(*order), include_current, order)
+    results = [_over(a, F.col(p), inner) for a, p in zip(aggs, parts)]
+    results = [r["v"] if a.kind == "first" else F.coalesce(r, F.lit(0)) if a.kind == "count" else r
+               for a, r in zip(aggs, results)]
+    out = given.select("*", *[r.alias(a.out) for a, r in zip(aggs, results)])
+    if _CARRIED in out.columns:
+        out = out.filter(~F.col(_CARRIED))
+    return out.select(*df.columns, *[a.out for a in aggs])
 
 
 def prefix_max_before(df: DataFrame, order: list[str], value: str, out: str,
-                      rows_per_block: int = 1_000_000,
+                      rows_per_block: int = ROWS_PER_BLOCK,
                       bounds_from: DataFrame | None = None) -> DataFrame:
     """Largest ``value`` among rows strictly earlier in ``order`` over the whole table.
 
