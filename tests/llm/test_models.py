@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tidemill.llm.lm_score import fit_language_model, lm_scores
-from tidemill.llm.packing import pack_documents
+from tidemill.llm.packing import Packer, owed, pack_documents
 from tidemill.llm.token_counts import Transducer, token_count
 from tidemill.llm.tokenizers import WordIds, read_tokenizer
 from tidemill.llm.toxicity import fit_toxicity, score, toxicity
@@ -114,3 +114,36 @@ def test_packing_is_a_round_trip(spark, make_docs, tokenizer):
             at += length
         assert at <= 512 and at & (at - 1) == 0  # full, or a power of two
     assert pack_documents(make_docs((1, "a")).limit(0), path).count() == 0
+
+
+def test_packing_ends_when_some_sources_have_run_dry():
+    rng = random.Random(8)
+    for _ in range(300):
+        sources = rng.choice((3, 75))
+        packer = Packer({s: 1 / sources for s in range(sources)}, 0, 64, last=False)
+        added = 0
+        for s in range(sources):
+            for i in range(rng.randrange(9)):
+                n = rng.choice((1, 1, 40))
+                packer.add(i, s, 0, n, bytes(4 * n))
+                added += n
+        turns = 0
+        for pieces in packer.drain(0):
+            added -= sum(p[2] for p in pieces)
+            turns += 1
+            assert turns < 10_000
+        assert added == 0
+
+
+def test_what_sources_are_owed(spark):
+    pieces = spark.createDataFrame([("a", 60), ("b", 20), ("rare", 5), (None, 15)],
+                                   "source string, length long")
+    shares = {"a": 0.5, "b": 0.3, None: 0.1, "\0other": 0.1}
+    assert {s: round(n) for s, n in owed(pieces, shares).items()} == {
+        "a": -10, "b": 10, None: -5, "\0other": 5}
+    assert set(owed(pieces.limit(0), shares).values()) == {0}
+
+
+def test_language_model_of_no_texts(make_docs):
+    none = make_docs((1, "a")).limit(0)
+    assert lm_scores(none, fit_language_model(none)).count() == 0

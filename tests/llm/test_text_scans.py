@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -201,3 +202,34 @@ def test_clean_documents_keep_their_columns(spark, make_docs):
     assert clean.columns == docs.columns
     assert {r.doc_id for r in clean.collect()} == {1, 3}
     assert clean_documents(docs, benchmark.limit(0)).count() == 3
+
+
+def test_repeated_notices_take_time_in_proportion():
+    rules = license_scan.build_rules()
+
+    def scan(n):
+        text = " licensed under the mit license all rights reserved no 1" * n + " "
+        start = time.process_time()
+        found = license_scan.detections(text, rules)
+        places = list(license_scan.phrase_places(text.encode()))
+        assert [w for w, _ in places] == [5 + 10 * i for i in range(n)] and len(found) >= n
+        return time.process_time() - start
+
+    assert scan(16_000) < 20 * scan(2_000)
+
+
+def test_suppressed_detections_equal_a_comparison_of_all():
+    rng = random.Random(9)
+    for _ in range(300):
+        text = "".join(rng.choices("abc", k=40))
+        rules = [license_scan.Rule(str(i), rng.randrange(4), ("",), re.compile("".join(
+            rng.choices("abc.", k=rng.randrange(1, 7))))) for i in range(9)]
+        found = sorted((license_scan.Detection(r.label, r.priority, m.start(), m.end())
+                        for r in rules for m in r.pattern.finditer(text)),
+                       key=lambda d: (-d.priority, d.start - d.end, d.start, int(d.label)))
+        kept = []
+        for d in found:
+            if not any(k.start <= d.start and d.end <= k.end for k in kept):
+                kept.append(d)
+        got = license_scan.detections(text, rules)
+        assert [d[2:] for d in got] == [d[2:] for d in sorted(kept, key=lambda d: (d.start, d.end))]

@@ -4,7 +4,8 @@ Every source has a queue and a target share of all tokens. Sequences are filled
 robin: each earns its share of a sequence as credit, is served while it has credit, and carries
 what it could not use or has overdrawn to the next sequence. Each partition packs what it can
 at the target mix. Text that would spoil the mix, because other sources have run dry there, is
-dealt anew over fewer partitions, where it meets the sources it lacked.
+dealt anew over fewer partitions, where it meets the sources it lacked. What the first partitions
+owe a source by then is its credit in the second ones.
 """
 
 from __future__ import annotations
@@ -45,8 +46,8 @@ ARROW_PIECES = [*((n, pa.int64()) for n in NUMBERS), ("source", pa.string()), ("
 class Queue:
     """Documents of one source that wait to be packed."""
 
-    def __init__(self, share: float):
-        self.share, self.credit, self.tokens = share, 0.0, 0
+    def __init__(self, share: float, credit: float = 0.0):
+        self.share, self.credit, self.tokens = share, credit, 0
         self.docs: deque = deque()
 
     def add(self, doc_id, source, start: int, total: int, ids: bytes) -> None:
@@ -69,8 +70,9 @@ class Queue:
 class Packer:
     """Fills the sequences of one task."""
 
-    def __init__(self, shares: dict, first_sequence: int, length: int, last: bool):
-        self.queues = {s: Queue(share) for s, share in shares.items()}
+    def __init__(self, shares: dict, first_sequence: int, length: int, last: bool,
+                 credits: dict | None = None):
+        self.queues = {s: Queue(share, (credits or {}).get(s, 0.0)) for s, share in shares.items()}
         self.next_sequence, self.length, self.last = first_sequence, length, last
 
     def add(self, doc_id, source, start: int, total: int, ids: bytes) -> None:
@@ -139,7 +141,7 @@ class Packer:
     def unpacked(self) -> list[tuple]:
         """A sequence's worth of tokens of the source that is furthest ahead of its share."""
         total = self.waiting
-        q = max(self.queues.values(), key=lambda q: q.tokens - q.share * total)
+        q = max((q for q in self.queues.values() if q.tokens), key=lambda q: q.tokens - q.share * total)
         credit = q.credit
         rows = [(doc_id, start, len(ids) // 4, None, whole, None, None, source, bytes(ids))
                 for doc_id, source, start, whole, ids in q.take(self.length)]
@@ -157,8 +159,21 @@ def source_shares(docs: DataFrame) -> dict:
     return shares | {OTHER: max(0.0, 1 - sum(shares.values()))}
 
 
+def owed(pieces: DataFrame, shares: dict) -> dict:
+    """By how many tokens each source is behind its share of all packed ``pieces``."""
+    known = pieces.sparkSession.createDataFrame([(s, s) for s in shares], "name string, queue string")
+    # A null source has a queue of its own, so "other" stands for those that have none.
+    queue = F.when(F.col("name").isNull() & F.col("source").isNotNull(), OTHER).otherwise(F.col("queue"))
+    served = {r["queue"]: r["n"] for r in (
+        pieces.groupBy("source").agg(F.sum("length").alias("n"))
+        .join(known, F.col("source").eqNullSafe(F.col("name")), "left")
+        .groupBy(queue.alias("queue")).agg(F.sum("n").alias("n")).collect())}
+    total = sum(served.values())
+    return {s: share * total - served.get(s, 0) for s, share in shares.items()}
+
+
 def _pack(rows: DataFrame, reader: Callable[[], Callable[[dict], tuple]], shares: dict,
-          level: int, length: int, last: bool) -> DataFrame:
+          level: int, length: int, last: bool, credits: dict | None = None) -> DataFrame:
     """Pack each partition of ``rows``; ``reader``, called once in each task, gives a function
     that makes what a queue takes from a row."""
     id_type = rows.schema["doc_id"].dataType
@@ -172,7 +187,7 @@ def _pack(rows: DataFrame, reader: Callable[[], Callable[[dict], tuple]], shares
 
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = (level << 24) + TaskContext.get().partitionId()
-        packer, read, out = Packer(shares, task << 32, length, last), reader(), []
+        packer, read, out = Packer(shares, task << 32, length, last, credits), reader(), []
         for got in batches:
             # A few rows at a time: as Python strings, texts take several times their size.
             for row in (r for i in range(0, len(got), ROWS) for r in got.slice(i, ROWS).to_pylist()):
@@ -230,6 +245,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, length: int = LENGTH,
     first = spark.read.parquet(path)
     rest = first.where("sequence_id is null")
     tokens = rest.agg(F.sum("length")).first()[0] or 0
-    again = _pack(rest.repartition(1 + tokens // (2 * WAITING)), waiting, shares, 1, length,
-                  last=True)
-    return first.where("sequence_id is not null").unionAll(again).drop("ids")
+    packed, tasks = first.where("sequence_id is not null"), 1 + tokens // (2 * WAITING)
+    credits = {s: n / tasks for s, n in owed(packed, shares).items()}
+    again = _pack(rest.repartition(tasks), waiting, shares, 1, length, last=True, credits=credits)
+    return packed.unionAll(again).drop("ids")
