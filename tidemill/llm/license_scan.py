@@ -8,6 +8,7 @@ priority suppresses others inside its interval, and among equals the longer one
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -210,9 +211,16 @@ def detections(text: str, rules: list[Rule]) -> list[Detection]:
                       for m in rule.pattern.finditer(text)]
     found.sort(key=lambda d: (-d.priority, d.start - d.end, d.start))
     kept: list[Detection] = []
+    # Intervals taken that lie in no other one: both their starts and their ends rise.
+    starts: list[int] = []
+    ends: list[int] = []
     for d in found:
-        if not any(k.start <= d.start and d.end <= k.end for k in kept):
-            kept.append(d)
+        at = bisect_right(starts, d.start)
+        if at and ends[at - 1] >= d.end:
+            continue
+        kept.append(d)
+        inside = slice(bisect_left(starts, d.start), bisect_right(ends, d.end))
+        starts[inside], ends[inside] = [d.start], [d.end]
     return sorted(kept, key=lambda d: (d.start, d.end))
 
 
@@ -220,9 +228,11 @@ def phrase_places(text: bytes) -> Iterator[tuple[int, str]]:
     """(word number, label) of every place of a phrase in PHRASES."""
     for phrase, label in PHRASES.items():
         spaced = f" {phrase} ".encode()
-        at = text.find(spaced)
+        at, counted, number = text.find(spaced), 0, 0
         while at >= 0:
-            yield text.count(b" ", 0, at), label
+            number += text.count(b" ", counted, at)
+            counted = at
+            yield number, label
             at = text.find(spaced, at + 1)
 
 

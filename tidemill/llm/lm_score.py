@@ -189,6 +189,9 @@ def fit_network(texts: DataFrame, words: dict[bytes, int]) -> Network:
 
     got = (context_counts(texts, words).repartition(1)
            .mapInPandas(fit, "left array<float>, right array<float>, out array<float>").first())
+    if got is None:  # no texts
+        return Network(np.zeros((CLASSES, HIDDEN), np.float32), np.zeros((CLASSES, HIDDEN), np.float32),
+                       np.zeros((HIDDEN + 1, CLASSES), np.float32))
     return Network(*(np.array(got[k], np.float32).reshape(-1, width) for k, width in
                      (("left", HIDDEN), ("right", HIDDEN), ("out", CLASSES))))
 
