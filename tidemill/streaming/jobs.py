@@ -22,15 +22,15 @@ from tidemill.functions.render import event_line, pair_text
 from tidemill.functions.text import decode_utf8, index_text
 from tidemill.operators.events import event_time, parse_lenient
 from tidemill.operators.running import prefix_max_before
-from tidemill.operators.text import running_word_counts, tokenize
+from tidemill.operators.text import tokenize
 from tidemill.operators.udf import process_window
 from tidemill.sinks import tables
 from tidemill.sinks.named_files import named_text_stream, write_named_text
 from tidemill.sinks.text_files import hour_bucket
 from tidemill.sources import message_log as ml
 from tidemill.sources.tables import LINE_SCHEMA, MESSAGE_SCHEMA, SEQ_VALUE_SCHEMA
-from tidemill.streaming.stateful import (keyed_reduce_stream, rocksdb_state,
-                                         unusual_values_stream)
+from tidemill.streaming.stateful import (keep_first_stream, keyed_reduce_stream, rocksdb_state,
+                                         running_count_stream, unusual_values_stream)
 
 
 def read_stream(spark: SparkSession, source: str | DataFrame, schema: T.StructType,
@@ -126,38 +126,29 @@ def running_word_count(spark: SparkSession, source: str, out: str, checkpoint: s
                        until_done: bool = True, max_files_per_trigger: int | None = None):
     """Running word count: every token emits ``n``, its word's count so far, never restarting.
 
-    Each micro-batch computes its tokens' running counts with the batch operator (frequent
-    words split into arrival blocks) and adds the word totals of all earlier batches, which
-    live in a versioned table beside the output (``<out>/_state``). Rows go to per-batch
-    folders of ``out``; with ``printed`` each row is also written as the text ``(word,n)``.
+    The count of each word is kept in the checkpoint's state store, where a micro-batch reads and
+    writes only the words it has. Rows go to per-batch folders of ``out``; with ``printed`` each
+    row is also written as the text ``(word,n)``.
     """
     lines = read_stream(spark, source, SEQ_VALUE_SCHEMA, glob, max_files_per_trigger)
-    state = f"{out}/_state"
+    counted = running_count_stream(tokenize(lines).select("seq", "pos", "word"), "word",
+                                   ["seq", "pos"])
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        tokens = tokenize(batch.select("seq", "value")).persist()
+        if not printed:
+            tables.write_batch(batch, out, batch_id)
+            return
+        rows = batch.persist()
         try:
-            counted = running_word_counts(tokens)
-            base = tables.latest_before(state, batch_id)
-            totals = tokens.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
-            if base is not None:
-                before = tables.read_version(spark, state, base)
-                earlier = before.withColumnRenamed("count", "_before")
-                counted = (counted.join(earlier, "word", "left")
-                           .withColumn("n", F.col("n") + F.coalesce("_before", F.lit(0))))
-                totals = totals.unionByName(before)
-            rows = counted.select("seq", "pos", "word", F.col("n").cast("long").alias("n"))
             tables.write_batch(rows, out, batch_id)
-            if printed:
-                text = rows.select(pair_text(F.col("word"), F.col("n")).alias("value"))
-                tables.write_batch(text, printed, batch_id, fmt="text")
-            merged = totals.groupBy("word").agg(F.sum("count").cast("long").alias("count"))
-            tables.write_version(merged, state, batch_id)
+            text = rows.select(pair_text(F.col("word"), F.col("n")).alias("value"))
+            tables.write_batch(text, printed, batch_id, fmt="text")
         finally:
-            tokens.unpersist()
+            rows.unpersist()
 
-    writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(each_batch)
-    return run(writer, until_done)
+    writer = counted.writeStream.option("checkpointLocation", checkpoint).foreachBatch(each_batch)
+    with rocksdb_state(spark):
+        return run(writer, until_done)
 
 
 def window_sum_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
@@ -528,38 +519,28 @@ def counted_keep_first(spark: SparkSession, records: DataFrame, out: str, counte
     """Records counted by a named counter, then keyed by value with a keep-first reduce.
 
     ``records`` is a stream of ``seq, value``. Each record emits ``seq`` and the value of the
-    first record of its key. The first value per key lives in a versioned table beside the
-    output (``<out>/_state``); each micro-batch joins its records to it and adds the keys it
-    sees for the first time. The counter's value for each micro-batch is published once to
-    ``counters`` (``name, value`` rows), so summing that table gives the total over all
-    batches and restarts. With ``printed``, results are also written there as lines of text.
+    first record of its key, which the checkpoint's state store keeps. The counter's value for each
+    micro-batch is published once to ``counters`` (``name, value`` rows), so summing that table
+    gives the total over all batches and restarts. With ``printed``, results are also written there
+    as lines of text.
     """
-    state = f"{out}/_state"
+    keyed = records.select("seq", F.col("value").alias("key"), "value")
+    firsts = keep_first_stream(keyed, "key", "seq", "value").select("seq", "value")
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("seq", F.col("value").alias("key"), "value").persist()
+        rows = batch.persist()
         try:
-            in_batch = rows.groupBy("key").agg(F.min_by("value", "seq").alias("_batch_first"))
-            base = tables.latest_before(state, batch_id)
-            firsts = in_batch.select("key", F.col("_batch_first").alias("first"))
-            if base is not None:
-                known = tables.read_version(spark, state, base)
-                firsts = (in_batch.join(known, "key", "full")
-                          .select("key", F.coalesce("first", "_batch_first").alias("first")))
-            firsts = firsts.persist()
-            emitted = rows.join(firsts, "key").select("seq", F.col("first").alias("value"))
-            tables.write_batch(emitted, out, batch_id)
+            tables.write_batch(rows, out, batch_id)
             if printed:
-                tables.write_batch(emitted.select("value"), printed, batch_id, fmt="text")
-            tables.write_version(firsts, state, batch_id)
+                tables.write_batch(rows.select("value"), printed, batch_id, fmt="text")
             count = spark.createDataFrame([(counter, rows.count())], "name string, value long")
             tables.write_batch(count, counters, batch_id)
-            firsts.unpersist()
         finally:
             rows.unpersist()
 
-    writer = records.writeStream.option("checkpointLocation", checkpoint).foreachBatch(each_batch)
-    return run(writer, until_done, processing_time=processing_time)
+    writer = firsts.writeStream.option("checkpointLocation", checkpoint).foreachBatch(each_batch)
+    with rocksdb_state(spark):
+        return run(writer, until_done, processing_time=processing_time)
 
 
 def counter_total(spark: SparkSession, counters: str) -> DataFrame:

@@ -45,7 +45,9 @@ def running_count_stream(rows: DataFrame, key: str, order: list[str], out: str =
 
     def step(group_key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         seen = state.get[0] if state.exists else 0
-        pdf = pd.concat(list(batches), ignore_index=True).sort_values(order, kind="stable")
+        pdf = pd.concat(list(batches), ignore_index=True)
+        if len(pdf) > 1:
+            pdf = pdf.sort_values(order, kind="stable")
         pdf[out] = seen + np.arange(1, len(pdf) + 1, dtype="int64")
         state.update((int(seen + len(pdf)),))
         yield pdf[columns + [out]]
@@ -54,6 +56,22 @@ def running_count_stream(rows: DataFrame, key: str, order: list[str], out: str =
         step, schema, "seen long", "append", GroupStateTimeout.NoTimeout)
 
 
+def keep_first_stream(rows: DataFrame, key: str, order: str, value: str) -> DataFrame:
+    """Every row with the ``value`` of the first row of its ``key``."""
+    columns = rows.columns
+    state_schema = T.StructType([T.StructField("first", rows.schema[value].dataType)])
+
+    def step(group_key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        pdf = pd.concat(list(batches), ignore_index=True)
+        if not state.exists:
+            state.update((pdf[value].iloc[pdf[order].argmin()],))
+        pdf[value] = state.get[0]
+        yield pdf[columns]
+
+    return rows.groupBy(key).applyInPandasWithState(
+        step, rows.schema, state_schema, "append", GroupStateTimeout.NoTimeout)
+
+
 class _Fold(StatefulProcessor):
     """Keeps one record per key: the result so far."""
 
