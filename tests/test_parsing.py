@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.errors import PySparkException
 
-from tidemill.operators.events import parse_lenient, parse_strict
+from tidemill.operators.events import parse_lenient, parse_strict, repair_lines
 
 # Lines made up for the test: each exercises one parsing rule.
 CASES = [
@@ -74,3 +74,19 @@ def test_strict_parse_passes_clean_lines(spark):
 def test_strict_failure_survives_pruning(spark):
     with pytest.raises(PySparkException, match="invalid reading line"):
         parse_strict(_lines(spark)).count()
+
+
+def test_lines_damaged_in_their_formatting_are_repaired(spark):
+    # Made-up damaged lines and what is rescued of them.
+    cases = {
+        "a;5;7": ("a", 5, 7), " a , 5\t,7\r": (" a ", 5, 7), "a,5.0,7.00": ("a", 5, 7),
+        "a,1772410132123,7": ("a", 1772410132, 7), "a,-3000000000001,7": None,
+        "a,-2147483649,7": ("a", -2147484, 7), "a;b,5.0,7": ("a;b", 5, 7), "a, 5 ,7,x": ("a", 5, 7),
+        "a,5.5,7": None, "a,5.,7": None, "a,5,3000000000": None, "a,5": None, "": None, ";;": None,
+        None: None, "a,12345678901234567890123456789012345678901234567890,7": None,
+    }
+    rows = [(i, text, "damaged") for i, text in enumerate(cases)]
+    events, left = repair_lines(spark.createDataFrame(rows, "seq long, value string, reason string"))
+    want = [(i, *event) for i, event in enumerate(cases.values()) if event]
+    assert sorted(map(tuple, events.collect())) == want
+    assert sorted(left.collect()) == [r for r, event in zip(rows, cases.values()) if not event]

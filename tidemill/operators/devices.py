@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemill.operators.events import window_start_seconds
 from tidemill.operators.running import RunningAgg, running_aggregate
 
 DAY_S = 86_400
@@ -69,3 +70,25 @@ def alarm_changes(signals: DataFrame, last: DataFrame | None = None) -> DataFram
     on, was_on = F.pmod("signal", F.lit(2)), F.pmod(F.coalesce(before, F.lit(0)), F.lit(2))
     return ranked.where(on != was_on).select(
         "seq", "id", "ts", "value", F.when(on == 1, "raised").otherwise("cleared").alias("state"))
+
+
+def filled_timeline(events: DataFrame, size_s: int = 10, max_age_s: int = 300) -> DataFrame:
+    """An even series per ``id``: one row for each window of ``size_s`` with a reading in force.
+
+    In force is the latest reading (by ``ts``, then ``seq``) before the window's end, for up to
+    ``max_age_s``. ``lines`` counts the readings within the window, 0 where one is carried over.
+    """
+    start = window_start_seconds(F.col("ts"), size_s).alias("_start")
+    windows = events.groupBy("id", start).agg(
+        F.max(F.struct("ts", "seq", "value")).alias("last"), F.count(F.lit(1)).alias("lines"))
+    # Readings are combined by window first, so a device has no more rows here than the time has
+    # windows.
+    following = F.lead("_start").over(Window.partitionBy("id").orderBy("_start"))
+    oldest = F.floor((F.col("last.ts") + F.lit(max_age_s).cast("long") - F.col("_start")) / size_s) - 1
+    steps = F.greatest(F.lit(0).cast("long"), F.least(
+        oldest, F.coalesce((following - F.col("_start")) / size_s - 1, oldest).cast("long")))
+    return windows.withColumn("_steps", steps).select(
+        "id", "_start", "last", "lines", F.explode(F.sequence(F.lit(0).cast("long"), "_steps")).alias("i")
+    ).select("id", F.timestamp_seconds(F.col("_start") + F.col("i") * size_s).alias("window_start"),
+             "last.ts", "last.value",
+             F.when(F.col("i") == 0, F.col("lines")).otherwise(F.lit(0)).cast("long").alias("lines"))

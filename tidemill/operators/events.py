@@ -73,6 +73,35 @@ def parse_strict(lines: DataFrame, text_col: str = "value") -> DataFrame:
     return parsed.filter(guard).select(*keep)
 
 
+def repair_lines(quarantine: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split quarantined lines (``seq, value, reason``) into ``(events, quarantine)``.
+
+    Lines are repaired whose damage is only in their formatting: ``;`` for every comma, white space
+    around a number, a decimal point with zeros only, and a time in milliseconds. The device id is
+    never changed. All other lines stay in quarantine as they are.
+    """
+    raw = F.col("value")
+    line = F.when(F.instr(raw, ",") == 0, F.translate(raw, ";", ",")).otherwise(raw)
+
+    def number(i: int) -> Column:
+        bare = F.regexp_replace(F.get("_f", i), r"^[ \t\r]+|[ \t\r]+\z", "")
+        return ascii_digits(F.regexp_replace(bare, r"\.0+\z", ""))
+
+    fields = (quarantine.withColumn("_f", split_dropping_trailing(line, ","))
+              .withColumns({"_ts": number(1), "_value": number(2)}))
+    whole = F.when(F.col("_ts").rlike(r"^[+-]?[0-9]+\z"), F.col("_ts").try_cast("decimal(38,0)"))
+    seconds = F.coalesce(ascii_int(F.col("_ts")), F.floor(whole / 1000).try_cast("int"))
+    typed = fields.select("seq", "value", "reason", F.get("_f", 0).alias("id"),
+                          F.size("_f").alias("_n"), seconds.alias("ts"),
+                          ascii_int(F.col("_value")).alias("number"))
+    repaired = F.coalesce((F.col("_n") >= 3) & F.col("ts").isNotNull() & F.col("number").isNotNull(),
+                          F.lit(False))
+    # As in the parser, a generator keeps filters from running the repair again.
+    judged = typed.select("*", F.inline(F.array(F.struct(repaired.alias("_repaired")))))
+    return (judged.filter("_repaired").select("seq", "id", "ts", F.col("number").alias("value")),
+            judged.filter("not _repaired").select("seq", "value", "reason"))
+
+
 def event_time(ts_seconds: Column) -> Column:
     """The instant ``ts`` seconds after the epoch; no 32-bit overflow for any int ``ts``."""
     return F.timestamp_seconds(ts_seconds.cast("long"))

@@ -57,6 +57,11 @@ def consumer_lag_history(spark: SparkSession, tables_dir: str) -> DataFrame:
                                  committed_offsets(spark, tables_dir))
 
 
+def consumer_delay_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long messages waited for each group, by hour, and how many still wait."""
+    return ml.processing_delays(message_log(spark, tables_dir), committed_offsets(spark, tables_dir))
+
+
 def message_log_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Offset ranges missing from the archived log, with the times around each."""
     return ml.missing_offsets(message_log(spark, tables_dir))

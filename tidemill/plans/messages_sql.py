@@ -92,3 +92,17 @@ newest AS (
 )
 SELECT "partition", "offset", decode(key) AS key, "timestamp", decode(value) AS value
 FROM newest WHERE age = 1 AND value IS NOT NULL"""
+
+
+CONSUMER_DELAY_HOURLY_SQL = f"""WITH {DISTINCT_CTE},
+delays AS (
+  SELECT g.group_id, m.topic, date_trunc('hour', m."timestamp" AT TIME ZONE 'UTC') AS hour,
+         (SELECT min(epoch_us(c.committed_at)) FROM committed_offsets c
+          WHERE c.group_id = g.group_id AND c.topic = m.topic AND c."partition" = m."partition"
+            AND c.next_offset > m."offset") - epoch_us(m."timestamp") AS delay
+  FROM msgs m JOIN (SELECT DISTINCT group_id, topic FROM committed_offsets) g USING (topic)
+)
+SELECT group_id, topic, hour, count(*) AS messages, count(*) - count(delay) AS waiting,
+       quantile_disc(delay, 0.5) / 1e6 AS median_s, quantile_disc(delay, 0.95) / 1e6 AS p95_s,
+       max(delay) / 1e6 AS max_s
+FROM delays GROUP BY ALL"""

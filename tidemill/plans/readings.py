@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.functions.render import event_line
-from tidemill.operators.devices import activity_sessions
-from tidemill.operators.events import (event_time, parse_lenient, parse_strict,
+from tidemill.operators.devices import activity_sessions, filled_timeline
+from tidemill.operators.events import (event_time, parse_lenient, parse_strict, repair_lines,
                                        with_tumbling_window)
 from tidemill.operators.running import RunningAgg, running_aggregate
 from tidemill.operators.sketches import quantiles
@@ -20,6 +20,7 @@ from tidemill.operators.watermarks import (MAX_BEFORE, bounded_ms, late_marked,
                                            with_periodic_max_before)
 from tidemill.operators.windows import window_sums
 from tidemill.session import run_dir, shared_dir
+from tidemill.sinks import tables
 from tidemill.sources.tables import event_lines
 
 EVENT_COLS = ["seq", "id", "ts", "value"]
@@ -304,3 +305,26 @@ def approx_window_sum_quantiles(spark: SparkSession, tables_dir: str) -> DataFra
 def device_activity_sessions(spark: SparkSession, tables_dir: str, gap_s: int = 60) -> DataFrame:
     """When each device was up, and how long it was silent in between."""
     return activity_sessions(valid_events(spark, tables_dir), gap_s)
+
+
+def device_timeline_filled(spark: SparkSession, tables_dir: str, max_age_s: int = 300) -> DataFrame:
+    """Each device's readings as an even ten-second series, carried over short silences."""
+    return filled_timeline(valid_events(spark, tables_dir), max_age_s=max_age_s)
+
+
+def quarantine_repair(spark: SparkSession, tables_dir: str, base: str | None = None) -> DataFrame:
+    """Readings rescued from lines that are invalid only by their formatting.
+
+    Below ``base``, ``events`` has the valid readings and the rescued ones, and the newest version
+    of ``quarantine`` the lines that are left. Running it again on the same ``base`` adds nothing.
+    """
+    base = base or run_dir(spark, "repair")
+    events, quarantine = f"{base}/events", f"{base}/quarantine"
+    if tables.latest_before(quarantine) is None:
+        valid, rejects = parse_lenient(event_lines(spark, tables_dir).select("seq", "value"))
+        tables.write_batch(valid.select(*EVENT_COLS), events, "valid")
+        tables.write_version(rejects, quarantine, 0)
+    repaired, left = repair_lines(tables.read_version(spark, quarantine, 0))
+    tables.write_batch(repaired, events, "repaired")
+    tables.write_version(left, quarantine, 1)
+    return spark.read.parquet(tables.batch_dir(events, "repaired"))

@@ -207,3 +207,14 @@ steps AS (
 )
 SELECT seq, id, ts, value, CASE WHEN alarm THEN 'raised' ELSE 'cleared' END AS state
 FROM steps WHERE alarm <> before"""
+
+
+DEVICE_TIMELINE_FILLED_SQL = f"""WITH {VALID_EVENTS_CTE},
+latest AS (SELECT id, ts, arg_max(value, seq) AS value FROM valid GROUP BY id, ts),
+wanted AS (SELECT DISTINCT id, wstart + 10 * i AS wstart FROM win, range(0, 31) r(i)),
+counts AS (SELECT id, wstart, count(*) AS lines FROM win GROUP BY id, wstart)
+SELECT w.id, make_timestamp(w.wstart * 1000000) AS window_start, l.ts, l.value,
+       coalesce(c.lines, 0) AS lines
+FROM wanted w ASOF JOIN latest l ON w.id = l.id AND w.wstart + 9 >= l.ts
+LEFT JOIN counts c ON c.id = w.id AND c.wstart = w.wstart
+WHERE w.wstart + 10 - l.ts <= 300"""

@@ -212,6 +212,48 @@ def pending_at_commits(log: DataFrame, commits: DataFrame) -> DataFrame:
         F.coalesce("pending", F.lit(0)).cast("long").alias("pending"))
 
 
+def processing_delays(log: DataFrame, commits: DataFrame) -> DataFrame:
+    """Per group, topic and hour, how long messages waited until the group had processed them.
+
+    A message is done at the earliest commit of its partition past its offset. Messages and commits
+    are put in one order, from the last offset to the first, in which the earliest commit so far is
+    the answer for each message; quantiles are found by counting up the delays. Both use running
+    aggregates, so neither a busy partition nor a busy hour has to fit into one task.
+    """
+    where = ["group_id", "topic", "partition"]
+    messages = (distinct_messages(log).select("topic", "partition", "offset", "timestamp")
+                .join(commits.select("group_id", "topic").distinct(), "topic")
+                .select(*where, (-F.col("offset")).alias("_back"), F.lit(1).alias("_kind"),
+                        F.unix_micros("timestamp").alias("_sent"), F.lit(None).cast("long").alias("_at")))
+    done = commits.groupBy(*where, (1 - F.col("next_offset")).alias("_back")).agg(
+        F.unix_micros(F.min("committed_at")).alias("_at"))
+    both = messages.unionByName(done.select(*where, "_back", F.lit(0).alias("_kind"),
+                                            F.lit(None).cast("long").alias("_sent"), "_at"))
+    answered = running_aggregate(both, where, ["_back", "_kind"], [RunningAgg("_done", "min", "_at")],
+                                 bounds_from=log.select((-F.col("offset")).alias("_back")))
+    hour_us = 3_600_000_000
+    hour = ["group_id", "topic", "hour"]
+    delays = (answered.filter("_kind = 1")
+              .select("group_id", "topic", (F.floor(F.col("_sent") / hour_us) * 3600).alias("hour"),
+                      (F.col("_done") - F.col("_sent")).alias("delay"))
+              .groupBy(*hour, "delay").agg(F.count(F.lit(1)).alias("n")))
+    counted = running_aggregate(delays.filter("delay is not null"), hour, ["delay"],
+                                [RunningAgg("upto", "sum", "n")])
+    totals = delays.groupBy(*hour).agg(
+        F.sum("n").alias("messages"),
+        F.coalesce(F.sum(F.when(F.col("delay").isNull(), F.col("n"))), F.lit(0)).alias("waiting"))
+
+    def quantile(percent: int) -> Column:
+        enough = 100 * F.col("upto") >= percent * (F.col("messages") - F.col("waiting"))
+        return F.min(F.when(enough, F.col("delay"))) / 1e6
+
+    return (totals.join(counted.select(*hour, "delay", "upto"), hour, "left")
+            .groupBy(*hour, "messages", "waiting").agg(
+                quantile(50).alias("median_s"), quantile(95).alias("p95_s"),
+                (F.max("delay") / 1e6).alias("max_s"))
+            .withColumn("hour", F.timestamp_seconds("hour")))
+
+
 def missing_offsets(log: DataFrame, block: int = 1 << 20) -> DataFrame:
     """Runs of offsets that lie between a partition's first and last message but have none.
 

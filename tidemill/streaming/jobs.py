@@ -316,33 +316,34 @@ def archive_messages(spark: SparkSession, source: str, out: str, checkpoint: str
     return run(writer, until_done)
 
 
-def generated_records(spark: SparkSession, rows_per_second: int,
-                      fn: Callable | None = None) -> DataFrame:
-    """An endless generator stream: ``seq`` 0, 1, 2, … with ``value = fn(seq)``.
+def write_paced(records: DataFrame, folder: str, rows_per_second: int) -> None:
+    """Write ``seq, value`` records, numbered from 0, as one file for each second of a paced stream."""
+    second = F.floor(F.col("seq") / rows_per_second).alias("second")
+    (records.select("*", second).repartition("second").sortWithinPartitions("second", "seq")
+     .write.mode("append").partitionBy("second").parquet(folder))
 
-    Each micro-batch carries exactly ``rows_per_second`` indexes and advances the generator
-    clock by one second; with a one-second processing-time trigger the rate is capped at
-    ``rows_per_second``. A restarted query resumes after the last committed index.
+
+def paced_records(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+    """The files of :func:`write_paced` as a stream of one file for each micro-batch.
+
+    On a one-second processing-time trigger no more than ``rows_per_second`` records pass per
+    second. A restarted query goes on after the last committed file.
     """
-    fn = fn or index_text
-    rate = (spark.readStream.format("rate-micro-batch")
-            .option("rowsPerBatch", str(rows_per_second))
-            .option("advanceMillisPerBatch", "1000").load())
-    return rate.select(F.col("value").alias("seq"), fn(F.col("value")).alias("value"))
+    paced = T.StructType([*schema, T.StructField("second", T.LongType())])
+    return read_stream(spark, folder, paced, max_files_per_trigger=1).drop("second")
 
 
 def archive_records(records: DataFrame, out: str, checkpoint: str, until_done: bool = True,
                     processing_time: str = "1 second", **sink_options):
     """Durable archive of generated records into hourly folders by processing time.
 
-    ``records`` is a stream of ``seq, value`` (e.g. :func:`generated_records`). Each record
-    becomes one text line in a ``bucket=<yyyy-MM-dd HH>`` folder named for the hour (session
-    time zone) it is written, in named, rolling part files. With ``until_done=False`` the job
+    ``records`` is a stream of ``seq, value`` (e.g. :func:`paced_records`). Each record
+    becomes one text line in a folder named ``yyyy-MM-dd HH`` for the hour (session time zone) it
+    is written, in named, rolling part files. With ``until_done=False`` the job
     runs on a ``processing_time`` trigger, which is also its checkpoint interval.
     """
-    rows = records.select(
-        F.concat(F.lit("bucket="), hour_bucket(F.current_timestamp(), utc=False)).alias("bucket"),
-        F.col("value").alias("line"))
+    rows = records.select(hour_bucket(F.current_timestamp(), utc=False).alias("bucket"),
+                          F.col("value").alias("line"))
     return run(named_text_stream(rows, out, checkpoint, **sink_options), until_done,
                processing_time=processing_time)
 
@@ -455,25 +456,20 @@ def flush_open_windows(spark: SparkSession, out: str, label: str = "sum result="
     tables.write_version(open_windows.select("id", "_wstart"), f"{state}/flushed", base)
 
 
-def run_until_rows(writer, rows: int, processing_time: str = "1 second",
-                   poll_seconds: float = 0.5):
-    """Run a query on a processing-time trigger until it has read at least ``rows`` rows.
+def stop_after_rows(query, rows: int, poll_seconds: float = 0.5):
+    """Let a started query run until it has read at least ``rows`` rows, then stop it.
 
-    For endless sources (generators): the query stops after the micro-batch that reaches
-    ``rows`` and can later be restarted on its checkpoint to continue from there.
+    For endless sources (generators): started again on its checkpoint, the query goes on from there.
     """
-    query = writer.trigger(processingTime=processing_time).start()
     seen: dict[int, int] = {}
     try:
-        while True:
+        while sum(seen.values()) < rows:
             if query.exception() is not None:
                 raise query.exception()
+            time.sleep(poll_seconds)
             # recentProgress keeps only the latest updates, so rows are kept per batch id.
             for progress in query.recentProgress:
                 seen[progress["batchId"]] = progress["numInputRows"]
-            if sum(seen.values()) >= rows:
-                break
-            time.sleep(poll_seconds)
     finally:
         query.stop()
     return query
