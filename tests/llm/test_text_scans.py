@@ -233,3 +233,20 @@ def test_suppressed_detections_equal_a_comparison_of_all():
                 kept.append(d)
         got = license_scan.detections(text, rules)
         assert [d[2:] for d in got] == [d[2:] for d in sorted(kept, key=lambda d: (d.start, d.end))]
+
+
+def test_context_counts_as_whole_words():
+    # Made-up numbers.
+    kinds = lambda text: [s.kind for s in find_spans(text)]
+    assert kinds("locally 030 555 0199") == kinds("the hotel 030 555 0199") == []
+    assert kinds("Tel.: 030 555 0199") == kinds("calls to 030 555 0199") == ["national_phone"]
+
+
+def test_repeated_numbers_take_time_in_proportion():
+    def scan(n):
+        text = "call 030 555 0199 or mail me@example.org " * n
+        start = time.process_time()
+        assert len(find_spans(text)) == 2 * n
+        return time.process_time() - start
+
+    assert scan(16_000) < 20 * scan(2_000)

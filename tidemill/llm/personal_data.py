@@ -9,7 +9,9 @@ numbers start from a score of their own, which words nearby raise or lower.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 import pandas as pd
@@ -25,14 +27,22 @@ CONTEXT = {
     "email": ("mail", "contact", "write to"),
     "ip": ("ip", "address", "server", "login"),
     "card": ("card", "visa", "credit", "payment", "expires"),
-    "phone": ("call", "phone", "tel", "mobile", "fax"),
+    "phone": ("call", "phone", "telephone", "tel", "mobile", "fax"),
     "iban": ("iban", "bank", "account", "transfer"),
-    "national_phone": ("call", "phone", "tel", "mobile", "fax"),
+    "national_phone": ("call", "phone", "telephone", "tel", "mobile", "fax"),
     "identity_number": ("ssn", "social security", "identity", "passport"),
 }
 # Words that make any kind less likely: the number is an example or something else.
 DOUBTS = ("isbn", "order no", "version", "serial", "example number")
 CONTEXT_CHARS = 40
+
+
+def _any_word(words: tuple[str, ...]) -> re.Pattern:
+    """Any of the words or its plural, as a whole word."""
+    return re.compile(rf"(?<![^\W\d_])(?:{'|'.join(map(re.escape, words))})s?(?![^\W\d_])")
+
+
+_CONTEXT, _DOUBTS = {kind: _any_word(words) for kind, words in CONTEXT.items()}, _any_word(DOUBTS)
 # Score of a confirmed span without context; the four base kinds are reported at any score.
 SCORES = {"email": 0.9, "ip": 0.7, "card": 0.8, "phone": 0.7, "iban": 0.8,
           "national_phone": 0.3, "identity_number": 0.3}
@@ -135,15 +145,24 @@ def find_spans(text: str | None) -> list[Span]:
         return []
     found: list[Span] = []
     base: list[tuple[int, int]] = []
+    starts: list[int] = []  # of the base spans in order
+    reach: list[int] = []  # how far the spans up to each of them reach
     for kind, start, end in _proposed(text):
         near = (text[max(0, start - CONTEXT_CHARS):start] + " "
                 + text[end:end + CONTEXT_CHARS]).lower()
-        score = (SCORES[kind] + CONTEXT_BONUS * any(w in near for w in CONTEXT[kind])
-                 - DOUBT_MALUS * any(w in near for w in DOUBTS))
+        score = (SCORES[kind] + CONTEXT_BONUS * bool(_CONTEXT[kind].search(near))
+                 - DOUBT_MALUS * bool(_DOUBTS.search(near)))
         if kind in BASE_KINDS:
             base.append((start, end))
-        elif score < REPORTED or any(s < end and start < e for s, e in base):
+        elif score < REPORTED:
             continue
+        elif base:
+            if not starts:
+                base.sort()
+                starts, reach = [s for s, _ in base], list(accumulate((e for _, e in base), max))
+            before = bisect_left(starts, end)
+            if before and reach[before - 1] > start:
+                continue
         found.append(Span(kind, start, end, round(min(1.0, max(0.0, score)), 3)))
     return found
 
