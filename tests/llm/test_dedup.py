@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -80,6 +81,39 @@ def test_near_duplicates_equal_brute_force(make_docs, monkeypatch):
     assert near_dedup.near_duplicates(make_docs((1, "a")).limit(0)).count() == 0
 
 
+def test_one_row_of_each_component_stays(make_docs):
+    text = " ".join(f"w{i}" for i in range(60))
+    docs = make_docs((1, text), (1, text + " x"), (1, text + " x"), (2, text + " y"),
+                     (None, "one two"), (None, "One  two"), (None, None), (3, ""))
+    kept = near_dedup.distinct_documents(docs).collect()
+    assert sorted((r.doc_id or 0, (r.text or "").lower().split()[:1]) for r in kept) == [
+        (0, []), (0, ["one"]), (1, ["w0"]), (3, [])]
+
+
+@pytest.mark.parametrize("block_size", [3, 2048])
+def test_candidates_are_the_close_pairs_that_share_a_key(spark, block_size):
+    rng = random.Random(8)
+    base = [rng.randrange(1 << 16) for _ in range(near_dedup.POSITIONS)]
+    rows = []
+    for i in range(60):
+        # All share the first chunk; the rest comes from one of four signatures, with changes.
+        values = base[:4] + [v ^ (i % 4) for v in base[4:]]
+        for k in rng.sample(range(4, near_dedup.POSITIONS), rng.randrange(14)):
+            values[k] = rng.randrange(1 << 16)
+        rows.append((bytes([i]), np.array(values, np.uint16).tobytes(),
+                     near_dedup.index_keys(np.array(values)).tolist()))
+    nodes = spark.createDataFrame(rows, "node binary, signature binary, keys array<long>")
+    root = {r[0]: r[0] for r in rows}
+    for a, x, _ in rows:
+        for b, y, _ in rows:
+            if (np.frombuffer(x, np.uint16) != np.frombuffer(y, np.uint16)).sum() <= near_dedup.DISTANCE:
+                low, high = sorted((root[a], root[b]))
+                root = {n: low if r == high else r for n, r in root.items()}
+    found = connected_components(near_dedup.candidate_links(nodes, block_size)).collect()
+    assert {bytes(r.node): bytes(r.root) for r in found} == {n: r for n, r in root.items() if n != r}
+    assert len(set(root.values())) == 4
+
+
 def test_groups_in_several_blocks_keep_all_links(spark):
     docs = near_copies(random.Random(2), groups=3, each=20)
     rows = [(str(i).encode(), str(i % 2).encode(), t) for i, t in docs]

@@ -3,8 +3,8 @@
 A document's set of word shingles becomes a signature of small MinHash values. Documents whose
 signatures differ in few positions must agree in some chunk of positions but for one error at
 most (pigeonhole), so each document is filed under every chunk with every one position left
-out. Documents that meet under a key are candidates. Candidates that hang together are then
-compared by their full sets, in blocks of bounded size.
+out. Of the documents that meet under a key, those whose signatures are close are candidates.
+Candidates that hang together are then compared by their full sets, in blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -25,12 +25,17 @@ SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 85
 
 # 32 positions of 16 bits in 8 chunks of 4. With one error allowed in a chunk, all pairs that
-# differ in 15 positions or fewer meet. At a similarity of 0.85, 4.8 positions differ on
-# average, and more than 15 in 3 of a million pairs. At 0.8, 1.4 in 10,000 pairs differ in more
-# than 15; most of them meet as well, and about one pair in a million is missed.
+# differ in 15 positions or fewer meet, and most of those that differ in a few more.
 POSITIONS, CHUNK = 32, 4
-# Text compared within one task, per block; a task holds two blocks at most.
-BLOCK_BYTES = 4 << 20
+# Texts that meet are candidates if they differ in this many positions at most. At a similarity of
+# 0.85 one pair in ten million differs in more, at 0.8 seven in a million. Texts that merely share
+# a passage, with a similarity of 0.3, are this close in 3 % of cases.
+DISTANCE = 17
+# Text compared within one task, per block; a task holds two blocks at most. Short texts count as
+# SHORT_BYTES, so that a block has a bounded number of them.
+BLOCK_BYTES, SHORT_BYTES = 4 << 20, 1 << 10
+# Signatures compared within one task, per block.
+BLOCK_SIGNATURES = 2048
 
 _ODD = np.random.default_rng(20).integers(1 << 62, size=POSITIONS, dtype=np.uint64) * 2 + 1
 
@@ -38,6 +43,7 @@ _ODD = np.random.default_rng(20).integers(1 << 62, size=POSITIONS, dtype=np.uint
 class Sketch(NamedTuple):
     node: bytes | None  # 128-bit hash of the set; None for a text without words
     n_shingles: int
+    signature: bytes | None
     keys: np.ndarray
 
 
@@ -78,18 +84,97 @@ def index_keys(values: np.ndarray) -> np.ndarray:
 def sketch(text: str | None) -> Sketch:
     found = shingles(text)
     if not len(found):
-        return Sketch(None, 0, np.zeros(0, np.int64))
-    return Sketch(xxh3_128_digest(found), len(found), index_keys(signature(found)))
+        return Sketch(None, 0, None, np.zeros(0, np.int64))
+    values = signature(found)
+    return Sketch(xxh3_128_digest(found), len(found), values.astype(np.uint16).tobytes(),
+                  index_keys(values))
 
 
 def sketched(text: Column) -> Column:
-    @F.pandas_udf("node binary, n_shingles long, keys array<long>")
+    @F.pandas_udf("node binary, n_shingles long, signature binary, keys array<long>")
     def work(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([sketch(t) for t in texts], columns=Sketch._fields)
 
     return work(text)
 
 
+def positions(signatures: pd.Series) -> np.ndarray:
+    """Signatures as one row of 16-bit values each."""
+    return np.frombuffer(b"".join(signatures), np.uint16).reshape(-1, POSITIONS)
+
+
+def close(a: Column, b: Column) -> Column:
+    """Whether two signatures differ in few enough positions."""
+    @F.pandas_udf("boolean")
+    def work(a: pd.Series, b: pd.Series) -> pd.Series:
+        return pd.Series((positions(a) != positions(b)).sum(axis=1) <= DISTANCE)
+
+    return work(a, b)
+
+
+def close_links(nodes: np.ndarray, values: np.ndarray) -> list[tuple[bytes, bytes]]:
+    """Links that connect all nodes with close signatures, at most one fewer than nodes."""
+    group, links = np.arange(len(nodes)), []
+    for i in range(len(nodes) - 1):
+        for j in np.flatnonzero((values[i + 1:] != values[i]).sum(axis=1) <= DISTANCE) + i + 1:
+            if group[i] != group[j]:
+                links.append((nodes[i], nodes[j]))
+                group[group == group[j]] = group[i]
+    return links
+
+
+def block_pairs(rows: DataFrame, blocks: Column) -> DataFrame:
+    """``rows`` dealt to ``blocks`` blocks by their ``node``, and repeated for every pair of blocks
+    ``i, j`` that theirs is part of, so that any two rows meet in some pair."""
+    other = F.explode(F.sequence(F.lit(0), blocks - 1))
+    return (rows.withColumn("own", F.pmod(F.hash("node"), blocks)).withColumn("other", other)
+            .withColumn("i", F.least("own", "other")).withColumn("j", F.greatest("own", "other"))
+            .drop("own", "other"))
+
+
+def candidate_links(nodes: DataFrame, block_size: int = BLOCK_SIGNATURES) -> DataFrame:
+    """Links ``a, b`` that connect all nodes that share a key and have close signatures.
+
+    ``nodes`` has ``node, signature, keys``. All nodes under a key are first compared with the
+    smallest one there. Only under keys where some of several others are not close to it can a
+    link be missing: there, every two nodes are compared, in tasks of bounded size.
+    """
+    spark = nodes.sparkSession
+    path = run_dir(spark, "near-candidates")
+    filed = nodes.select("node", F.explode("keys").alias("key"))
+    shared = (filed.groupBy("key").agg(F.min("node").alias("a"), F.max("node").alias("z"),
+                                       F.count(F.lit(1)).alias("size")).where("a != z"))
+    filed.join(shared.drop("z"), "key").write.parquet(f"{path}/met")
+    met = spark.read.parquet(f"{path}/met")
+
+    signatures = nodes.select("node", "signature")
+    pairs = met.where("a != node").select("a", "node").distinct()
+    (pairs.join(signatures, "node")
+     .join(signatures.toDF("a", "first_signature"), "a")
+     .select("a", F.col("node").alias("b"), close(F.col("first_signature"), F.col("signature")).alias("close"))
+     .write.parquet(f"{path}/pairs"))
+    compared = spark.read.parquet(f"{path}/pairs")
+
+    far = compared.where("not close").select("a", F.col("b").alias("node"))
+    mixed = met.where("size > 2").join(far, ["a", "node"], "left_semi").select("key").distinct()
+    blocks = F.ceil(F.col("size") / block_size).cast("int")
+    rest = met.join(mixed, "key", "left_semi").join(signatures, "node")
+    # Small keys share tasks, about as many rows in each as a pair of blocks has.
+    tasks = max(1, met.count() // block_size)
+    task = F.when(blocks == 1, F.pmod(F.xxhash64("key"), F.lit(tasks))).otherwise(F.col("key"))
+
+    def compare(group: pd.DataFrame) -> pd.DataFrame:
+        links = set()
+        for _, same in group.groupby("key"):
+            links.update(close_links(same["node"].to_numpy(), positions(same["signature"])))
+        return pd.DataFrame(list(links), columns=["a", "b"])
+
+    more = (block_pairs(rest, blocks).withColumn("task", task).withColumn("alone", blocks == 1)
+            .select("task", "alone", "i", "j", "key", "node", "signature")
+            .groupBy("task", "alone", "i", "j").applyInPandas(compare, "a binary, b binary"))
+    return compared.where("close").select("a", "b").unionAll(more)
+
+
 def linked(nodes: list[bytes], texts: list[str], percent: int) -> list[tuple[bytes, bytes]]:
     """Links that connect all texts similar enough, at most one fewer than there are texts."""
     sets = dict(zip(nodes, map(shingles, texts)))
@@ -125,13 +210,10 @@ def verified_links(texts: DataFrame, percent: int, block_bytes: int = BLOCK_BYTE
     ``texts`` has ``node, root, text``. A group larger than a block is dealt to several, and
     every two blocks meet in a task of their own, so that no group is too large for a task.
     """
-    sizes = texts.groupBy("root").agg(
-        F.ceil(F.sum(F.octet_length("text")) / block_bytes).cast("int").alias("blocks"))
-    own = F.pmod(F.hash("node"), F.col("blocks"))
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    tasks = (texts.join(sizes, "root").withColumn("own", own).withColumn("other", other)
-             .select("root", F.least("own", "other").alias("i"),
-                     F.greatest("own", "other").alias("j"), "node", "text"))
+    size = F.greatest(F.octet_length("text"), F.lit(SHORT_BYTES))
+    sizes = texts.groupBy("root").agg(F.ceil(F.sum(size) / block_bytes).cast("int").alias("blocks"))
+    tasks = (block_pairs(texts.join(sizes, "root"), F.col("blocks"))
+             .select("root", "i", "j", "node", "text"))
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame(linked(list(group["node"]), list(group["text"]), percent),
@@ -147,26 +229,27 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT, id_col:
     Two texts are linked when the shingles they share are at least ``percent`` of those that
     either has. Equal sets are one node of the graph, however many rows have them. Null texts,
     empty ones and those of white space only have no shingles and no links: each is its own
-    component. Rows that repeat an id fall together, null ids never name a component unless it
-    has no other, other columns are ignored, and an empty table gives an empty result.
+    component. Null ids never name a component unless it has no other, other columns are ignored,
+    and an empty table gives an empty result.
 
     Returns ``doc_id, n_shingles, component_id, kept, text_hash``; ``component_id`` is the
-    component's smallest id and ``kept`` marks the row that has it.
+    component's smallest id and ``kept`` marks the row that has it. Of different texts of a
+    component that share this id, one is kept; rows equal in id and text are marked alike.
     """
     spark = docs.sparkSession
     path = run_dir(spark, "near-dedup")
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"),
                         F.xxhash64(text_col).alias("text_hash"))
     (texts.withColumn("sketch", sketched(F.col("text")))
-     .select("doc_id", "text_hash", "sketch.*").write.parquet(path))
-    rows = spark.read.parquet(path)
-
-    nodes = rows.where("node is not null").groupBy("node").agg(
-        F.min(F.struct("doc_id", "text_hash")).alias("example"), F.first("keys").alias("keys"))
-    filed = nodes.select("node", F.explode("keys").alias("key"))
-    buckets = filed.groupBy("key").agg(F.min("node").alias("a"), F.max("node").alias("z"))
-    candidates = filed.join(buckets.where("a != z"), "key").select("a", F.col("node").alias("b"))
-    groups = connected_components(candidates)
+     .select("doc_id", "text_hash", "sketch.*").write.parquet(f"{path}/rows"))
+    rows = spark.read.parquet(f"{path}/rows")
+
+    (rows.where("node is not null").groupBy("node")
+     .agg(F.min(F.struct("doc_id", "text_hash")).alias("example"),
+          F.first("signature").alias("signature"), F.first("keys").alias("keys"))
+     .write.parquet(f"{path}/nodes"))
+    nodes = spark.read.parquet(f"{path}/nodes")
+    groups = connected_components(candidate_links(nodes))
     members = groups.unionAll(groups.select(F.col("root").alias("node"), "root").distinct())
 
     wanted = members.join(nodes.select("node", "example.*"), "node")
@@ -176,12 +259,15 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT, id_col:
     components = connected_components(verified_links(full, percent))
 
     placed = rows.join(components, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    names = (placed.where("root is not null").groupBy("root")
-             .agg(F.min("doc_id").alias("component_id")))
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")
+    names = placed.where("root is not null").groupBy("root").agg(F.min(order).alias("first"))
     named = placed.join(names, "root", "left")
-    component = F.when(F.col("root").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
-    return named.select("doc_id", "n_shingles", component.alias("component_id"),
-                        F.col("doc_id").eqNullSafe(component).alias("kept"), "text_hash")
+    alone = F.col("root").isNull()
+    return named.select(
+        "doc_id", "n_shingles",
+        F.when(alone, F.col("doc_id")).otherwise(F.col("first.doc_id")).alias("component_id"),
+        (alone | (F.col("first.doc_id").eqNullSafe(F.col("doc_id"))
+                  & (F.col("first.text_hash") == F.col("text_hash")))).alias("kept"), "text_hash")
 
 
 def distinct_documents(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
