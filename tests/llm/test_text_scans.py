@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pickle
 import random
 import re
 import time
@@ -10,7 +11,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidemill.llm import license_scan, url_filter
-from tidemill.llm.decontamination import clean_documents, with_hits
+from tidemill.llm.decontamination import (build_windows, clean_documents, find_windows,
+                                          with_hits)
+from tidemill.llm.words import alnum_words
 from tidemill.llm.personal_data import find_spans, luhn, mod97, personal_data
 
 
@@ -250,3 +253,27 @@ def test_repeated_numbers_take_time_in_proportion():
         return time.process_time() - start
 
     assert scan(16_000) < 20 * scan(2_000)
+
+
+def test_windows_equal_a_search_for_each():
+    rng = random.Random(1)
+    for _ in range(300):
+        items = [(i, " ".join(rng.choices("abc", k=rng.randint(0, 9)))) for i in range(6)]
+        words = rng.choices([b"a", b"b", b"c", b"d"], k=rng.randint(0, 25))
+        want = {}
+        for item, text in items:
+            own = alnum_words(text)
+            n = min(4, len(own))
+            for k in range(len(own) - n + 1 if own else 0):
+                for at in range(len(words) - n + 1):
+                    if words[at:at + n] == own[k:k + n]:
+                        want.setdefault((at, at + n), set()).add(str(item))
+        assert find_windows(words, build_windows(items, 4)) == sorted(
+            (*span, sorted(ids)) for span, ids in want.items())
+
+
+def test_index_of_a_benchmark_stays_small():
+    rng = random.Random(2)
+    items = [(i, " ".join(f"w{rng.randrange(50000)}" for _ in range(300))) for i in range(500)]
+    size = sum(len(text) for _, text in items)
+    assert len(pickle.dumps(build_windows(items))) < 6 * size

@@ -1,19 +1,22 @@
 """Benchmark decontamination: find test-set passages in training text and take them out.
 
-Windows of the benchmark's normalised words become a hash set on every executor. Each text is
-scanned once: hashes of its own windows propose hits, the words themselves verify them.
+Windows of the benchmark's normalised words become a hash set on every executor, kept as sorted
+arrays beside the benchmark's words. Each text is scanned once: hashes of its own windows propose
+hits, the words themselves verify them.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections.abc import Iterable
 from functools import reduce
+from itertools import count, repeat
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from tidemill.llm.words import alnum_words
 
@@ -24,57 +27,93 @@ BLOCK_BYTES = 16 << 20
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
+class Lookup(NamedTuple):
+    """The different windows of one length, by hash."""
+    hashes: np.ndarray  # sorted, each once
+    places: np.ndarray  # number of the first word of each window in the block's words
+    first: np.ndarray  # where the window's items start in ``items``, and the end of the last
+    items: np.ndarray  # numbers of the items that hold each window
+
+
 class Windows(NamedTuple):
     """Windows of one block of items, to be looked up in any text."""
-    numbers: dict[bytes, int]  # of every benchmark word, from 1
-    hashes: dict[int, np.ndarray]  # by length in words, sorted
-    items: dict[tuple[int, ...], list]  # items that hold a window
+    seed: int
+    ids: list[str]
+    words: bytes  # words of all items, each followed by a space
+    starts: np.ndarray  # where each word starts in ``words``, and the end of the last
+    lookups: dict[int, Lookup]  # by length in words
+
+
+def word_hashes(words: list[bytes], seed: int) -> np.ndarray:
+    return np.fromiter(map(xxh3_64_intdigest, words, repeat(seed)), np.uint64, len(words))
 
 
-def window_hashes(numbers: np.ndarray, length: int) -> np.ndarray:
-    """A 64-bit hash of every run of ``length`` word numbers."""
-    n = len(numbers) - length + 1
-    total = np.zeros(max(n, 0), np.uint64)
-    for k in range(length if n > 0 else 0):
-        total = total * _BASE + numbers[k:k + n]
+def window_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
+    """A 64-bit hash of every run of ``length`` words, given by their hashes."""
+    total = np.zeros(max(len(hashes) - length + 1, 0), np.uint64)
+    for k in range(length if len(total) else 0):
+        total = total * _BASE + hashes[k:k + len(total)]
     return total
 
 
-def build_windows(items: list[tuple], length: int = WINDOW) -> Windows:
+def _window(words: bytes, starts: np.ndarray, place: int, length: int) -> bytes:
+    return words[starts[place]:starts[place + length] - 1]
+
+
+def _lookup(hashes: np.ndarray, places: np.ndarray, items: np.ndarray, length: int, words: bytes,
+            starts: np.ndarray) -> Lookup | None:
+    """The windows as a table, or None if two different ones have the same hash."""
+    order = np.lexsort((items, hashes))
+    hashes, places, items = hashes[order], places[order], items[order]
+    same = hashes[1:] == hashes[:-1]
+    for i in np.flatnonzero(same):
+        if (_window(words, starts, places[i], length)
+                != _window(words, starts, places[i + 1], length)):
+            return None
+    new = np.concatenate([[True], ~same])
+    once = new | np.concatenate([[True], items[1:] != items[:-1]])
+    first = np.append(np.flatnonzero(new[once]), once.sum())
+    return Lookup(hashes[new], places[new], first.astype(np.uint32), items[once])
+
+
+def build_windows(items: Iterable[tuple], length: int = WINDOW) -> Windows:
     """Windows of ``(item_id, text)`` rows; a shorter item with words is one window."""
-    numbers: dict[bytes, int] = {}
-    by_length, owners = defaultdict(set), defaultdict(set)
+    ids, texts, lengths = [], [], [np.zeros(1, np.uint32)]
     for item_id, text in items:
-        words = [numbers.setdefault(w, len(numbers) + 1) for w in alnum_words(text)]
-        size = min(length, len(words))
-        for i in range(len(words) - size + 1 if size else 0):
-            window = tuple(words[i:i + size])
-            by_length[size].add(window)
-            owners[window].add(str(item_id))
-    hashes = {size: np.unique(np.concatenate([window_hashes(np.array(w, np.uint64), size)
-                                              for w in found]))
-              for size, found in by_length.items()}
-    return Windows(numbers, hashes, dict(owners))
+        words = alnum_words(text)
+        if words:
+            ids.append(str(item_id))
+            texts.append(b" ".join(words) + b" ")
+            lengths.append(np.fromiter(map(len, words), np.uint32, len(words)) + np.uint32(1))
+    whole, starts = b"".join(texts), np.cumsum(np.concatenate(lengths), dtype=np.uint32)
+    counts = [len(n) for n in lengths[1:]]
+    for seed in count():
+        found: dict[int, list] = {}
+        place = 0
+        for item, (text, n) in enumerate(zip(texts, counts)):
+            hashes = window_hashes(word_hashes(text.split(), seed), min(length, n))
+            found.setdefault(min(length, n), []).append(
+                (hashes, np.arange(place, place + len(hashes), dtype=np.uint32),
+                 np.full(len(hashes), item, np.uint32)))
+            place += n
+        lookups = {size: _lookup(*map(np.concatenate, zip(*parts)), size, whole, starts)
+                   for size, parts in found.items()}
+        if None not in lookups.values():
+            return Windows(seed, ids, whole, starts, lookups)
 
 
 def find_windows(words: list[bytes], windows: Windows) -> list[tuple[int, int, list]]:
     """(start, end, items) of every benchmark window in ``words``, by start."""
-    numbers = np.fromiter(map(windows.numbers.get, words, [0] * len(words)), np.uint64, len(words))
-    # A window holds benchmark words only: skip texts without a long enough run of them.
-    known = np.concatenate([[0], np.cumsum(numbers > 0)])
-    found = []
-    for size, hashes in windows.hashes.items():
-        if len(words) < size:
-            continue
-        starts = np.flatnonzero(known[size:] - known[:-size] == size)
-        if not len(starts):
-            continue
-        own = window_hashes(numbers, size)[starts]
-        at = np.minimum(np.searchsorted(hashes, own), len(hashes) - 1)
-        for i in starts[hashes[at] == own]:
-            items = windows.items.get(tuple(numbers[i:i + size].tolist()))
-            if items:
-                found.append((int(i), int(i) + size, sorted(items)))
+    found, hashes = [], word_hashes(words, windows.seed)
+    for size, table in windows.lookups.items():
+        own = window_hashes(hashes, size)
+        at = np.minimum(np.searchsorted(table.hashes, own), len(table.hashes) - 1)
+        for i in np.flatnonzero(table.hashes[at] == own):
+            k = at[i]
+            if (b" ".join(words[i:i + size])
+                    == _window(windows.words, windows.starts, table.places[k], size)):
+                items = table.items[table.first[k]:table.first[k + 1]]
+                found.append((int(i), int(i) + size, sorted(windows.ids[n] for n in items)))
     return sorted(found)
 
 
@@ -143,8 +182,8 @@ def with_hits(docs: DataFrame, benchmark: DataFrame, length: int = WINDOW,
     items = benchmark.select("item_id", "text").where("text is not null")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(1, -(-size // block_bytes))
-    parts = [_scanner(build_windows([tuple(r) for r in items.where(
-        F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == b).toLocalIterator()], length))
+    parts = [_scanner(build_windows((tuple(r) for r in items.where(
+        F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == b).toLocalIterator()), length))
         for b in range(blocks)]
     if blocks == 1:
         return docs.withColumn(hits_col, parts[0](F.col(text_col)))
