@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import itertools
 import tempfile
+from datetime import datetime, timezone
+
+import pytest
 
 from tidemill.sinks import tables
 from tidemill.sources.tables import LINE_SCHEMA, MESSAGE_SCHEMA
@@ -73,3 +77,26 @@ def test_older_documents_never_come_back(spark):
     got = live_tables.documents_in_force(spark, out).orderBy("key").collect()
     assert [(r["key"], r["offset"], r["value"]) for r in got] == [
         ("b", 6, "new"), ("c", 7, ""), ("d", 9, "again")]
+
+
+@pytest.mark.parametrize("order", list(itertools.permutations(range(3)))[::2])
+def test_late_documents_split_the_period_they_fall_into(spark, order):
+    at = lambda minute: datetime(2024, 1, 1, 0, minute, tzinfo=timezone.utc)
+
+    def message(offset, key, value):
+        # Clocks differ: a message may be older than the one before it.
+        return (key, value, "accounts", 0, offset, at(50 - offset if offset == 4 else offset), 0)
+
+    parts = [[message(1, b"a", b"one"), message(5, b"a", None), message(2, None, b"no key")],
+             [message(4, b"a", b"two"), message(3, b"b", b""), message(1, b"a", b"one")],
+             [message(8, b"a", b"two"), message(6, b"b", b""), message(4, b"a", b"two")]]
+
+    def keep(messages, out, checkpoint):
+        live_tables.history_by_key(messages, out, checkpoint, "accounts")
+
+    out = _run_in_parts(spark, [parts[i] for i in order], MESSAGE_SCHEMA, keep)
+    got = live_tables.document_history(spark, out).orderBy("offset").selectExpr(
+        "offset", "key", "value", "minute(valid_from) AS start", "minute(valid_to) AS end").collect()
+    assert [tuple(r) for r in got] == [(1, "a", "one", 1, 46), (3, "b", "", 3, 6),
+                                       (4, "a", "two", 46, 5), (6, "b", "", 6, None),
+                                       (8, "a", "two", 8, None)]

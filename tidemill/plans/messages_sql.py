@@ -93,6 +93,15 @@ newest AS (
 SELECT "partition", "offset", decode(key) AS key, "timestamp", decode(value) AS value
 FROM newest WHERE age = 1 AND value IS NOT NULL"""
 
+AUDIT_ACCOUNT_HISTORY_SQL = f"""WITH {DISTINCT_CTE},
+versions AS (
+  SELECT *, lead("timestamp") OVER (PARTITION BY "partition", key ORDER BY "offset") AS valid_to
+  FROM msgs WHERE topic = 'ops.audit' AND key IS NOT NULL
+)
+SELECT "partition", "offset", decode(key) AS key, decode(value) AS value,
+       "timestamp" AS valid_from, valid_to
+FROM versions WHERE value IS NOT NULL"""
+
 
 CONSUMER_DELAY_HOURLY_SQL = f"""WITH {DISTINCT_CTE},
 delays AS (

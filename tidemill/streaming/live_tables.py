@@ -7,13 +7,14 @@ micro-batch neither repeats nor loses anything.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemill.functions.text import decode_utf8
 from tidemill.operators.devices import alarm_changes, alarm_signals
 from tidemill.operators.events import parse_lenient
 from tidemill.sinks import tables
+from tidemill.sinks.paths import filesystem
 from tidemill.sources import message_log as ml
 from tidemill.streaming.jobs import run
 
@@ -71,6 +72,60 @@ def documents_in_force(spark: SparkSession, table: str) -> DataFrame:
         decode_utf8(F.col("value")).alias("value"))
 
 
+VERSIONS = ("partition int, key binary, offset long, timestamp timestamp, value binary, "
+            "replaced_at timestamp, batch_id long")
+
+
+def _versions(spark: SparkSession, table: str, before: int | None = None) -> DataFrame:
+    """Every message once, as the last micro-batch (of those ``before`` one) left it."""
+    rows = spark.read.schema(VERSIONS).parquet(table)
+    if before is not None:
+        rows = rows.where(F.col("batch_id") < before)
+    last = F.max_by(F.struct("key", "timestamp", "value", "replaced_at"), "batch_id")
+    return rows.groupBy("partition", "offset").agg(last.alias("m")).select(
+        "partition", "offset", "m.*")
+
+
+def history_by_key(messages: DataFrame, out: str, checkpoint: str, topic: str,
+                   until_done: bool = True):
+    """Keep every message of ``topic`` with the time at which its key's next message replaced it.
+
+    Messages may come in any order and more than once; one that comes late splits the period it
+    falls into. A micro-batch looks up the messages of its own keys only, and appends new ones and
+    those whose period has changed, at most one for each new message.
+    :func:`document_history` reads the table.
+    """
+    fs, folder = filesystem(out)
+    fs.create_dir(folder, recursive=True)
+    keyed = messages.where((F.col("topic") == topic) & F.col("key").isNotNull())
+    in_order = Window.partitionBy("partition", "key").orderBy("offset")
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        new = batch.select("partition", "key", "offset", "timestamp", "value",
+                           F.lit(None).cast("timestamp").alias("replaced_at"),
+                           F.lit(False).alias("known"))
+        known = (_versions(batch.sparkSession, out, batch_id).withColumn("known", F.lit(True))
+                 .join(new.select("partition", "key").distinct(), ["partition", "key"], "left_semi"))
+        rows = (known.unionByName(new).groupBy("partition", "key", "offset")
+                .agg(F.first("timestamp").alias("timestamp"), F.first("value").alias("value"),
+                     F.max("replaced_at").alias("before"), F.max("known").alias("known"))
+                .withColumn("replaced_at", F.lead("timestamp").over(in_order)))
+        changed = rows.where(~F.col("known") | ~F.col("replaced_at").eqNullSafe(F.col("before")))
+        tables.write_batch(changed.drop("before", "known"), out, batch_id)
+
+    writer = keyed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(each_batch)
+    return run(writer, until_done)
+
+
+def document_history(spark: SparkSession, table: str) -> DataFrame:
+    """All documents of a table kept by :func:`history_by_key`, as text, each with the time from
+    which it was in force and that of the next document or deletion marker, if there is one."""
+    return _versions(spark, table).where("value is not null").select(
+        "partition", "offset", decode_utf8(F.col("key")).alias("key"),
+        decode_utf8(F.col("value")).alias("value"), F.col("timestamp").alias("valid_from"),
+        F.col("replaced_at").alias("valid_to"))
+
+
 def publish_readings(lines: DataFrame, out: str, checkpoint: str, topic: str = "plant.clean",
                      partitions: int = 8, until_done: bool = True):
     """Publish valid reading lines to a new ``topic`` as messages keyed by device.
