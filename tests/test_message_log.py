@@ -72,3 +72,28 @@ def test_offsets_json_from_positions(spark):
                                       "topic string, partition int, position long")
     import json
     assert json.loads(ml.offsets_json(positions)) == {"a": {"0": 5, "1": 7}, "b": {"0": 0}}
+
+
+def test_ranges_of_commits_are_not_held_on_the_driver(spark, tmp_path):
+    log = [(None, None, "t", o % 3, o, T0, 0) for o in range(3000)]
+    commits = [("g", "t", o % 3, o, T0) for o in range(3000)]
+    spark.createDataFrame(log, MESSAGE_SCHEMA).write.parquet(f"{tmp_path}/log")
+    spark.createDataFrame(commits, COMMIT_SCHEMA).write.parquet(f"{tmp_path}/commits")
+    pending = ml.pending_at_commits(spark.read.parquet(f"{tmp_path}/log"),
+                                    spark.read.parquet(f"{tmp_path}/commits"))
+    plan = pending._jdf.queryExecution().sparkPlan().toString().splitlines()
+
+    def depth(line):
+        return len(line) - len(line.lstrip(" :+-"))
+
+    # The last join, on whole commits, has one row for each of them and may be of any kind.
+    joins = [i for i, line in enumerate(plan)
+             if "BroadcastHashJoin" in line and "committed_at" not in line]
+    for i in joins:
+        below = [j for j in range(i + 1, len(plan)) if depth(plan[j]) == depth(plan[i]) + 3][:2]
+        built = below["BuildRight" in plan[i]]
+        end = next((j for j in range(built + 1, len(plan)) if depth(plan[j]) <= depth(plan[built])),
+                   len(plan))
+        assert not any("Generate" in line for line in plan[built:end])
+    assert joins
+    assert pending.where("pending > 0").count() == 3000

@@ -181,12 +181,13 @@ def pending_at_commits(log: DataFrame, commits: DataFrame) -> DataFrame:
                         (F.call_function("shiftright", start, k) + 1).alias("range"))
 
     own = F.array(F.struct(F.lit(0).alias("level"), start.alias("range")))
-    wanted = asked.select(*columns, F.inline(F.concat(own, F.transform(
-        F.filter(levels, lambda k: digit(start, k) == 0), after))))
+    ranges = F.concat(own, F.transform(F.filter(levels, lambda k: digit(start, k) == 0), after))
+    # Ranges past the end of the log hold nothing; most levels have only such ones, so they are left
+    # out before each commit becomes a row for every range. The ends are one row for each partition.
     reach = log.groupBy("topic", "partition").agg(F.max("offset").alias("_end"))
-    # Ranges past the end of the log hold nothing.
-    wanted = wanted.join(reach, ["topic", "partition"]).where(
-        F.expr("`range` <= shiftright(_end, level)")).drop("_end")
+    held = F.filter(ranges, lambda r: r["range"] <= F.call_function(
+        "shiftright", F.col("_end"), r["level"]))
+    wanted = asked.join(F.broadcast(reach), ["topic", "partition"]).select(*columns, F.inline(held))
 
     where = ["topic", "partition", "level", "range"]
     messages = distinct_messages(log.select(*MESSAGE_KEY, "timestamp"))
@@ -195,7 +196,9 @@ def pending_at_commits(log: DataFrame, commits: DataFrame) -> DataFrame:
     spread = messages.select("topic", "partition", "timestamp", F.inline(F.transform(
         inside, lambda k: F.struct(k.alias("level"), F.call_function(
             "shiftright", F.col("offset"), k).alias("range")))))
-    asked_for = spread.join(wanted.select(*where).distinct(), where, "left_semi")
+    # There are many more ranges than commits, and a table's size on disk doesn't show it: these joins
+    # are never made by sending one side to every task.
+    asked_for = spread.join(wanted.select(*where).distinct().hint("merge"), where, "left_semi")
     per_time = asked_for.groupBy(*where, F.unix_micros("timestamp").alias("_time")).agg(
         F.count(F.lit(1)).alias("_n"))
     times = wanted.select(*where, F.unix_micros("committed_at").alias("_time")).distinct()
@@ -204,7 +207,7 @@ def pending_at_commits(log: DataFrame, commits: DataFrame) -> DataFrame:
         .groupBy(*where, "_time").agg(F.sum("_n").alias("_n")),
         where, ["_time"], [RunningAgg("_pending", "sum", "_n")],
         bounds_from=log.select(F.unix_micros("timestamp").alias("_time")))
-    answers = (wanted.withColumn("_time", F.unix_micros("committed_at"))
+    answers = (wanted.withColumn("_time", F.unix_micros("committed_at")).hint("merge")
                .join(counted.select(*where, "_time", "_pending"), [*where, "_time"])
                .groupBy(*columns).agg(F.sum("_pending").alias("pending")))
     return asked.join(answers, columns, "left").select(
