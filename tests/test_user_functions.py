@@ -98,3 +98,26 @@ def test_counted_observes_rows(spark):
     df, observation = udf.counted(spark.range(123), "myCounter")
     df.write.format("noop").mode("overwrite").save()
     assert observation.get["myCounter"] == 123
+
+
+def test_process_window_passes_plain_values(spark):
+    rows = [(i, "d%d" % (i % 3), 1_700_000_000 + i, i % 7) for i in range(500)]
+    df = spark.createDataFrame(rows, "seq long, id string, ts long, value int").withColumn(
+        "window_start", F.timestamp_seconds(F.col("ts") - F.pmod("ts", F.lit(10)))).withColumn(
+        "window_end", F.col("window_start") + F.expr("INTERVAL 10 SECONDS"))
+
+    @udf.plain_records
+    def summary(key, window, chunks) -> list[tuple]:
+        values = [v for chunk in chunks for v in chunk["value"]]
+        return [(key, *window, len(values), sum(values))] if key != "d2" else []
+
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        out = udf.process_window(df, "id", "window_start", "window_end", summary,
+                                 "id string, window_start timestamp, window_end timestamp, n long, "
+                                 "s long", partitions=2).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    expected = df.where("id != 'd2'").groupBy("id", "window_start", "window_end").agg(
+        F.count("*").alias("n"), F.sum("value").alias("s"))
+    assert sorted(map(tuple, out)) == sorted(map(tuple, expected.collect()))

@@ -104,6 +104,18 @@ def keyed_reduce(df: DataFrame, key: str, order: str, value: str,
     return arranged.mapInPandas(run, schema)
 
 
+def plain_records(fn: Callable) -> Callable:
+    """Mark a window function that takes and gives plain Python values instead of pandas frames.
+
+    :func:`process_window` then passes ``chunks`` as dictionaries from each column, without key and
+    window, to the list of its values, and the window as two ``numpy.datetime64``; the function
+    returns its rows as tuples in the order of the schema. Building data frames takes some hundred
+    times longer than a call itself, which counts where most windows have only a few records.
+    """
+    fn.plain_records = True
+    return fn
+
+
 def process_window(df: DataFrame, key: str, window_start: str, window_end: str,
                    fn: Callable[[object, tuple, Iterator[pd.DataFrame]], pd.DataFrame],
                    schema: T.StructType | str, partitions: int | None = None) -> DataFrame:
@@ -113,9 +125,13 @@ def process_window(df: DataFrame, key: str, window_start: str, window_end: str,
     streamed through the function rather than held in memory (``pd.concat(list(chunks))``
     gives the whole window when it is known to be small). Rows are hash-partitioned by
     (key, window) and sorted; each task cuts its Arrow batches into runs of one window and
-    hands consecutive runs of the same window to one call.
+    hands consecutive runs of the same window to one call. Functions marked with
+    :func:`plain_records` get and give plain values.
     """
     group_cols = [key, window_start, window_end]
+    plain = getattr(fn, "plain_records", False)
+    others = [c for c in df.columns if c not in group_cols]
+    names = (T.StructType.fromDDL(schema) if isinstance(schema, str) else schema).names
 
     def pieces(batches: Iterator[pd.DataFrame]):
         """(window, rows) runs of consecutive rows of one window, cut with numpy."""
@@ -128,9 +144,25 @@ def process_window(df: DataFrame, key: str, window_start: str, window_end: str,
             change[1:] = (keys[1:] != keys[:-1]) | (starts_at[1:] != starts_at[:-1])
             firsts = np.flatnonzero(change)
             lasts = np.append(firsts[1:], n)
+            if plain:
+                columns = {c: batch[c].tolist() for c in others}
+                for k, ws, we, a, b in zip(keys[firsts], starts_at[firsts], ends_at[firsts],
+                                           firsts.tolist(), lasts.tolist()):
+                    yield (k, ws, we), {c: values[a:b] for c, values in columns.items()}
+                continue
             for a, b in zip(firsts.tolist(), lasts.tolist()):
                 yield (keys[a], starts_at[a], ends_at[a]), batch.iloc[a:b]
 
+    def run_plain(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        ready = []
+        for (k, ws, we), runs in itertools.groupby(pieces(batches), key=lambda p: p[0]):
+            ready.extend(fn(k, (ws, we), (rows for _, rows in runs)))
+            if len(ready) >= OUTPUT_BATCH_ROWS:
+                yield pd.DataFrame(dict(zip(names, map(list, zip(*ready)))))
+                ready = []
+        if ready:
+            yield pd.DataFrame(dict(zip(names, map(list, zip(*ready)))))
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ready, rows_ready = [], 0
         for (k, ws, we), runs in itertools.groupby(pieces(batches), key=lambda p: p[0]):
@@ -151,7 +183,7 @@ def process_window(df: DataFrame, key: str, window_start: str, window_end: str,
     parts = int(partitions or df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     arranged = (df.repartition(parts, key, window_start)
                 .sortWithinPartitions(key, window_start))
-    return arranged.mapInPandas(run, schema)
+    return arranged.mapInPandas(run_plain if plain else run, schema)
 
 
 def counted(df: DataFrame, name: str) -> tuple[DataFrame, object]:

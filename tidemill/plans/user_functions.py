@@ -1,7 +1,7 @@
 """Jobs that run user-supplied Python functions over the line tables.
 
 They show the slow path the library offers for logic that only exists as Python: the
-functions see pandas batches. Each one has a Column-expression twin elsewhere in the library
+functions see pandas batches, or plain lists where windows are small. Each one has a Column-expression twin elsewhere in the library
 (parsing, tokenizing, running sums, window sums) that gives the same rows.
 """
 
@@ -100,20 +100,18 @@ WINDOW_SUMMARY_SCHEMA = ("id string, window_start timestamp, window_end timestam
                          "first_seq long, value long, max_value int")
 
 
-def window_summary(key, window, chunks) -> pd.DataFrame:
+@udf.plain_records
+def window_summary(key, window, chunks) -> list[tuple]:
     """A user function over a whole window, folding over its records piece by piece."""
     records, first_seq, total, largest = 0, None, 0, None
     for chunk in chunks:
-        records += len(chunk)
-        low = int(chunk["seq"].min())
-        first_seq = low if first_seq is None else min(first_seq, low)
-        total += int(chunk["value"].astype("int64").sum())
-        high = int(chunk["value"].max())
-        largest = high if largest is None else max(largest, high)
-    return pd.DataFrame({
-        "id": [key], "window_start": [window[0]], "window_end": [window[1]],
-        "records": [records], "first_seq": [first_seq], "value": [total],
-        "max_value": [largest]})
+        seqs, values = chunk["seq"], chunk["value"]
+        records += len(seqs)
+        low, high = min(seqs), max(values)
+        first_seq = low if first_seq is None or low < first_seq else first_seq
+        largest = high if largest is None or high > largest else largest
+        total += sum(values)
+    return [(key, *window, records, first_seq, total, largest)]
 
 
 def process_window(spark: SparkSession, tables_dir: str) -> DataFrame:
