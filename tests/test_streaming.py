@@ -309,3 +309,30 @@ def test_windows_flushed_twice_are_given_out_once(spark):
     # Lines for a window that a flush has given out are late.
     assert sorted((r.id, r.window_start.timestamp() % 100, r.value) for r in got.collect()) == [
         ("a", 0, 1), ("a", 40, 8), ("a", 90, 32), ("b", 20, 2)]
+
+
+def _grouped_state(spark, monkeypatch, job, schema, rows):
+    """Run ``job`` on 40 keys in two files; the rows it gave and the entries of its state store."""
+    from tidemill.streaming import stateful
+
+    monkeypatch.setattr(stateful, "KEY_GROUPS", 4, raising=False)
+    base = tempfile.mkdtemp(prefix="run-")
+    for half in rows[:len(rows) // 2], rows[len(rows) // 2:]:
+        spark.createDataFrame(half, schema).coalesce(1).write.parquet(f"{base}/src", mode="append")
+    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", "1")
+              .parquet(f"{base}/src"))
+    query = jobs.run(job(stream).writeStream.format("parquet").option("path", f"{base}/out")
+                     .option("checkpointLocation", f"{base}/ck"))
+    return (sorted(map(tuple, spark.read.parquet(f"{base}/out").collect())),
+            query.lastProgress["stateOperators"][0]["numRowsTotal"])
+
+
+def test_keys_with_few_rows_share_state_for_first_values(spark, monkeypatch):
+    from tidemill.streaming.stateful import keep_first_stream
+
+    keys = [None if i % 40 == 7 else f"k{i % 40}" for i in range(160)]
+    got, entries = _grouped_state(
+        spark, monkeypatch, lambda s: keep_first_stream(s, "key", "seq", "value"),
+        "seq long, key string, value string", [(i, k, f"v{i}") for i, k in enumerate(keys)])
+    assert got == [(i, k, f"v{i % 40}") for i, k in enumerate(keys)]
+    assert entries <= 4

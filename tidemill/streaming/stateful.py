@@ -18,6 +18,7 @@ from contextlib import contextmanager
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StatefulProcessor
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -37,6 +38,23 @@ def rocksdb_state(spark: SparkSession) -> Iterator[None]:
         spark.conf.unset(PROVIDER) if before is None else spark.conf.set(PROVIDER, before)
 
 
+# Keys are dealt by hash to this many groups, which share a call and an entry of the state store. A
+# call takes about as long as a thousand rows, so one for every key would be most of the work where
+# keys have few rows each. The number belongs to the checkpoint: a running job can't change it.
+KEY_GROUPS = 16_384
+_GROUP = "_group"
+
+
+def _by_key_group(rows: DataFrame, key: str):
+    return rows.withColumn(_GROUP, F.pmod(F.xxhash64(key), F.lit(KEY_GROUPS))).groupBy(_GROUP)
+
+
+def _numbered(keys: pd.Series) -> tuple[np.ndarray, list]:
+    """For every row the number of its key, and the keys in the order of their first rows."""
+    codes, found = pd.factorize(keys, use_na_sentinel=False)
+    return codes, [None if k is None or k != k else k for k in found.tolist()]
+
+
 def running_count_stream(rows: DataFrame, key: str, order: list[str], out: str = "n") -> DataFrame:
     """For every row, the number of rows with the same ``key`` up to it (in ``order``)."""
     fields = [f for f in rows.schema.fields]
@@ -59,16 +77,25 @@ def running_count_stream(rows: DataFrame, key: str, order: list[str], out: str =
 def keep_first_stream(rows: DataFrame, key: str, order: str, value: str) -> DataFrame:
     """Every row with the ``value`` of the first row of its ``key``."""
     columns = rows.columns
-    state_schema = T.StructType([T.StructField("first", rows.schema[value].dataType)])
-
-    def step(group_key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(batches), ignore_index=True)
-        if not state.exists:
-            state.update((pdf[value].iloc[pdf[order].argmin()],))
-        pdf[value] = state.get[0]
+    state_schema = T.StructType([T.StructField("keys", T.ArrayType(rows.schema[key].dataType)),
+                                 T.StructField("firsts", T.ArrayType(rows.schema[value].dataType))])
+
+    def step(group, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        firsts = dict(zip(*state.get)) if state.exists else {}
+        known = len(firsts)
+        pdf = pd.concat(list(batches), ignore_index=True).sort_values(
+            order, kind="stable", ignore_index=True)
+        codes, keys = _numbered(pdf[key])
+        _, places = np.unique(codes, return_index=True)
+        for k, v in zip(keys, pdf[value].iloc[places].tolist()):
+            firsts.setdefault(k, v)
+        if len(firsts) > known:
+            state.update((list(firsts), list(firsts.values())))
+        kept = pd.Series([firsts[k] for k in keys], dtype=pdf[value].dtype)
+        pdf[value] = kept.iloc[codes].to_numpy()
         yield pdf[columns]
 
-    return rows.groupBy(key).applyInPandasWithState(
+    return _by_key_group(rows, key).applyInPandasWithState(
         step, rows.schema, state_schema, "append", GroupStateTimeout.NoTimeout)
 
 
