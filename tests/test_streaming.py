@@ -336,3 +336,14 @@ def test_keys_with_few_rows_share_state_for_first_values(spark, monkeypatch):
         "seq long, key string, value string", [(i, k, f"v{i}") for i, k in enumerate(keys)])
     assert got == [(i, k, f"v{i % 40}") for i, k in enumerate(keys)]
     assert entries <= 4
+
+
+def test_keys_with_few_rows_share_state_for_counts(spark, monkeypatch):
+    from tidemill.streaming.stateful import running_count_stream
+
+    words = [None if i % 40 == 7 else f"w{i % 40}" for i in range(160)]
+    got, entries = _grouped_state(
+        spark, monkeypatch, lambda s: running_count_stream(s, "word", ["seq"]),
+        "seq long, word string", list(enumerate(words)))
+    assert got == [(i, w, i // 40 + 1) for i, w in enumerate(words)]
+    assert entries <= 4
