@@ -347,3 +347,22 @@ def test_keys_with_few_rows_share_state_for_counts(spark, monkeypatch):
         "seq long, word string", list(enumerate(words)))
     assert got == [(i, w, i // 40 + 1) for i, w in enumerate(words)]
     assert entries <= 4
+
+
+def test_process_window_stream_passes_plain_values(spark):
+    from tidemill.operators.udf import plain_records
+
+    base = tempfile.mkdtemp(prefix="run-")
+    schema = "id string, records long, total long"
+
+    @plain_records
+    def summary(key, window, chunks) -> list[tuple]:
+        values = [v for chunk in chunks for v in chunk["value"]]
+        return [(key, len(values), sum(values))]
+
+    _stage(spark, f"{base}/src", [["a,3,1", "b,5,2", "a,4,4"], ["a,30,8"]])
+    jobs.process_window_stream(spark, f"{base}/src", f"{base}/out", f"{base}/ck", summary, schema,
+                               max_files_per_trigger=1)
+    jobs.flush_pending_windows(spark, f"{base}/out", summary, schema)
+    got = tables.read_batches(spark, f"{base}/out", schema).collect()
+    assert sorted(map(tuple, got)) == [("a", 1, 8), ("a", 2, 5), ("b", 1, 2)]

@@ -565,7 +565,8 @@ def process_window_stream(spark: SparkSession, source: str, out: str, checkpoint
     Valid reading lines wait beside the output (``<out>/_pending``) until the watermark (largest
     event time seen, minus ``delay_s``, minus 1 ms) passes their window's end; then the window's
     records go through :func:`tidemill.operators.udf.process_window` and its rows are published in
-    that micro-batch's folder of ``out``. Lines that come after their window closed are late and
+    that micro-batch's folder of ``out``. Mark ``fn`` with :func:`tidemill.operators.udf.plain_records`
+    where most windows have few records. Lines that come after their window closed are late and
     dropped.
 
     A waiting line is written once, in files sorted by window, and read once: the watermark closes

@@ -5,6 +5,9 @@ step, or a comparison with earlier rows of the same key, keeps what it needs of
 ``transformWithState``. Spark stores it per key in RocksDB and writes the changed keys with each
 checkpoint, so the work of a micro-batch follows its own rows, not all keys ever seen.
 
+Running counts and first values do the same for groups of keys, which share one state entry: a
+micro-batch reads and writes the groups that its keys are in.
+
 Within a micro-batch all rows of a key come together and are put in order; the source must
 deliver micro-batches in that order as well. A key's rows of one micro-batch are held in memory,
 so ``max_files_per_trigger`` bounds what the busiest key needs.
