@@ -97,3 +97,51 @@ def test_ranges_of_commits_are_not_held_on_the_driver(spark, tmp_path):
         assert not any("Generate" in line for line in plan[built:end])
     assert joins
     assert pending.where("pending > 0").count() == 3000
+
+
+def _made_rows(node, kind):
+    """Rows made by all ``kind`` operators of a plan that has run."""
+    own = node.metrics().apply("numOutputRows").value() if node.nodeName() == kind else 0
+    children = node.children()
+    return own + sum(_made_rows(children.apply(i), kind) for i in range(children.size()))
+
+
+def test_messages_between_the_same_commits_are_one_row_in_each_range(spark):
+    times = [T0 + dt.timedelta(seconds=i) for i in range(2000)]
+    log = spark.createDataFrame([(None, None, "t", 0, o, times[o], 0) for o in range(2000)],
+                                MESSAGE_SCHEMA)
+    commits = spark.createDataFrame([("g", "t", 0, 500, times[999]), ("g", "t", 0, 1000, times[1499]),
+                                     ("h", "t", 0, 0, times[1999])], COMMIT_SCHEMA)
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        pending = ml.pending_at_commits(log, commits)
+        got = {(r["next_offset"], r["pending"]) for r in pending.collect()}
+        rows = _made_rows(pending._jdf.queryExecution().executedPlan(), "Generate")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert got == {(500, 500), (1000, 500), (0, 2000)}
+    assert rows < 500
+
+
+def test_pending_with_empty_fields_and_copies(spark):
+    at = lambda second: T0 + dt.timedelta(seconds=second)
+    block = 1 << 20
+    log = [("t", 0, 1, at(5)), ("t", 0, 1, at(5)), ("t", 0, 2, None), ("t", 0, None, at(1)),
+           ("t", 0, block, at(3)), ("t", 0, 3 * block + 7, at(4)), ("t", None, 1, at(1)),
+           (None, 0, 1, at(1)), ("u", 0, 9, at(1))]
+    commits = [("g", "t", 0, 1, at(5)), ("g", "t", 0, 1, at(5)), ("g", "t", 0, 1, at(4)),
+               ("g", "t", 0, 2, at(0)), ("g", "t", 0, block + 1, at(9)), ("g", "t", 0, -4, at(3)),
+               ("g", "t", 0, 1, None), ("g", "t", 0, None, at(9)), (None, "t", 0, 1, at(9)),
+               ("g", None, 0, 1, at(9)), ("g", "v", 0, 1, at(9))]
+    got = ml.pending_at_commits(
+        spark.createDataFrame([(None, None, *row, 0) for row in log], MESSAGE_SCHEMA),
+        spark.createDataFrame(commits, COMMIT_SCHEMA)).collect()
+    seconds = lambda t: None if t is None else int((t - T0).total_seconds())
+    assert {(r["group_id"], r["topic"], r["next_offset"], seconds(r["committed_at"])): r["pending"]
+            for r in got} == {
+        # A message without a time is older than every commit.
+        ("g", "t", 1, 5): 4, ("g", "t", 1, 4): 3, ("g", "t", 2, 0): 1, ("g", "t", block + 1, 9): 1,
+        ("g", "t", -4, 3): 2, ("g", "t", 1, None): 0, ("g", "t", None, 9): 0, (None, "t", 1, 9): 0,
+        ("g", None, 1, 9): 0, ("g", "v", 1, 9): 0}
+    assert len(got) == 10

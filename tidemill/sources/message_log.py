consumer_lag_history: count messages between commits before the ranges

Symptom: the query wrote ten times as many bytes to shuffles as its input has.
Evidence: every message became a row for each range of offsets it lies in, 9.1 million rows for 850,000 messages, and these were shuffled, joined and sorted several times.
Fix: messages that lie between the same two committed positions and the same two commit times are pending for the same commits, so they are counted first, and only the counts are spread over the ranges.
Effect: at 1 GB of input CPU 891 -> 325 s, shuffle 3.21 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.19 GB, longest task 13 -> 3 s, peak JVM execution memory of a task 1175 -> 168 MB; at 6 GB of input CPU 4046 -> 943 s, shuffle 20.98 -> 3.12 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 1.10 GB, longest task 53 -> 15 s, peak JVM execution memory of a task 1041 -> 571 MB; with hot keys, at 1 GB of input CPU 872 -> 334 s, shuffle 3.21 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.19 GB, longest task 15 -> 3 s, peak JVM execution memory of a task 1175 -> 168 MB.

@@ -25,6 +25,8 @@ MESSAGE_KEY = ["topic", "partition", "offset"]
 MAX_PARTITION_FETCH_BYTES = 4 * 1024 * 1024
 # How often a live subscription looks for newly created partitions (milliseconds).
 PARTITION_DISCOVERY_MS = 10_000
+# Stands for a time before all others (microseconds).
+BEFORE_ALL_TIMES = -1 << 62
 
 
 def topic_names(topics: str) -> list[str]:
@@ -157,18 +159,57 @@ def consumer_lag(log: DataFrame, commits: DataFrame) -> DataFrame:
         F.aggregate(ahead, F.lit(0).cast("long"), lambda n, c: n + c["n"]).alias("pending"))
 
 
+def _counts_between_commits(messages: DataFrame, commits: DataFrame, times: DataFrame,
+                            block: int = 1 << 20) -> DataFrame:
+    """``messages`` (``topic, partition, offset, _time``) counted by the commits they lie between.
+
+    ``commits`` has ``topic, partition, _start`` and ``times`` has the order values of the log. Rows
+    are ``topic, partition, offset, _time, _n``: ``_n`` messages that are pending at the commits with a
+    start up to ``offset`` and a time after ``_time``, and at no others. There is a row only where
+    there are messages, so never more rows than messages.
+    """
+    where = ["topic", "partition"]
+    made = commits.where("_time is not null").select(*where, "_time").distinct()
+    timed = running_aggregate(
+        messages.unionByName(made.withColumn("_made", F.col("_time")), allowMissingColumns=True),
+        where, ["_time"], [RunningAgg("_after", "max", "_made")], include_current=False,
+        bounds_from=times).where("offset is not null")
+
+    # The last start before a message is looked for in its block of offsets only, so that a large
+    # partition is shared by many tasks. If there is none, the start of the block does as well.
+    starts = commits.select(*where, F.col("_start").alias("offset")).distinct()
+    number = F.floor(F.col("offset") / block)
+    so_far = Window.partitionBy(*where, number).orderBy("offset")
+    placed = (timed.select(*where, "offset", "_after", F.lit(1).alias("_n"))
+              .unionByName(starts.withColumn("_start", F.col("offset")), allowMissingColumns=True)
+              .withColumn("_from", F.coalesce(F.max("_start").over(so_far), number * block))
+              .where("_n = 1"))
+    last = commits.groupBy(*where).agg(F.max("_start").alias("_last"))
+    return placed.join(F.broadcast(last), where).groupBy(
+        *where, F.least("_from", "_last").alias("offset"),
+        F.coalesce("_after", F.lit(BEFORE_ALL_TIMES)).alias("_time")).agg(F.sum("_n").alias("_n"))
+
+
 def pending_at_commits(log: DataFrame, commits: DataFrame) -> DataFrame:
     """For every distinct commit, how many messages were pending when it was made.
 
-    Pending are the offsets from the committed one on with a timestamp up to the commit's. The
-    offsets from a position on are split into ranges whose lengths are powers of two, at most
-    one per binary digit, so that commits share their ranges. Within a range, messages and
-    commits are ordered by time and a running count answers each commit. No message is paired
+    Pending are the offsets from the committed one on with a timestamp up to the commit's; a message
+    without one counts as older than all commits. Messages between the same commits are counted
+    first. The offsets from a position on are split into ranges whose lengths are powers of two, at
+    most one per binary digit, so that commits share their ranges. Within a range, counts and
+    commits are ordered by time and a running sum answers each commit. No message is paired
     with every commit.
     """
     columns = ["group_id", "topic", "partition", "next_offset", "committed_at"]
     asked = commits.select(*columns).distinct()
     start = F.greatest("next_offset", F.lit(0).cast("long"))
+    made = asked.select("topic", "partition", start.alias("_start"),
+                        F.unix_micros("committed_at").alias("_time"))
+    sent = F.coalesce(F.unix_micros("timestamp"), F.lit(BEFORE_ALL_TIMES)).alias("_time")
+    times = log.select(sent)
+    messages = distinct_messages(log.select(*MESSAGE_KEY, "timestamp"))
+    counts = _counts_between_commits(messages.select(*MESSAGE_KEY, sent), made, times)
+
     # The range of level k that holds offset o has number o >> k; those after a position are the
     # right neighbours of the left ones it is in. Level 0 also has the position itself.
     levels = F.sequence(F.lit(0), F.lit(61))
@@ -182,31 +223,29 @@ def pending_at_commits(log: DataFrame, commits: DataFrame) -> DataFrame:
 
     own = F.array(F.struct(F.lit(0).alias("level"), start.alias("range")))
     ranges = F.concat(own, F.transform(F.filter(levels, lambda k: digit(start, k) == 0), after))
-    # Ranges past the end of the log hold nothing; most levels have only such ones, so they are left
+    # Ranges past the last position hold nothing; most levels have only such ones, so they are left
     # out before each commit becomes a row for every range. The ends are one row for each partition.
-    reach = log.groupBy("topic", "partition").agg(F.max("offset").alias("_end"))
+    reach = made.groupBy("topic", "partition").agg(F.max("_start").alias("_end"))
     held = F.filter(ranges, lambda r: r["range"] <= F.call_function(
         "shiftright", F.col("_end"), r["level"]))
     wanted = asked.join(F.broadcast(reach), ["topic", "partition"]).select(*columns, F.inline(held))
 
     where = ["topic", "partition", "level", "range"]
-    messages = distinct_messages(log.select(*MESSAGE_KEY, "timestamp"))
-    # Right neighbours have odd numbers: a message is in one at each binary digit that is 1.
+    # Right neighbours have odd numbers: an offset is in one at each binary digit that is 1.
     inside = F.filter(levels, lambda k: (k == 0) | (digit(F.col("offset"), k) == 1))
-    spread = messages.select("topic", "partition", "timestamp", F.inline(F.transform(
+    spread = counts.select("topic", "partition", "_time", "_n", F.inline(F.transform(
         inside, lambda k: F.struct(k.alias("level"), F.call_function(
             "shiftright", F.col("offset"), k).alias("range")))))
     # There are many more ranges than commits, and a table's size on disk doesn't show it: these joins
     # are never made by sending one side to every task.
     asked_for = spread.join(wanted.select(*where).distinct().hint("merge"), where, "left_semi")
-    per_time = asked_for.groupBy(*where, F.unix_micros("timestamp").alias("_time")).agg(
-        F.count(F.lit(1)).alias("_n"))
-    times = wanted.select(*where, F.unix_micros("committed_at").alias("_time")).distinct()
+    asked_at = wanted.select(*where, F.unix_micros("committed_at").alias("_time"),
+                             F.lit(0).cast("long").alias("_n"))
     counted = running_aggregate(
-        per_time.unionByName(times.withColumn("_n", F.lit(0).cast("long")))
+        asked_for.select(*where, "_time", "_n").unionByName(asked_at)
         .groupBy(*where, "_time").agg(F.sum("_n").alias("_n")),
-        where, ["_time"], [RunningAgg("_pending", "sum", "_n")],
-        bounds_from=log.select(F.unix_micros("timestamp").alias("_time")))
+        where, ["_time"], [RunningAgg("_pending", "sum", "_n")], include_current=False,
+        bounds_from=times)
     answers = (wanted.withColumn("_time", F.unix_micros("committed_at")).hint("merge")
                .join(counted.select(*where, "_time", "_pending"), [*where, "_time"])
                .groupBy(*columns).agg(F.sum("_pending").alias("pending")))
