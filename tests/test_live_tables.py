@@ -45,6 +45,30 @@ def test_alarms_alternate_across_restarts(spark):
         (9, "b", "cleared")]
 
 
+def test_alarm_lines_are_read_once(spark):
+    read = []
+
+    def job(lines, out, checkpoint):
+        query = live_tables.alarm_log(lines, out, checkpoint)
+        read.append(sum(p["numInputRows"] for p in query.recentProgress))
+
+    _run_in_parts(spark, _lines(), LINE_SCHEMA, job)
+    assert read == [*map(len, READINGS), 0]
+
+
+def test_alarms_with_odd_and_repeated_lines(spark):
+    # Made-up lines: a batch ends with two readings of one number, then come nulls and copies.
+    parts = [[(0, None, "f", "a,1,1000"), (1, None, "f", "a,2,1"), (1, None, "f", "a,2,2000"),
+              (2, None, "f", ",3,1500"), (2, None, "f", ",3,1500")],
+             [(None, None, "f", "a,4,1"), (3, None, "f", None), (4, None, "f", "a,5,0"),
+              (5, None, "f", ",6,0")], [(6, None, "f", "bad")]]
+    out = _run_in_parts(spark, parts, LINE_SCHEMA, live_tables.alarm_log)
+    got = tables.read_batches(spark, f"{out}/changes").orderBy("seq", "id").collect()
+    assert [(r["seq"], r["id"], r["state"]) for r in got] == [
+        (0, "a", "raised"), (1, "a", "cleared"), (2, "", "raised"), (2, "", "raised"),
+        (4, "a", "cleared"), (5, "", "cleared")]
+
+
 def test_readings_are_published_once_in_order(spark):
     def publish(lines, out, checkpoint):
         live_tables.publish_readings(lines, out, checkpoint, partitions=2)

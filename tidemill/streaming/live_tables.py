device_alarm_log: read and parse a micro-batch once

Symptom: the alarm job read each line from its source up to four times and parsed it every time.
Evidence: over 3 million lines each micro-batch had four stages that scanned and parsed all of its lines, for the block edges, the block totals, the changes and the last signals; the filter on signals was also pushed below the parser and parsed the numbers again.
Fix: the parsed readings are kept for the length of the micro-batch, and the signals are told from them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1546 -> 584 s, shuffle 0.94 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 3.92 -> 3.51 GB, longest task 24 -> 10 s, peak JVM execution memory of a task 202 -> 202 MB; at 6 GB of input CPU 7589 -> 2060 s, shuffle 6.10 -> 6.10 GB, spill 0.00 -> 0.00 GB, read 23.48 -> 20.48 GB, longest task 55 -> 25 s, peak JVM execution memory of a task 310 -> 310 MB; with hot keys, at 1 GB of input CPU 1578 -> 521 s, shuffle 0.94 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 3.92 -> 3.51 GB, longest task 23 -> 10 s, peak JVM execution memory of a task 202 -> 202 MB.

@@ -31,12 +31,18 @@ def alarm_log(lines: DataFrame, out: str, checkpoint: str, high: int = 1000, low
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         base = tables.latest_before(state, batch_id)
         last = None if base is None else tables.read_version(batch.sparkSession, state, base)
-        signals = alarm_signals(parse_lenient(batch.select("seq", "value"))[0], high, low)
-        tables.write_batch(alarm_changes(signals, last), f"{out}/changes", batch_id)
-        seen = signals.select("id", "signal")
-        seen = seen if last is None else seen.unionByName(last)
-        tables.write_version(seen.groupBy("id").agg(F.max("signal").alias("signal")), state,
-                             batch_id)
+        # Kept for the micro-batch, so that its lines are read and parsed once for all that follows.
+        # The signals are told from what is kept: their filter would parse a line again.
+        events = parse_lenient(batch.select("seq", "value"))[0].persist()
+        try:
+            signals = alarm_signals(events, high, low)
+            tables.write_batch(alarm_changes(signals, last), f"{out}/changes", batch_id)
+            seen = signals.select("id", "signal")
+            seen = seen if last is None else seen.unionByName(last)
+            tables.write_version(seen.groupBy("id").agg(F.max("signal").alias("signal")), state,
+                                 batch_id)
+        finally:
+            events.unpersist()
 
     writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(each_batch)
     return run(writer, until_done)
