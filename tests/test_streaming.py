@@ -75,6 +75,19 @@ def test_lenient_window_text_stream_equals_batch(spark):
     assert len(tables.read_batches(spark, f"{base}/q").collect()) == 1
 
 
+def test_window_job_reads_its_lines_once(spark):
+    base = tempfile.mkdtemp(prefix="run-")
+    at = 0
+    for lines in (["a,3,1", "bad", None, "b,5,4"], ["a,4,2", "a,x,1", "a,30,8"]):
+        at = _stage(spark, f"{base}/src", [lines], at)
+        query = jobs.lenient_window_sums_to_text(spark, f"{base}/src", f"{base}/out", f"{base}/q",
+                                                 f"{base}/ck")
+        assert sum(p["numInputRows"] for p in query.recentProgress) == len(lines)
+    rejects = tables.read_batches(spark, f"{base}/q").orderBy("seq").collect()
+    assert [tuple(r) for r in rejects] == [(1, "bad", "missing field"), (2, None, "missing field"),
+                                           (5, "a,x,1", "bad ts")]
+
+
 def test_parse_restart_adds_nothing_twice(spark):
     base = tempfile.mkdtemp(prefix="run-")
     _stage(spark, f"{base}/src", READINGS[:2])

@@ -43,14 +43,17 @@ def with_parsed_fields(lines: DataFrame, text_col: str = "value") -> DataFrame:
                         F.inline(F.array(F.struct(reason.alias("reason")))))
 
 
-def parse_lenient(lines: DataFrame, text_col: str = "value") -> tuple[DataFrame, DataFrame]:
+def parse_lenient(lines: DataFrame, text_col: str = "value",
+                  parsed: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Split lines into ``(events, quarantine)``.
 
     ``events`` has ``seq, id, ts, value`` plus any other input columns; ``quarantine`` has
     the other input columns (``seq`` first), the raw ``value`` and a ``reason`` for every
-    invalid line. Each input line lands in exactly one.
+    invalid line. Each input line lands in exactly one. A job that uses both may pass the lines
+    from :func:`with_parsed_fields`, persisted, as ``parsed``; they are not parsed again then.
     """
-    parsed = with_parsed_fields(lines, text_col)
+    if parsed is None:
+        parsed = with_parsed_fields(lines, text_col)
     keep = [c for c in parsed.columns if c not in ("line", "reason")]
     events = parsed.filter(F.col("reason").isNull()).select(*keep)
     passthrough = [c for c in parsed.columns if c not in ("line", "id", "ts", "value", "reason")]

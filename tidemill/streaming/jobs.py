@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from tidemill.functions.render import event_line, pair_text
 from tidemill.functions.text import decode_utf8, index_text
-from tidemill.operators.events import event_time, parse_lenient
+from tidemill.operators.events import event_time, parse_lenient, with_parsed_fields
 from tidemill.operators.running import prefix_max_before
 from tidemill.operators.text import tokenize
 from tidemill.operators.udf import process_window
@@ -397,10 +397,14 @@ def lenient_window_sums_to_text(spark: SparkSession, source: str, out: str, quar
     delay_ms = delay_s * 1000
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        events, rejects = parse_lenient(batch.select("seq", "value"))
-        tables.write_batch(rejects, quarantine, batch_id)
-        events = events.select("seq", "id", "ts", "value").persist()
+        read = batch.select("seq", "value")
+        # Kept for the micro-batch, so that lines are read and parsed once; only invalid ones need
+        # their text.
+        parsed = with_parsed_fields(read).withColumn(
+            "line", F.when(F.col("reason").isNotNull(), F.col("line"))).persist()
         try:
+            events, rejects = parse_lenient(read, parsed=parsed)
+            tables.write_batch(rejects, quarantine, batch_id)
             base = tables.latest_before(f"{state}/max", batch_id)
             carried = None
             open_windows = None
@@ -434,7 +438,7 @@ def lenient_window_sums_to_text(spark: SparkSession, source: str, out: str, quar
                                  f"{state}/max", batch_id)
             merged.unpersist()
         finally:
-            events.unpersist()
+            parsed.unpersist()
 
     writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(each_batch)
     return run(writer, until_done)
