@@ -88,6 +88,18 @@ def test_window_job_reads_its_lines_once(spark):
                                            (5, "a,x,1", "bad ts")]
 
 
+def test_open_windows_are_merged_in_one_shuffle(spark):
+    events = spark.createDataFrame(
+        [("a", 0, 7, 3, 1), ("a", 0, 6, 4, 2), ("b", 10, 8, 11, 4), ("b", 0, None, 2, 8)],
+        "id string, _wstart long, seq long, ts int, value int")
+    waiting = spark.createDataFrame([("a", 0, 2, 1, 16), ("c", 0, 1, 5, 1 << 40)],
+                                    "id string, _wstart long, first_seq long, ts int, value long")
+    merged = jobs._merged_windows(events, waiting)
+    assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    assert sorted(map(tuple, merged.collect())) == [
+        ("a", 0, 2, 1, 19), ("b", 0, None, None, 8), ("b", 10, 8, 11, 4), ("c", 0, 1, 5, 1 << 40)]
+
+
 def test_parse_restart_adds_nothing_twice(spark):
     base = tempfile.mkdtemp(prefix="run-")
     _stage(spark, f"{base}/src", READINGS[:2])

@@ -376,6 +376,17 @@ def _not_flushed(spark: SparkSession, root: str, rows: DataFrame) -> DataFrame:
     return rows.join(flushed, ["id", "_wstart"], "left_anti")
 
 
+def _merged_windows(events: DataFrame, open_windows: DataFrame | None) -> DataFrame:
+    """Sums per ``id, _wstart`` of ``events`` and of windows still open, in a single aggregation."""
+    rows = events.select("id", "_wstart", F.col("seq").alias("first_seq"), "ts",
+                         F.col("value").cast("long").alias("value"))
+    if open_windows is not None:
+        rows = rows.unionByName(open_windows)
+    return rows.groupBy("id", "_wstart").agg(
+        F.min("first_seq").alias("first_seq"), F.min_by("ts", "first_seq").alias("ts"),
+        F.sum("value").alias("value"))
+
+
 def lenient_window_sums_to_text(spark: SparkSession, source: str, out: str, quarantine: str,
                                 checkpoint: str, size_s: int = 10, delay_s: int = 2,
                                 label: str = "sum result=", glob: str | None = None,
@@ -412,11 +423,6 @@ def lenient_window_sums_to_text(spark: SparkSession, source: str, out: str, quar
                 carried = tables.read_version(spark, f"{state}/max", base).first()["max_ts"]
                 open_windows = tables.read_version(spark, f"{state}/windows", base)
             marked = _late_marked(events, carried, size_s, delay_ms)
-            partial = marked.filter(~F.col("_late")).groupBy("id", "_wstart").agg(
-                F.min("seq").alias("first_seq"), F.min_by("ts", "seq").alias("ts"),
-                F.sum(F.col("value").cast("long")).alias("value"))
-            if open_windows is not None:
-                partial = partial.unionByName(open_windows)
             batch_max = events.agg(F.max(F.col("ts").cast("long"))).first()[0]
             new_max = max(x for x in (carried, batch_max) if x is not None) \
                 if (carried is not None or batch_max is not None) else None
@@ -425,10 +431,8 @@ def lenient_window_sums_to_text(spark: SparkSession, source: str, out: str, quar
             else:
                 closed_flag = _close_point(F.lit(new_max).cast("long"), F.col("_wstart"),
                                            size_s, delay_ms)
-            partial = _not_flushed(spark, f"{state}/flushed", partial)
-            merged = partial.groupBy("id", "_wstart").agg(
-                F.min("first_seq").alias("first_seq"), F.min_by("ts", "first_seq").alias("ts"),
-                F.sum("value").cast("long").alias("value")).persist()
+            merged = _not_flushed(spark, f"{state}/flushed", _merged_windows(
+                marked.filter(~F.col("_late")), open_windows)).persist()
             closed = merged.filter(closed_flag)
             text = closed.select(event_line(F.col("id"), F.col("ts"), F.col("value"), label)
                                  .alias("value"))
